@@ -18,13 +18,15 @@ from dockflow.operators.anomalies import on_time
 from dockflow.operators.lifecycle import ORDER_KEYS, TRANSITIONS
 from dockflow.operators.scd2 import active_versions
 
-COUNT = F.count(F.lit(1))
+
+def _count() -> F.Column:
+    return F.count(F.lit(1))
 
 
 def order_trend(orders: DataFrame) -> DataFrame:
     """Orders and revenue per calendar month."""
     return orders.groupBy(F.trunc("order_date", "month").alias("month")).agg(
-        COUNT.alias("orders"), F.sum("order_value").cast("decimal(20,2)").alias("revenue")
+        _count().alias("orders"), F.sum("order_value").cast("decimal(20,2)").alias("revenue")
     )
 
 
@@ -37,7 +39,7 @@ def _with_share(grouped: DataFrame, count_col: str) -> DataFrame:
 
 def event_distribution(events: DataFrame) -> DataFrame:
     """Number and share of scans per stage."""
-    grouped = events.groupBy("event_type").agg(COUNT.alias("events"))
+    grouped = events.groupBy("event_type").agg(_count().alias("events"))
     return _with_share(grouped, "events")
 
 
@@ -45,7 +47,7 @@ def customer_segmentation(dim_customers: DataFrame, orders: DataFrame) -> DataFr
     """Active customers, their orders and revenue per segment as stored."""
     members = active_versions(dim_customers).select("segment", "customer_id").distinct()
     per_customer = orders.groupBy(F.col("customer_id").alias("_cid")).agg(
-        COUNT.alias("_orders"), F.sum("order_value").alias("_revenue")
+        _count().alias("_orders"), F.sum("order_value").alias("_revenue")
     )
     joined = members.join(per_customer, members["customer_id"] == per_customer["_cid"], "left")
     return joined.groupBy("segment").agg(
@@ -95,7 +97,7 @@ def reorder_list(inventory: DataFrame) -> DataFrame:
 def order_funnel(lifecycle: DataFrame) -> DataFrame:
     """Orders reaching each stage and their share of all orders."""
     counts = lifecycle.agg(
-        COUNT.alias("ordered"), *[F.count(f"{s}_time").alias(s) for s in STAGES]
+        _count().alias("ordered"), *[F.count(f"{s}_time").alias(s) for s in STAGES]
     )
     stages = ["ordered", *STAGES]
     long = counts.select(
@@ -113,7 +115,7 @@ def order_funnel(lifecycle: DataFrame) -> DataFrame:
 
 def hourly_stage_throughput(events: DataFrame) -> DataFrame:
     return events.groupBy(hour_start("event_time").alias("hour"), "event_type").agg(
-        COUNT.alias("events")
+        _count().alias("events")
     )
 
 
@@ -125,7 +127,7 @@ def hub_daily_workload(events: DataFrame, dim_employees: DataFrame) -> DataFrame
     """
     per_day = events.groupBy(
         "employee_id", F.to_date("event_time").alias("event_date")
-    ).agg(COUNT.alias("_n"))
+    ).agg(_count().alias("_n"))
     roster = active_versions(dim_employees).select(F.col("employee_id").alias("_eid"), "hub_id")
     joined = per_day.join(roster, per_day["employee_id"] == roster["_eid"])
     return joined.groupBy("hub_id", "event_date").agg(
@@ -136,7 +138,7 @@ def hub_daily_workload(events: DataFrame, dim_employees: DataFrame) -> DataFrame
 
 def customer_order_summary(orders: DataFrame) -> DataFrame:
     return orders.groupBy("customer_id").agg(
-        COUNT.alias("orders"),
+        _count().alias("orders"),
         F.sum("order_value").cast("decimal(20,2)").alias("revenue"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
@@ -147,12 +149,12 @@ def qc_failure_by_employee(events: DataFrame) -> DataFrame:
     qc = events.where(F.col("event_type") == "qc")
     failed = F.count_if(F.coalesce(lower_contains("remarks", "fail"), F.lit(False)))
     return qc.groupBy("employee_id").agg(
-        COUNT.alias("qc_events"), failed.alias("failed")
+        _count().alias("qc_events"), failed.alias("failed")
     ).withColumn("failure_pct", percent_2dp("failed", "qc_events"))
 
 
 def _sla_groups(rows: DataFrame, group: str, shipped: bool) -> DataFrame:
-    aggs = [COUNT.alias("orders")]
+    aggs = [_count().alias("orders")]
     if shipped:
         aggs.append(F.count("ship_time").alias("shipped"))
     aggs.append(F.count_if(on_time("ship_time", "promised_ship_date")).alias("on_time"))
@@ -255,13 +257,13 @@ def validation_summary(
     feed: str, raw: DataFrame, clean: DataFrame, quarantine: DataFrame
 ) -> DataFrame:
     """Rows per outcome of one feed: accepted, each reject reason, and copies."""
-    raw_n = raw.agg(COUNT.alias("_raw"))
-    distinct_n = raw.distinct().agg(COUNT.alias("_distinct"))
+    raw_n = raw.agg(_count().alias("_raw"))
+    distinct_n = raw.distinct().agg(_count().alias("_distinct"))
     copies = raw_n.crossJoin(distinct_n).select(
         F.lit("copy").alias("outcome"), (F.col("_raw") - F.col("_distinct")).alias("rows")
     )
-    accepted = clean.agg(COUNT.alias("rows")).select(F.lit("accepted").alias("outcome"), "rows")
-    reasons = quarantine.groupBy(F.col("reason").alias("outcome")).agg(COUNT.alias("rows"))
+    accepted = clean.agg(_count().alias("rows")).select(F.lit("accepted").alias("outcome"), "rows")
+    reasons = quarantine.groupBy(F.col("reason").alias("outcome")).agg(_count().alias("rows"))
     return (
         accepted.unionByName(reasons)
         .unionByName(copies)
@@ -272,9 +274,9 @@ def validation_summary(
 
 def duplicate_keys(feed: str, raw: DataFrame, key: str) -> DataFrame:
     """Non-NULL keys held by two or more raw rows, with their distinct versions."""
-    per_row = raw.groupBy(*raw.columns).agg(COUNT.alias("_copies"))
+    per_row = raw.groupBy(*raw.columns).agg(_count().alias("_copies"))
     per_key = per_row.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.sum("_copies").cast("long").alias("rows"), COUNT.alias("versions")
+        F.sum("_copies").cast("long").alias("rows"), _count().alias("versions")
     )
     return per_key.where(F.col("rows") >= 2).select(
         F.lit(feed).alias("feed"), F.col(key).alias("key_value"), "rows", "versions"
@@ -285,7 +287,7 @@ def orphan_references(
     relation: str, child: DataFrame, column: str, parent: DataFrame, parent_column: str
 ) -> DataFrame:
     """Rows of ``child`` whose reference is NULL or matches no parent key."""
-    refs = child.groupBy(F.col(column).alias("_ref")).agg(COUNT.alias("_n"))
+    refs = child.groupBy(F.col(column).alias("_ref")).agg(_count().alias("_n"))
     keys = (
         parent.select(F.col(parent_column).alias("_pk"))
         .where(F.col("_pk").isNotNull())

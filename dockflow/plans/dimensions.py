@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from dockflow.functions.policies import ADMIN_ROLE
 from dockflow.operators import governance, scd2
 from dockflow.operators.keys import assign_keys
-from dockflow.plans.loads import FirstLoad, RefreshedLoad
+from dockflow.plans.loads import (
+    FirstLoad,
+    RefreshedLoad,
+    first_dimension_cte,
+    first_load_sql,
+    refreshed_sql,
+)
 from dockflow.sources.warehouse import Warehouse, ensure_checkpoint_dir, new_root
 
 UNPRIVILEGED_ROLE = "ANALYST"
@@ -101,3 +107,57 @@ def row_access(spark: SparkSession, folder: str) -> DataFrame:
 def governed_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The refreshed customer dimension as the unprivileged role reads it."""
     return governance.governed_customers(scd2_customers(spark, folder), UNPRIVILEGED_ROLE)
+
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+_DIMS = [
+    first_dimension_cte("customers", "customer_sk"),
+    first_dimension_cte("employees", "employee_sk"),
+]
+
+SURROGATE_KEYS_SQL = first_load_sql(
+    "SELECT * EXCLUDE (effective_date, end_date, is_active) FROM dim_customers", extra=_DIMS
+)
+DIM_CUSTOMERS_INITIAL_SQL = first_load_sql("SELECT * FROM dim_customers", extra=_DIMS)
+DIM_EMPLOYEES_INITIAL_SQL = first_load_sql("SELECT * FROM dim_employees", extra=_DIMS)
+
+MASK_EMAIL_SQL = first_load_sql(
+    "SELECT 'SYSADMIN' AS role, customer_sk, email FROM dim_customers UNION ALL "
+    "SELECT 'ANALYST', customer_sk, '****@masked.com' FROM dim_customers",
+    extra=_DIMS,
+)
+MASK_PHONE_SQL = first_load_sql(
+    "SELECT 'SYSADMIN' AS role, customer_sk, phone FROM dim_customers UNION ALL "
+    "SELECT 'ANALYST', customer_sk, 'XXXXXX' FROM dim_customers",
+    extra=_DIMS,
+)
+ROW_ACCESS_SQL = first_load_sql(
+    "SELECT 'SYSADMIN' AS role, customer_sk, state FROM dim_customers UNION ALL "
+    "SELECT 'ANALYST', customer_sk, state FROM dim_customers WHERE state = 'AP'",
+    extra=_DIMS,
+)
+
+SCD2_CUSTOMERS_SQL = refreshed_sql("SELECT * FROM scd2_customers", dimensions=True)
+SCD2_EMPLOYEES_SQL = refreshed_sql("SELECT * FROM scd2_employees", dimensions=True)
+SCD2_ALL_SQL = refreshed_sql(
+    """
+SELECT 'dim_customers' AS dimension, count(*) FILTER (WHERE is_active) AS active_versions,
+       count(*) FILTER (WHERE NOT is_active) AS closed_versions FROM scd2_customers
+UNION ALL
+SELECT 'dim_employees', count(*) FILTER (WHERE is_active), count(*) FILTER (WHERE NOT is_active)
+FROM scd2_employees
+""",
+    dimensions=True,
+)
+CUSTOMER_AS_OF_SQL = refreshed_sql(
+    "SELECT * FROM scd2_customers WHERE effective_date <= DATE '2024-07-10' "
+    "AND (end_date IS NULL OR end_date > DATE '2024-07-10')",
+    dimensions=True,
+)
+GOVERNED_CUSTOMERS_SQL = refreshed_sql(
+    "SELECT * REPLACE ('****@masked.com' AS email, 'XXXXXX' AS phone) FROM scd2_customers "
+    "WHERE state = 'AP'",
+    dimensions=True,
+)

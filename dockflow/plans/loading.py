@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow import schemas
+from dockflow.plans import quality
+from dockflow.plans.loads import first_load_sql, refreshed_sql
 from dockflow.plans.pipeline import Pipeline
 from dockflow.sources.warehouse import new_root
 
@@ -110,3 +112,121 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     pipe = _pipeline(spark, folder, "incremental_refresh")
     pipe.initial_load()
     return pipe.refresh()
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+_FEEDS = ["orders", "customers", "employees", "inventory", "events"]
+
+INGEST_MASTER_FEEDS_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feed, count(*) AS rows FROM {f}_master" for f in _FEEDS
+)
+INGEST_INCREMENTAL_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feed, count(*) AS rows FROM {f}_inc" for f in _FEEDS
+)
+CHANGE_FEED_SQL = "SELECT * FROM orders_inc"
+
+GOLD_SNAPSHOT_SQL = first_load_sql(
+    "SELECT 'fact_orders' AS table_name, count(*) AS rows FROM clean_orders UNION ALL "
+    "SELECT 'fact_events', count(*) FROM clean_events UNION ALL "
+    "SELECT 'dim_inventory', count(*) FROM clean_inventory"
+)
+
+_QUARANTINED = "(" + " + ".join(
+    f"(SELECT count(*) FROM ({q}) q{i})"
+    for i, q in enumerate(
+        [
+            quality.QUARANTINE_ORDERS_SQL,
+            quality.QUARANTINE_CUSTOMERS_SQL,
+            quality.QUARANTINE_EMPLOYEES_SQL,
+            quality.QUARANTINE_INVENTORY_SQL,
+            quality.QUARANTINE_EVENTS_SQL,
+        ]
+    )
+) + ")"
+
+INITIAL_LOAD_SQL = first_load_sql(
+    "SELECT table_name, CAST(rows AS BIGINT) AS rows FROM ("
+    + " UNION ALL ".join(
+        [f"SELECT '{f}_raw' AS table_name, count(*) AS rows FROM {f}_master" for f in _FEEDS]
+        + [f"SELECT '{f}_clean', count(*) FROM clean_{f}" for f in _FEEDS]
+        + [
+            "SELECT 'fact_orders', count(*) FROM clean_orders",
+            "SELECT 'fact_events', count(*) FROM clean_events",
+            "SELECT 'dim_inventory', count(*) FROM clean_inventory",
+            "SELECT 'dim_customers', count(*) FROM clean_customers",
+            "SELECT 'dim_employees', count(*) FROM clean_employees",
+            "SELECT 'anomalies', count(*) FROM anomalies_all",
+            f"SELECT 'quarantine', {_QUARANTINED}",
+            "SELECT 'order_lifecycle', count(*) FROM order_lifecycle",
+        ]
+    )
+    + ") c",
+    findings=True,
+)
+
+MERGE_CUSTOMERS_SQL = refreshed_sql("SELECT * FROM merged_customers")
+MERGE_EMPLOYEES_SQL = refreshed_sql("SELECT * FROM merged_employees")
+MERGE_INVENTORY_SQL = refreshed_sql("SELECT * FROM merged_inventory")
+MERGE_ORDERS_SQL = refreshed_sql("SELECT * FROM merged_orders")
+MERGE_EVENTS_SQL = refreshed_sql("SELECT * FROM merged_events")
+
+_REJECTED_EVENTS = """
+SELECT *, CASE
+    WHEN event_type IS NULL OR event_type NOT IN ('pick', 'pack', 'qc', 'ship')
+      THEN 'event_type_invalid'
+    WHEN order_id IS NULL OR order_id NOT IN
+         (SELECT order_id FROM merged_orders WHERE order_id IS NOT NULL) THEN 'order_unknown'
+    WHEN employee_id IS NULL OR employee_id NOT IN
+         (SELECT employee_id FROM merged_employees) THEN 'employee_unknown'
+  END AS reason
+FROM (SELECT DISTINCT * FROM events_inc) d WHERE reason IS NOT NULL
+"""
+
+MERGE_REJECTED_EVENTS_SQL = refreshed_sql(_REJECTED_EVENTS)
+
+BRONZE_TO_SILVER_SQL = refreshed_sql(
+    "SELECT 'orders_clean' AS table_name, count(*) AS rows FROM merged_orders UNION ALL "
+    "SELECT 'events_clean', count(*) FROM merged_events",
+    order_parents="clean_customers",
+    event_parents="clean_employees",
+)
+
+_MERGE_REJECTS = "(" + " + ".join(
+    [
+        "(SELECT count(*) FROM (SELECT DISTINCT * FROM customers_inc) d WHERE customer_id IS NULL)",
+        "(SELECT count(*) FROM (SELECT DISTINCT * FROM employees_inc) d WHERE employee_id IS NULL "
+        "OR shift_start IS NULL OR shift_end IS NULL OR shift_start > shift_end)",
+        "(SELECT count(*) FROM (SELECT DISTINCT * FROM inventory_inc) d WHERE reserved_qty IS NULL "
+        "OR on_hand_qty IS NULL OR reserved_qty > on_hand_qty)",
+        "(SELECT count(*) FROM (SELECT DISTINCT * FROM orders_inc) d WHERE customer_id IS NULL "
+        "OR customer_id NOT IN (SELECT customer_id FROM merged_customers) OR order_value IS NULL "
+        "OR order_value < 0 OR item_count IS NULL OR item_count < 1)",
+        f"(SELECT count(*) FROM ({_REJECTED_EVENTS}) r)",
+    ]
+) + ")"
+
+INCREMENTAL_REFRESH_SQL = refreshed_sql(
+    "SELECT table_name, CAST(rows AS BIGINT) AS rows FROM ("
+    + " UNION ALL ".join(
+        [
+            f"SELECT '{f}_raw' AS table_name, (SELECT count(*) FROM {f}_master) + "
+            f"(SELECT count(*) FROM {f}_inc) AS rows"
+            for f in _FEEDS
+        ]
+        + [f"SELECT '{f}_clean', count(*) FROM merged_{f}" for f in _FEEDS]
+        + [
+            "SELECT 'fact_orders', count(*) FROM merged_orders",
+            "SELECT 'fact_events', count(*) FROM merged_events",
+            "SELECT 'dim_inventory', count(*) FROM merged_inventory",
+            "SELECT 'dim_customers', count(*) FROM scd2_customers",
+            "SELECT 'dim_employees', count(*) FROM scd2_employees",
+            "SELECT 'anomalies', count(*) FROM anomalies_all",
+            f"SELECT 'quarantine', {_QUARANTINED} + {_MERGE_REJECTS}",
+            "SELECT 'order_lifecycle', count(*) FROM order_lifecycle",
+        ]
+    )
+    + ") c",
+    findings=True,
+    dimensions=True,
+)

@@ -195,3 +195,242 @@ class RefreshedLoad:
             "employee_sk",
             self.run_date,
         )
+
+
+# Reference SQL (DuckDB) of the first-load tables, as common table
+# expressions over the master feeds. The job modules compose their
+# reference statements from these.
+
+FIRST_LOAD_CTES = """
+clean_orders AS (
+  SELECT DISTINCT * FROM orders_master
+  WHERE order_id IS NOT NULL AND order_value >= 0 AND item_count >= 1
+    AND order_date <= promised_ship_date
+    AND customer_id IN (SELECT customer_id FROM customers_master WHERE customer_id IS NOT NULL)
+),
+clean_customers AS (
+  SELECT DISTINCT * FROM customers_master WHERE customer_id IS NOT NULL
+),
+clean_employees AS (
+  SELECT DISTINCT * FROM employees_master
+  WHERE employee_id IS NOT NULL AND shift_start <= shift_end
+),
+clean_inventory AS (
+  SELECT DISTINCT * FROM inventory_master WHERE reserved_qty <= on_hand_qty
+),
+clean_events AS (
+  SELECT DISTINCT * FROM events_master
+  WHERE event_type IN ('pick', 'pack', 'qc', 'ship') AND event_time IS NOT NULL
+    AND order_id IN (SELECT order_id FROM orders_master WHERE order_id IS NOT NULL)
+    AND employee_id IN (SELECT employee_id FROM employees_master WHERE employee_id IS NOT NULL)
+)
+"""
+
+LIFECYCLE_CTE = """
+order_lifecycle AS (
+  SELECT k.order_id, k.customer_id, k.order_date, k.promised_ship_date,
+         f.pick_time, f.pack_time, f.qc_time, f.ship_time
+  FROM (SELECT DISTINCT order_id, customer_id, order_date, promised_ship_date FROM {orders}) k
+  LEFT JOIN (
+    SELECT order_id,
+           min(CASE WHEN event_type = 'pick' THEN event_time END) AS pick_time,
+           min(CASE WHEN event_type = 'pack' THEN event_time END) AS pack_time,
+           min(CASE WHEN event_type = 'qc' THEN event_time END) AS qc_time,
+           min(CASE WHEN event_type = 'ship' THEN event_time END) AS ship_time
+    FROM {events} GROUP BY order_id
+  ) f ON k.order_id = f.order_id
+)
+"""
+
+ANOMALIES_CTE = """
+employee_loads AS (
+  SELECT employee_id, count(*) AS n FROM {events} GROUP BY employee_id
+),
+anomalies_all AS (
+  SELECT CAST(order_id AS VARCHAR) AS id, 'SLA_BREACH' AS issue_type,
+         'Order shipped late' AS description, TIMESTAMP '{at}' AS detected_at
+  FROM order_lifecycle WHERE ship_time > CAST(promised_ship_date AS TIMESTAMP)
+  UNION ALL
+  SELECT CAST(order_id AS VARCHAR), 'MIS_PICK', 'QC Failed', TIMESTAMP '{at}'
+  FROM {events} WHERE event_type = 'qc' AND lower(remarks) LIKE '%fail%'
+  UNION ALL
+  SELECT CAST(employee_id AS VARCHAR), 'PRODUCTIVITY', 'Abnormal event count', TIMESTAMP '{at}'
+  FROM employee_loads, (SELECT count(*) AS k, sum(n) AS total FROM employee_loads) t
+  WHERE 2 * n * k < total OR n * k > 2 * total
+  UNION ALL
+  SELECT CAST(inventory_id AS VARCHAR), 'INVENTORY', 'Reserved exceeds stock', TIMESTAMP '{at}'
+  FROM {inventory} WHERE reserved_qty > on_hand_qty
+  UNION ALL
+  SELECT CAST(order_id AS VARCHAR), 'SEQUENCE_ERROR', 'Incorrect event order', TIMESTAMP '{at}'
+  FROM (
+    SELECT order_id, string_agg(event_type, '->' ORDER BY event_time NULLS LAST,
+                                event_id NULLS LAST, event_type NULLS LAST) AS path
+    FROM {events} GROUP BY order_id
+  ) p WHERE path NOT LIKE 'pick%pack%qc%ship%'
+)
+"""
+
+
+def first_load_sql(
+    select: str, lifecycle: bool = False, findings: bool = False, extra: list[str] | None = None
+) -> str:
+    """A reference statement over the first-load tables."""
+    ctes = [FIRST_LOAD_CTES, *(extra or [])]
+    if lifecycle or findings:
+        ctes.append(LIFECYCLE_CTE.format(orders="clean_orders", events="clean_events"))
+    if findings:
+        ctes.append(
+            ANOMALIES_CTE.format(
+                events="clean_events", inventory="clean_inventory", at="2024-07-01 00:00:00"
+            )
+        )
+    return "WITH " + ",".join(ctes) + "\n" + select
+
+
+def percent_sql(part: str, whole: str) -> str:
+    """DuckDB form of percent_2dp for a non-negative part."""
+    return (
+        f"CASE WHEN ({whole}) > 0 THEN "
+        f"CAST((20000 * ({part}) + ({whole})) // (2 * ({whole})) AS DOUBLE) / 100 END"
+    )
+
+
+_ENTITY_ORDER = {
+    "customers": "customer_id, customer_name NULLS LAST, email NULLS LAST, phone NULLS LAST, "
+    "city NULLS LAST, state NULLS LAST, segment NULLS LAST, registration_date NULLS LAST",
+    "employees": "employee_id, employee_name NULLS LAST, role NULLS LAST, shift_start NULLS LAST, "
+    "shift_end NULLS LAST, hub_id NULLS LAST, join_date NULLS LAST, status NULLS LAST",
+}
+
+
+def first_dimension_cte(feed: str, sk: str) -> str:
+    """Reference SQL of the first-load dimension of ``feed`` as ``dim_<feed>``."""
+    return f"""
+dim_{feed} AS (
+  SELECT row_number() OVER (ORDER BY {_ENTITY_ORDER[feed]}) AS {sk}, *,
+         DATE '2024-07-01' AS effective_date, CAST(NULL AS DATE) AS end_date, TRUE AS is_active
+  FROM clean_{feed}
+)
+"""
+
+
+REFRESH_CTES = """
+merged_customers AS (
+  SELECT DISTINCT * FROM (
+    SELECT * FROM clean_customers WHERE customer_id NOT IN
+      (SELECT customer_id FROM customers_inc WHERE customer_id IS NOT NULL)
+    UNION ALL SELECT * FROM customers_inc WHERE customer_id IS NOT NULL
+  ) u
+),
+accepted_employees AS (
+  SELECT DISTINCT * FROM employees_inc
+  WHERE employee_id IS NOT NULL AND shift_start <= shift_end
+),
+merged_employees AS (
+  SELECT DISTINCT * FROM (
+    SELECT * FROM clean_employees WHERE employee_id NOT IN
+      (SELECT employee_id FROM accepted_employees)
+    UNION ALL SELECT * FROM accepted_employees
+  ) u
+),
+accepted_inventory AS (
+  SELECT DISTINCT * FROM inventory_inc WHERE reserved_qty <= on_hand_qty
+),
+merged_inventory AS (
+  SELECT DISTINCT * FROM (
+    SELECT * FROM clean_inventory WHERE inventory_id IS NULL OR inventory_id NOT IN
+      (SELECT inventory_id FROM accepted_inventory WHERE inventory_id IS NOT NULL)
+    UNION ALL SELECT * FROM accepted_inventory
+  ) u
+),
+accepted_orders AS (
+  SELECT DISTINCT * FROM orders_inc
+  WHERE customer_id IN (SELECT customer_id FROM {order_parents})
+    AND order_value >= 0 AND item_count >= 1
+),
+merged_orders AS (
+  SELECT t.order_id,
+         CASE WHEN u.order_id IS NOT NULL THEN u.customer_id ELSE t.customer_id END AS customer_id,
+         t.order_date, t.promised_ship_date,
+         CASE WHEN u.order_id IS NOT NULL THEN u.order_value ELSE t.order_value END AS order_value,
+         t.item_count, t.order_channel, t.priority_flag,
+         CASE WHEN u.order_id IS NOT NULL THEN u.status ELSE t.status END AS status
+  FROM clean_orders t LEFT JOIN accepted_orders u ON t.order_id = u.order_id
+  UNION ALL
+  SELECT * FROM accepted_orders WHERE order_id IS NULL OR order_id NOT IN
+    (SELECT order_id FROM clean_orders WHERE order_id IS NOT NULL)
+),
+accepted_events AS (
+  SELECT DISTINCT * FROM events_inc
+  WHERE event_type IN ('pick', 'pack', 'qc', 'ship')
+    AND order_id IN (SELECT order_id FROM merged_orders WHERE order_id IS NOT NULL)
+    AND employee_id IN (SELECT employee_id FROM {event_parents})
+),
+merged_events AS (
+  SELECT t.event_id, t.order_id, t.employee_id,
+         CASE WHEN u.event_id IS NOT NULL THEN u.event_type ELSE t.event_type END AS event_type,
+         CASE WHEN u.event_id IS NOT NULL THEN u.event_time ELSE t.event_time END AS event_time,
+         t.remarks
+  FROM clean_events t LEFT JOIN accepted_events u ON t.event_id = u.event_id
+  UNION ALL
+  SELECT * FROM accepted_events WHERE event_id IS NULL OR event_id NOT IN
+    (SELECT event_id FROM clean_events WHERE event_id IS NOT NULL)
+)
+"""
+
+
+def scd2_cte(feed: str, sk: str, tracked: list[str]) -> str:
+    """Reference SQL of the refreshed dimension of ``feed`` as ``scd2_<feed>``."""
+    differs = " OR ".join(f"coalesce(s.{c}, '') <> coalesce(d.{c}, '')" for c in tracked)
+    key = {"customers": "customer_id", "employees": "employee_id"}[feed]
+    return f"""
+judged_{feed} AS (
+  SELECT d.*, EXISTS (SELECT 1 FROM merged_{feed} s WHERE s.{key} = d.{key} AND ({differs}))
+         AS closing
+  FROM dim_{feed} d
+),
+opening_{feed} AS (
+  SELECT * FROM merged_{feed} WHERE {key} NOT IN
+    (SELECT {key} FROM judged_{feed} WHERE NOT closing)
+),
+scd2_{feed} AS (
+  SELECT * EXCLUDE (closing) FROM judged_{feed} WHERE NOT closing
+  UNION ALL
+  SELECT * EXCLUDE (closing, end_date, is_active), DATE '2024-07-11' AS end_date,
+         FALSE AS is_active
+  FROM judged_{feed} WHERE closing
+  UNION ALL
+  SELECT (SELECT coalesce(max({sk}), 0) FROM dim_{feed})
+         + row_number() OVER (ORDER BY {_ENTITY_ORDER[feed]}) AS {sk}, *,
+         DATE '2024-07-11' AS effective_date, CAST(NULL AS DATE) AS end_date, TRUE AS is_active
+  FROM opening_{feed}
+)
+"""
+
+
+def refreshed_sql(
+    select: str,
+    lifecycle: bool = False,
+    findings: bool = False,
+    dimensions: bool = False,
+    order_parents: str = "merged_customers",
+    event_parents: str = "merged_employees",
+) -> str:
+    """A reference statement over the state the refresh leaves."""
+    ctes = [FIRST_LOAD_CTES, REFRESH_CTES.format(order_parents=order_parents, event_parents=event_parents)]
+    if lifecycle or findings:
+        ctes.append(LIFECYCLE_CTE.format(orders="merged_orders", events="merged_events"))
+    if findings:
+        ctes.append(
+            ANOMALIES_CTE.format(
+                events="merged_events", inventory="merged_inventory", at="2024-07-11 00:00:00"
+            )
+        )
+    if dimensions:
+        ctes += [
+            first_dimension_cte("customers", "customer_sk"),
+            first_dimension_cte("employees", "employee_sk"),
+            scd2_cte("customers", "customer_sk", ["city", "segment"]),
+            scd2_cte("employees", "employee_sk", ["role"]),
+        ]
+    return "WITH " + ",".join(ctes) + "\n" + select

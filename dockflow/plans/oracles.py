@@ -1,18 +1,28 @@
 """Reference SQL of the jobs, as DuckDB statements over the feed tables.
 
-Each statement lives in a ``.sql`` file beside the job module that
-implements it and is named after the job. The statements state what a
-job returns independently of the DataFrame code, and the test suite
-compares the two.
+Each job module keeps the reference statement of a job beside its code,
+as a top-level constant ``<JOB>_SQL``. The statements state what a job
+returns independently of the DataFrame code, and the test suite compares
+the two.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+from types import ModuleType
 
-SQL_DIR = Path(__file__).parent
+
+def _modules() -> list[ModuleType]:
+    from dockflow.plans import dimensions, loading, operations, quality
+    from dockflow.streaming import monitors
+
+    return [quality, operations, dimensions, loading, monitors]
 
 
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL text, for every job that has a reference statement."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    out: dict[str, str] = {}
+    for module in _modules():
+        for name, value in vars(module).items():
+            if name.endswith("_SQL") and name.isupper() and isinstance(value, str):
+                out[name[: -len("_SQL")].lower()] = value
+    return out

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dockflow import schemas
 from dockflow.functions.columns import STAGES, day_start, hour_start, lower_contains
-from dockflow.plans.loads import RefreshedLoad
+from dockflow.plans.loads import RefreshedLoad, refreshed_sql
 from dockflow.sources.feeds import feed_path, stream_path
 from dockflow.sources.warehouse import Warehouse, ensure_checkpoint_dir, new_root
 
@@ -115,3 +115,30 @@ def stream_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
     return joined.where(F.col("first_ship_time") > day_start("promised_ship_date")).select(
         "order_id", "promised_ship_date", "first_ship_time"
     )
+
+
+# Reference SQL (DuckDB) of the monitors: what each stream has produced once
+# the whole increment has arrived.
+
+STREAM_THROUGHPUT_SQL = """
+SELECT date_trunc('hour', event_time) AS hour, count(*) AS events_per_hour FROM events_inc
+WHERE event_type IN ('pick', 'pack', 'qc', 'ship') AND event_time IS NOT NULL GROUP BY 1
+"""
+
+STREAM_MISPICK_ALERTS_SQL = """
+SELECT event_id, order_id, employee_id, event_time, remarks FROM events_inc
+WHERE event_type = 'qc' AND lower(remarks) LIKE '%fail%'
+"""
+
+STREAM_EVENT_DEDUP_SQL = "SELECT DISTINCT * FROM events_inc"
+
+STREAM_SLA_BREACHES_SQL = refreshed_sql(
+    """
+SELECT o.order_id, o.promised_ship_date, f.first_ship_time
+FROM (SELECT DISTINCT order_id, promised_ship_date FROM merged_orders) o
+JOIN (SELECT order_id, min(event_time) AS first_ship_time FROM events_inc
+      WHERE event_type = 'ship' AND event_time IS NOT NULL GROUP BY order_id) f
+  ON o.order_id = f.order_id
+WHERE f.first_ship_time > CAST(o.promised_ship_date AS TIMESTAMP)
+"""
+)
