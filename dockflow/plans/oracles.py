@@ -26,3 +26,14 @@ def reference_sql() -> dict[str, str]:
             if name.endswith("_SQL") and name.isupper() and isinstance(value, str):
                 out[name[: -len("_SQL")].lower()] = value
     return out
+
+
+def reference_jobs() -> dict[str, tuple[object, str]]:
+    """Job name -> (job function, reference SQL), for every job with a statement."""
+    out: dict[str, tuple[object, str]] = {}
+    for module in _modules():
+        for name, value in vars(module).items():
+            if name.endswith("_SQL") and name.isupper() and isinstance(value, str):
+                job = name[: -len("_SQL")].lower()
+                out[job] = (getattr(module, job), value)
+    return out
