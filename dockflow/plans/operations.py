@@ -476,3 +476,11 @@ SELECT (SELECT {percent_sql("count(*) FILTER (WHERE " + _ON_TIME + ")", "count(*
 """,
     findings=True,
 )
+
+
+def late_shipment_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Open orders of the first load scored by their risk of shipping late."""
+    from dockflow.operators import risk
+
+    load = FirstLoad(spark, folder)
+    return risk.late_shipment_risk(load.orders, load.lifecycle, load.events)
