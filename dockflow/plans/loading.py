@@ -64,15 +64,27 @@ def change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return pipe.pending_changes("orders", "merge_orders")
 
 
+# Feeds each merge needs merged before it, in refresh order.
+_MERGE_INPUTS = {
+    "customers": ["customers"],
+    "employees": ["employees"],
+    "inventory": ["inventory"],
+    "orders": ["customers", "orders"],
+    "events": ["customers", "employees", "orders", "events"],
+}
+
+
 def _refreshed(spark: SparkSession, folder: str, name: str, upto: str) -> Pipeline:
-    """First load, then the refresh's merges in order up to and including ``upto``."""
+    """Clean tables of the first load, then the merges ``upto`` depends on, in
+    refresh order, each fed by its landed change stream."""
     pipe = _pipeline(spark, folder, name)
-    pipe.initial_load()
-    pipe.land_increments()
-    for feed in ["customers", "employees", "inventory", "orders", "events"]:
+    for feed in schemas.FEED_ORDER:
+        pipe.land_master(feed)
+    pipe.first_clean()
+    feeds = _MERGE_INPUTS[upto]
+    pipe.land_increments(feeds)
+    for feed in feeds:
         getattr(pipe, f"merge_{feed}")()
-        if feed == upto:
-            break
     return pipe
 
 

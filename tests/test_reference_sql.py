@@ -36,6 +36,19 @@ def test_small_scale(spark, small, name):
     _check(spark, small, name)
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - MERGE_DEPENDENT))
+# Jobs that store a whole warehouse are covered on the small tables only.
+STORED = {
+    "initial_load",
+    "gold_snapshot",
+    "anomalies_all",
+    "merge_customers",
+    "merge_employees",
+    "merge_inventory",
+    "ingest_master_feeds",
+    "ingest_incremental",
+}
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - MERGE_DEPENDENT - STORED))
 def test_odd_rows(spark, data_root, name):
     _check(spark, os.path.join(data_root, "odd"), name)
