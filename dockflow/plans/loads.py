@@ -119,6 +119,7 @@ class RefreshedLoad:
 
     @cached_property
     def changes(self) -> FeedSet:
+        ensure_checkpoint_dir(self.spark)
         return read_feeds(self.spark, self.folder, "inc")
 
     @cached_property
@@ -143,25 +144,29 @@ class RefreshedLoad:
             self.first.events, self.changes.events, self.orders, self.employees
         )
 
-    @property
+    # Each merged table is checkpointed into the shared folder once: later
+    # merges, the lifecycle and the five rules then start from stored rows
+    # instead of re-planning every merge beneath them.
+
+    @cached_property
     def customers(self) -> DataFrame:
-        return self._customers[0]
+        return self._customers[0].checkpoint()
 
-    @property
+    @cached_property
     def employees(self) -> DataFrame:
-        return self._employees[0]
+        return self._employees[0].checkpoint()
 
-    @property
+    @cached_property
     def inventory(self) -> DataFrame:
-        return self._inventory[0]
+        return self._inventory[0].checkpoint()
 
-    @property
+    @cached_property
     def orders(self) -> DataFrame:
-        return self._orders[0]
+        return self._orders[0].checkpoint()
 
-    @property
+    @cached_property
     def events(self) -> DataFrame:
-        return self._events[0]
+        return self._events[0].checkpoint()
 
     def rejected(self, feed: str) -> DataFrame:
         return getattr(self, f"_{feed}")[1]

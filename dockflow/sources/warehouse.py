@@ -41,8 +41,13 @@ def shared_folder(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="dockflow-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
+    try:
+        spark.conf.set("spark.checkpoint.dir", folder)
+    except Exception:
+        # Some deployments refuse runtime changes of core settings; the
+        # context's checkpoint folder set above is what later calls use.
+        return spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0]
     return folder
 
 
