@@ -131,7 +131,8 @@ class Pipeline:
     def clean(self, feed: str, version: int | None = None) -> DataFrame:
         return self.wh.read_version(f"clean/{feed}", version)
 
-    def _quarantine(self, df: DataFrame, feed: str, stage: str, batch: int) -> None:
+    def quarantine(self, df: DataFrame, feed: str, stage: str, batch: int) -> None:
+        """Write rejected rows of a feed as one (stage, batch) partition of quarantine."""
         self.wh.write_partition(df, f"quarantine/{feed}", stage=stage, batch=batch)
 
     def quarantined(self, feed: str, stage: str | None = None, batch: int | None = None) -> DataFrame:
@@ -154,7 +155,7 @@ class Pipeline:
         }
         for feed in schemas.FEED_ORDER:
             self.wh.write_version(cleansing.accepted(raw[feed], rules[feed]), f"clean/{feed}", 0)
-            self._quarantine(cleansing.rejected(raw[feed], rules[feed]), feed, "initial", 0)
+            self.quarantine(cleansing.rejected(raw[feed], rules[feed]), feed, "initial", 0)
 
     # Published layer.
 
@@ -253,7 +254,7 @@ class Pipeline:
             target = self.clean(feed, self.wh.latest_version(f"clean/{feed}", below=version))
             merged, rejected = merge(target, changes)
             self.wh.write_version(merged, f"clean/{feed}", version)
-            self._quarantine(rejected, feed, "merge", epoch)
+            self.quarantine(rejected, feed, "merge", epoch)
 
         self._merge_stream(feed, step)
 

@@ -44,24 +44,27 @@ def clean_events(spark: SparkSession, folder: str) -> DataFrame:
     return FirstLoad(spark, folder).events
 
 
+# Parent feeds each feed's rules check against.
+_PARENTS = {"orders": ["customers"], "events": ["orders", "employees"]}
+
+
 def _quarantine(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Write the rejected master rows of a feed to quarantine and read them back."""
+    """Land a master feed (and its parents), write its rejected rows to
+    quarantine with the first failed rule, and read them back."""
     pipe = Pipeline(spark, folder, new_root(spark, f"quarantine_{feed}"))
-    pipe.land_master(feed)
-    if feed in ("orders", "events"):
-        for parent in ("customers",) if feed == "orders" else ("orders", "employees"):
-            pipe.land_master(parent)
-    raw = pipe.raw_master(feed)
-    rules = {
-        "orders": lambda: cleansing.order_rules(pipe.raw_master("customers")),
-        "customers": cleansing.customer_rules,
-        "employees": cleansing.employee_rules,
-        "inventory": cleansing.inventory_rules,
-        "events": lambda: cleansing.event_rules(
-            pipe.raw_master("orders"), pipe.raw_master("employees")
-        ),
-    }[feed]()
-    pipe._quarantine(cleansing.rejected(raw, rules), feed, "initial", 0)
+    for name in [feed, *_PARENTS.get(feed, [])]:
+        pipe.land_master(name)
+    if feed == "orders":
+        rules = cleansing.order_rules(pipe.raw_master("customers"))
+    elif feed == "events":
+        rules = cleansing.event_rules(pipe.raw_master("orders"), pipe.raw_master("employees"))
+    else:
+        rules = {
+            "customers": cleansing.customer_rules,
+            "employees": cleansing.employee_rules,
+            "inventory": cleansing.inventory_rules,
+        }[feed]()
+    pipe.quarantine(cleansing.rejected(pipe.raw_master(feed), rules), feed, "initial", 0)
     return pipe.quarantined(feed, "initial", 0)
 
 
