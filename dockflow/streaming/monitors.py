@@ -42,6 +42,13 @@ def _run_partials(stream: DataFrame, wh: Warehouse, name: str, reduce) -> None:
     query.awaitTermination()
 
 
+def _partials(wh: Warehouse, name: str, empty: DataFrame) -> DataFrame:
+    """Stored partial aggregates, or ``empty`` when no micro-batch has run yet."""
+    if wh.exists("partials", name):
+        return wh.read("partials", name)
+    return empty
+
+
 def _workspace(spark: SparkSession, name: str) -> Warehouse:
     ensure_checkpoint_dir(spark)
     return Warehouse(spark, new_root(spark, name))
@@ -58,8 +65,9 @@ def stream_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Valid scans per clock hour; a late scan counts in its own hour."""
     wh = _workspace(spark, "stream_throughput")
     _run_partials(scan_stream(spark, folder), wh, "throughput", hourly_counts)
+    empty = hourly_counts(spark.createDataFrame([], schemas.EVENTS))
     return (
-        wh.read("partials", "throughput")
+        _partials(wh, "throughput", empty)
         .groupBy("hour")
         .agg(F.sum("events_per_hour").cast("long").alias("events_per_hour"))
     )
@@ -107,7 +115,8 @@ def stream_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
     wh = _workspace(spark, "stream_sla_breaches")
     wh.write(RefreshedLoad(spark, folder).orders, "clean", "orders")
     _run_partials(scan_stream(spark, folder), wh, "first_ship", first_ship_times)
-    first = wh.read("partials", "first_ship").groupBy(F.col("order_id").alias("_oid")).agg(
+    empty = first_ship_times(spark.createDataFrame([], schemas.EVENTS))
+    first = _partials(wh, "first_ship", empty).groupBy(F.col("order_id").alias("_oid")).agg(
         F.min("first_ship_time").alias("first_ship_time")
     )
     orders = wh.read("clean", "orders").select("order_id", "promised_ship_date").distinct()
