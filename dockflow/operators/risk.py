@@ -5,7 +5,8 @@ smoothed late rate of shipped orders with that value shifts the overall
 log-odds. Learning is one grouped aggregation per feature, and the model
 is a table with one row per (feature, value). Its size is bounded by the
 features' cardinalities (a few channels, two priorities, a handful of
-slack buckets and stages), not by the data, so scoring broadcasts it.
+slack buckets and stages), not by the data. Channel text is free-form,
+so the planner, not a hint, decides whether to broadcast it.
 
 Features describe what is known about an order while it is open: channel
 (trimmed, lower case), priority, days of slack between order and promise
@@ -97,10 +98,8 @@ def score(features: DataFrame, model: DataFrame) -> DataFrame:
     scored = features.crossJoin(F.broadcast(base))
     logit = F.col("_base")
     for f in FEATURES:
-        m = F.broadcast(
-            model.where(F.col("feature") == f).select(
-                F.col("value").alias(f"_{f}_v"), F.col("shift").alias(f"_{f}_s")
-            )
+        m = model.where(F.col("feature") == f).select(
+            F.col("value").alias(f"_{f}_v"), F.col("shift").alias(f"_{f}_s")
         )
         scored = scored.join(m, scored[f] == m[f"_{f}_v"], "left")
         logit = logit + F.coalesce(F.col(f"_{f}_s"), F.lit(0.0))

@@ -154,8 +154,14 @@ class Pipeline:
             "events": cleansing.event_rules(raw["orders"], raw["employees"]),
         }
         for feed in schemas.FEED_ORDER:
-            self.wh.write_version(cleansing.accepted(raw[feed], rules[feed]), f"clean/{feed}", 0)
-            self.quarantine(cleansing.rejected(raw[feed], rules[feed]), feed, "initial", 0)
+            # One pass decides every row; both outputs are written from it.
+            judged = cleansing.classify(raw[feed], rules[feed]).persist()
+            try:
+                ok = judged.where(F.col("reason").isNull()).drop("reason")
+                self.wh.write_version(ok, f"clean/{feed}", 0)
+                self.quarantine(judged.where(F.col("reason").isNotNull()), feed, "initial", 0)
+            finally:
+                judged.unpersist()
 
     # Published layer.
 

@@ -111,9 +111,10 @@ class Warehouse:
 
     def versions(self, table: str) -> list[int]:
         """Versions present, from the file listing (no data is read)."""
-        if not self.exists(table):
+        try:
+            files = self.spark.read.parquet(self.path(table)).inputFiles()
+        except AnalysisException:
             return []
-        files = self.spark.read.parquet(self.path(table)).inputFiles()
         found = {int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m}
         return sorted(found)
 
