@@ -304,3 +304,35 @@ def orphan_references(
         F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_refs"),
         F.count_if(orphan).alias("distinct_orphans"),
     ).select(F.lit(relation).alias("relation"), "*")
+
+
+def post_ship_scans(events: DataFrame) -> DataFrame:
+    """Scans timed after the first ship scan of their order, with hours after it.
+
+    The first ship time is aggregated per order before the join, so each scan
+    meets one row of its order.
+    """
+    firsts = (
+        events.where(F.col("event_type") == "ship")
+        .groupBy(F.col("order_id").alias("_oid"))
+        .agg(F.min("event_time").alias("first_ship_time"))
+    )
+    joined = events.join(firsts, events["order_id"] == firsts["_oid"])
+    return joined.where(F.col("event_time") > F.col("first_ship_time")).select(
+        "event_id",
+        "order_id",
+        "employee_id",
+        "event_type",
+        "event_time",
+        "first_ship_time",
+        hours_between("first_ship_time", "event_time").alias("hours_after_ship"),
+    )
+
+
+def repeat_scan_summary(events: DataFrame) -> DataFrame:
+    """Per stage: orders scanned more than once at it, and the extra scans."""
+    per_order = events.groupBy("order_id", "event_type").agg(_count().alias("_n"))
+    repeated = per_order.where(F.col("_n") > 1)
+    return repeated.groupBy("event_type").agg(
+        _count().alias("orders"), F.sum(F.col("_n") - 1).cast("long").alias("extra_scans")
+    )

@@ -484,3 +484,33 @@ def late_shipment_risk(spark: SparkSession, folder: str) -> DataFrame:
 
     load = FirstLoad(spark, folder)
     return risk.late_shipment_risk(load.orders, load.lifecycle, load.events)
+
+
+def post_ship_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean scans of the first load recorded after their order first shipped."""
+    return reports.post_ship_scans(FirstLoad(spark, folder).events)
+
+
+def repeat_scan_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stage, how many orders were scanned there more than once."""
+    return reports.repeat_scan_summary(FirstLoad(spark, folder).events)
+
+
+POST_SHIP_SCANS_SQL = first_load_sql(
+    """
+SELECT e.event_id, e.order_id, e.employee_id, e.event_type, e.event_time, f.first_ship_time,
+       epoch_us(e.event_time - f.first_ship_time) / 3600000000.0 AS hours_after_ship
+FROM clean_events e
+JOIN (SELECT order_id, min(event_time) AS first_ship_time FROM clean_events
+      WHERE event_type = 'ship' GROUP BY order_id) f ON e.order_id = f.order_id
+WHERE e.event_time > f.first_ship_time
+"""
+)
+
+REPEAT_SCAN_SUMMARY_SQL = first_load_sql(
+    """
+SELECT event_type, count(*) AS orders, CAST(sum(n - 1) AS BIGINT) AS extra_scans FROM (
+  SELECT order_id, event_type, count(*) AS n FROM clean_events GROUP BY order_id, event_type
+) p WHERE n > 1 GROUP BY event_type
+"""
+)
