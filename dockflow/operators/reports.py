@@ -253,20 +253,27 @@ def late_events(master: DataFrame, increment: DataFrame) -> DataFrame:
     )
 
 
-def validation_summary(
-    feed: str, raw: DataFrame, clean: DataFrame, quarantine: DataFrame
-) -> DataFrame:
-    """Rows per outcome of one feed: accepted, each reject reason, and copies."""
-    raw_n = raw.agg(_count().alias("_raw"))
-    distinct_n = raw.distinct().agg(_count().alias("_distinct"))
-    copies = raw_n.crossJoin(distinct_n).select(
-        F.lit("copy").alias("outcome"), (F.col("_raw") - F.col("_distinct")).alias("rows")
+def validation_summary(feed: str, raw: DataFrame, judged: DataFrame) -> DataFrame:
+    """Rows per outcome of one feed: accepted, each reject reason, and copies.
+
+    ``judged`` holds the distinct raw rows with their first failed rule
+    (``cleansing.classify``), so one pass gives every outcome; copies are the
+    raw rows beyond the distinct ones.
+    """
+    outcomes = judged.groupBy(
+        F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")
+    ).agg(_count().alias("rows"))
+    distinct_n = outcomes.agg(F.sum("rows").alias("_distinct"))
+    copies = (
+        raw.agg(_count().alias("_raw"))
+        .crossJoin(distinct_n)
+        .select(
+            F.lit("copy").alias("outcome"),
+            (F.col("_raw") - F.coalesce(F.col("_distinct"), F.lit(0))).cast("long").alias("rows"),
+        )
     )
-    accepted = clean.agg(_count().alias("rows")).select(F.lit("accepted").alias("outcome"), "rows")
-    reasons = quarantine.groupBy(F.col("reason").alias("outcome")).agg(_count().alias("rows"))
     return (
-        accepted.unionByName(reasons)
-        .unionByName(copies)
+        outcomes.unionByName(copies)
         .where(F.col("rows") > 0)
         .select(F.lit(feed).alias("feed"), "outcome", "rows")
     )

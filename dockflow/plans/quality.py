@@ -93,9 +93,8 @@ def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
     load = FirstLoad(spark, folder)
     out = None
     for feed in schemas.FEED_ORDER:
-        part = reports.validation_summary(
-            feed, load.raw.get(feed), load.clean(feed), load.quarantine(feed)
-        )
+        raw = load.raw.get(feed)
+        part = reports.validation_summary(feed, raw, cleansing.classify(raw, load.rules(feed)))
         out = part if out is None else out.unionByName(part)
     return out
 
