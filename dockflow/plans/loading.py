@@ -30,8 +30,7 @@ def _feed_counts(pipe: Pipeline, suffix: str) -> DataFrame:
 def ingest_master_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Land the five master feeds unchanged; report rows landed per feed."""
     pipe = _pipeline(spark, folder, "ingest_master")
-    for feed in schemas.FEED_ORDER:
-        pipe.land_master(feed)
+    pipe.land_masters()
     return _feed_counts(pipe, "master")
 
 
@@ -49,8 +48,7 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
 def gold_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the clean orders, scans and stock list, then count them back."""
     pipe = _pipeline(spark, folder, "gold_snapshot")
-    for feed in schemas.FEED_ORDER:
-        pipe.land_master(feed)
+    pipe.land_masters()
     pipe.first_clean()
     pipe.publish()
     return pipe.table_counts(list(("fact_orders", "fact_events", "dim_inventory")))
@@ -78,8 +76,7 @@ def _refreshed(spark: SparkSession, folder: str, name: str, upto: str) -> Pipeli
     """Clean tables of the first load, then the merges ``upto`` depends on, in
     refresh order, each fed by its landed change stream."""
     pipe = _pipeline(spark, folder, name)
-    for feed in schemas.FEED_ORDER:
-        pipe.land_master(feed)
+    pipe.land_masters()
     pipe.first_clean()
     feeds = _MERGE_INPUTS[upto]
     pipe.land_increments(feeds)

@@ -78,8 +78,7 @@ def anomaly_sequence(spark: SparkSession, folder: str) -> DataFrame:
 def anomalies_all(spark: SparkSession, folder: str) -> DataFrame:
     """Empty and refill the findings table from the published first-load tables."""
     pipe = Pipeline(spark, folder, new_root(spark, "anomalies_all"))
-    for feed in ("orders", "customers", "employees", "inventory", "events"):
-        pipe.land_master(feed)
+    pipe.land_masters()
     pipe.first_clean()
     pipe.publish()
     pipe.detect(FirstLoad(spark, folder).run_date)

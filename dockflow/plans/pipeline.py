@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,22 @@ REPORTED = [
 ]
 
 
+def run_together(steps: list[Callable[[], None]]) -> None:
+    """Run independent steps as concurrent Spark jobs and wait for all.
+
+    Each step is a short job over its own tables; submitting them together
+    lets the scheduler fill idle cores instead of waiting on each job's
+    latency. The first failure is raised after every step has finished.
+    """
+    if len(steps) == 1:
+        steps[0]()
+        return
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for f in futures:
+        f.result()
+
+
 def _with_load_id(feed: str) -> T.StructType:
     return T.StructType(schemas.FEEDS[feed][0].fields + [T.StructField(LOAD_ID, T.StringType())])
 
@@ -153,7 +170,7 @@ class Pipeline:
             "inventory": cleansing.inventory_rules(),
             "events": cleansing.event_rules(raw["orders"], raw["employees"]),
         }
-        for feed in schemas.FEED_ORDER:
+        def clean_one(feed: str) -> None:
             # One pass decides every row; both outputs are written from it.
             judged = cleansing.classify(raw[feed], rules[feed]).persist()
             try:
@@ -163,12 +180,18 @@ class Pipeline:
             finally:
                 judged.unpersist()
 
+        run_together([lambda f=feed: clean_one(f) for feed in schemas.FEED_ORDER])
+
     # Published layer.
 
     def publish(self) -> None:
         """Replace the published facts and stock list by the newest clean tables."""
-        for table, feed in PUBLISHED.items():
-            self.wh.write(self.clean(feed), "gold", table)
+        run_together(
+            [
+                lambda t=table, f=feed: self.wh.write(self.clean(f), "gold", t)
+                for table, feed in PUBLISHED.items()
+            ]
+        )
 
     def published(self, table: str) -> DataFrame:
         return self.wh.read("gold", table)
@@ -177,27 +200,34 @@ class Pipeline:
         return self.wh.read_version(f"gold/{name}", version)
 
     def first_dimensions(self, run_date: dt.date) -> None:
-        for name, (feed, key, sk, _) in DIMENSIONS.items():
+        def first(name: str) -> None:
+            feed, key, sk, _ = DIMENSIONS[name]
             dim = scd2.scd2_initial(self.clean(feed, 0), key, sk, run_date)
             self.wh.write_version(dim, f"gold/{name}", 0)
 
+        run_together([lambda n=name: first(n) for name in DIMENSIONS])
+
     def version_dimensions(self, run_date: dt.date, names: list[str] | None = None) -> None:
         """Type-2 update of each dimension from the newest clean source.
 
         Dimension version n is derived from clean version n, so a rerun with
         no new source version leaves the dimension as it is.
         """
-        for name in names or list(DIMENSIONS):
+        def version(name: str) -> None:
             feed, key, sk, tracked = DIMENSIONS[name]
             source_version = self.wh.latest_version(f"clean/{feed}")
             if source_version in self.wh.versions(f"gold/{name}"):
-                continue
-            previous = self.dimension(name, self.wh.latest_version(f"gold/{name}", below=source_version))
+                return
+            previous = self.dimension(
+                name, self.wh.latest_version(f"gold/{name}", below=source_version)
+            )
             nxt = scd2.scd2_apply(
                 previous, self.clean(feed, source_version).distinct(), key, tracked, sk, run_date
             )
             self.wh.write_version(nxt, f"gold/{name}", source_version)
 
+        run_together([lambda n=name: version(n) for name in names or list(DIMENSIONS)])
+
     def detect(self, run_date: dt.date) -> None:
         """Rebuild the lifecycle and the findings table from the published tables.
 
@@ -216,17 +246,21 @@ class Pipeline:
     # Whole loads.
 
     def initial_load(self, run_date: dt.date = FIRST_RUN_DATE) -> DataFrame:
-        for feed in schemas.FEED_ORDER:
-            self.land_master(feed)
+        self.land_masters()
         self.first_clean()
         self.publish()
         self.first_dimensions(run_date)
         self.detect(run_date)
         return self.table_counts()
 
+    def land_masters(self, feeds: list[str] | None = None) -> None:
+        run_together([lambda f=feed: self.land_master(f) for feed in feeds or schemas.FEED_ORDER])
+
     def land_increments(self, feeds: list[str] | None = None) -> None:
-        for feed in feeds or schemas.FEED_ORDER:
-            self.land_increment(feed)
+        """Land increments; each feed is its own checkpointed stream, run together."""
+        run_together(
+            [lambda f=feed: self.land_increment(f) for feed in feeds or schemas.FEED_ORDER]
+        )
 
     def _merge_stream(self, feed: str, step: Callable[[DataFrame, int], None]) -> None:
         consumer = f"merge_{feed}"
@@ -293,9 +327,9 @@ class Pipeline:
     def refresh(self, run_date: dt.date = REFRESH_RUN_DATE) -> DataFrame:
         """One scheduled refresh, each step run to completion before the next."""
         self.land_increments()
-        self.merge_customers()
-        self.merge_employees()
-        self.merge_inventory()
+        # The three parent feeds are independent; orders need the merged
+        # customers and scans the merged orders and employees.
+        run_together([self.merge_customers, self.merge_employees, self.merge_inventory])
         self.merge_orders()
         self.merge_events()
         self.publish()

@@ -19,7 +19,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from dataclasses import dataclass
+import threading
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -64,10 +65,14 @@ def new_root(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/dockflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Warehouse:
     spark: SparkSession
     root: str
+    # Versions known to this process, per table; filled from the file listing
+    # on first use (e.g. after a restart) and kept current by write_version.
+    _known: dict[str, set[int]] = field(default_factory=dict, repr=False)
+    _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -110,20 +115,28 @@ class Warehouse:
     # Versioned tables.
 
     def versions(self, table: str) -> list[int]:
-        """Versions present, from the file listing (no data is read)."""
-        try:
-            files = self.spark.read.parquet(self.path(table)).inputFiles()
-        except AnalysisException:
-            return []
-        found = {int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m}
-        return sorted(found)
+        """Versions present: from the file listing the first time (no data is
+        read), then from this process's own writes."""
+        with self._lock:
+            if table not in self._known:
+                try:
+                    files = self.spark.read.parquet(self.path(table)).inputFiles()
+                except AnalysisException:
+                    files = []
+                found = {int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m}
+                if found:
+                    self._known[table] = found
+            return sorted(self._known.get(table, set()))
 
     def latest_version(self, table: str, below: int | None = None) -> int | None:
         vs = [v for v in self.versions(table) if below is None or v < below]
         return vs[-1] if vs else None
 
     def write_version(self, df: DataFrame, table: str, version: int) -> None:
+        self.versions(table)
         self.write_partition(df, table, version=version)
+        with self._lock:
+            self._known.setdefault(table, set()).add(version)
 
     def read_version(self, table: str, version: int | None = None) -> DataFrame:
         if version is None:
