@@ -49,3 +49,19 @@ def test_stream_throughput_equals_batch_count(spark, small):
     batch = monitors.hourly_counts(spark.read.parquet(os.path.join(small, "events_inc.parquet")))
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert streamed.agg(F.sum("events_per_hour")).first()[0] > 0
+
+
+def test_restart_mid_refresh_applies_each_row_once(spark, small):
+    whole = Pipeline(spark, small, new_root(spark, "test_whole"))
+    whole.initial_load()
+    expected = sorted(whole.refresh().collect())
+
+    root = new_root(spark, "test_restart")
+    first = Pipeline(spark, small, root)
+    first.initial_load()
+    first.land_increments(["customers", "orders"])
+    first.merge_customers()
+    # A new process over the same root knows nothing but what is stored.
+    restarted = Pipeline(spark, small, root)
+    assert sorted(restarted.refresh().collect()) == expected
+    assert restarted.wh.versions("clean/customers") == [0, 1]
