@@ -81,18 +81,18 @@ def workload_outliers(
     mean count of employees with scans; both bounds strict.
 
     count < low * total / n is tested as count * n * den < num * total in
-    integer arithmetic, so no rounding enters the comparison. The mean is a
-    one-row aggregate broadcast to the per-employee counts.
+    integer arithmetic, so no rounding enters the comparison. The number of
+    employees and the total are scalar subqueries over the per-employee
+    counts, computed once.
     """
     lo, hi = Fraction(str(low)), Fraction(str(high))
     counts = events.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_n"))
-    totals = counts.agg(
-        F.count(F.lit(1)).alias("_employees"), F.sum("_n").alias("_total")
-    )
-    scaled = F.col("_n") * F.col("_employees")
-    flagged = counts.crossJoin(F.broadcast(totals)).where(
-        (scaled * lo.denominator < F.col("_total") * lo.numerator)
-        | (scaled * hi.denominator > F.col("_total") * hi.numerator)
+    employees = counts.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("_n")).scalar()
+    scaled = F.col("_n") * employees
+    flagged = counts.where(
+        (scaled * lo.denominator < total * lo.numerator)
+        | (scaled * hi.denominator > total * hi.numerator)
     )
     return findings(flagged, "employee_id", PRODUCTIVITY, detected_at)
 

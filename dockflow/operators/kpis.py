@@ -62,9 +62,8 @@ def inventory_score(inventory: DataFrame) -> DataFrame:
 
 def anomaly_rate(anomalies: DataFrame, orders: DataFrame) -> DataFrame:
     """100 x distinct non-NULL finding ids / order rows."""
-    ids = anomalies.agg(F.count_distinct("id").alias("_ids"))
-    n = orders.agg(F.count(F.lit(1)).alias("_orders"))
-    return ids.crossJoin(n).select(percent_2dp("_ids", "_orders").alias("anomaly_rate"))
+    n = orders.agg(F.count(F.lit(1))).scalar()
+    return anomalies.agg(percent_2dp(F.count_distinct("id"), n).alias("anomaly_rate"))
 
 
 def total_orders(orders: DataFrame) -> DataFrame:
@@ -89,11 +88,12 @@ def inventory_utilization(inventory: DataFrame) -> DataFrame:
 def kpi_cards(
     lifecycle: DataFrame, orders: DataFrame, inventory: DataFrame, anomalies: DataFrame
 ) -> DataFrame:
-    """The overview cards as one row: five one-row aggregates side by side."""
-    return (
-        sla_score(lifecycle)
-        .crossJoin(total_orders(orders))
-        .crossJoin(revenue(orders))
-        .crossJoin(inventory_score(inventory))
-        .crossJoin(anomaly_rate(anomalies, orders))
+    """The overview cards as one row: four more cards as scalar subqueries
+    beside the SLA score."""
+    return sla_score(lifecycle).select(
+        "sla_score",
+        total_orders(orders).scalar().alias("total_orders"),
+        revenue(orders).scalar().alias("revenue"),
+        inventory_score(inventory).scalar().alias("inventory_score"),
+        anomaly_rate(anomalies, orders).scalar().alias("anomaly_rate"),
     )

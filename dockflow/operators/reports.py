@@ -243,13 +243,11 @@ def approx_daily_active_customers(orders: DataFrame, rsd: float = 0.01) -> DataF
 
 def late_events(master: DataFrame, increment: DataFrame) -> DataFrame:
     """Distinct increment scans timed before the newest master scan."""
-    newest = master.agg(F.max("event_time").alias("_newest"))
-    late = increment.distinct().crossJoin(F.broadcast(newest)).where(
-        F.col("event_time") < F.col("_newest")
-    )
+    newest = master.agg(F.max("event_time")).scalar()
+    late = increment.distinct().where(F.col("event_time") < newest)
     return late.select(
         *schemas.columns("events"),
-        hours_between(F.col("event_time"), F.col("_newest")).alias("hours_late"),
+        hours_between(F.col("event_time"), newest).alias("hours_late"),
     )
 
 
@@ -263,14 +261,10 @@ def validation_summary(feed: str, raw: DataFrame, judged: DataFrame) -> DataFram
     outcomes = judged.groupBy(
         F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")
     ).agg(_count().alias("rows"))
-    distinct_n = outcomes.agg(F.sum("rows").alias("_distinct"))
-    copies = (
-        raw.agg(_count().alias("_raw"))
-        .crossJoin(distinct_n)
-        .select(
-            F.lit("copy").alias("outcome"),
-            (F.col("_raw") - F.coalesce(F.col("_distinct"), F.lit(0))).cast("long").alias("rows"),
-        )
+    distinct_n = outcomes.agg(F.sum("rows")).scalar()
+    copies = raw.agg(
+        F.lit("copy").alias("outcome"),
+        (_count() - F.coalesce(distinct_n, F.lit(0))).cast("long").alias("rows"),
     )
     return (
         outcomes.unionByName(copies)

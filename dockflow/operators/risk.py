@@ -69,10 +69,9 @@ def order_features(orders: DataFrame, lifecycle: DataFrame, events: DataFrame) -
 def fit(features: DataFrame) -> DataFrame:
     """Model table (feature, value, shift): log-odds shift of each feature value."""
     shipped = features.where("shipped")
-    overall = shipped.agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if("late").alias("_late")
-    )
-    prior = (F.col("_late") + 1.0) / (F.col("_n") + 2.0)
+    n = shipped.agg(F.count(F.lit(1))).scalar()
+    late = shipped.agg(F.count_if("late")).scalar()
+    prior = (late + 1.0) / (n + 2.0)
     parts = []
     for f in FEATURES:
         parts.append(
@@ -84,7 +83,7 @@ def fit(features: DataFrame) -> DataFrame:
     for p in parts[1:]:
         counts = counts.unionByName(p)
     rate = (F.col("k") + SMOOTHING * prior) / (F.col("n") + SMOOTHING)
-    return counts.crossJoin(F.broadcast(overall)).select(
+    return counts.select(
         "feature",
         "value",
         (F.log(rate / (1 - rate)) - F.log(prior / (1 - prior))).alias("shift"),
@@ -94,9 +93,8 @@ def fit(features: DataFrame) -> DataFrame:
 
 def score(features: DataFrame, model: DataFrame) -> DataFrame:
     """Add risk_score in (0, 1): the overall log-odds plus each feature's shift."""
-    base = model.agg(F.first("base").alias("_base"))
-    scored = features.crossJoin(F.broadcast(base))
-    logit = F.col("_base")
+    scored = features
+    logit = model.agg(F.first("base")).scalar()
     for f in FEATURES:
         m = model.where(F.col("feature") == f).select(
             F.col("value").alias(f"_{f}_v"), F.col("shift").alias(f"_{f}_s")
