@@ -29,13 +29,31 @@ def midnight(day: dt.date) -> dt.datetime:
 
 
 class FirstLoad:
-    """Clean, published and derived tables of the first load."""
+    """Clean, published and derived tables of the first load.
 
-    def __init__(self, spark: SparkSession, folder: str, run_date: dt.date = FIRST_RUN_DATE):
+    With ``materialize=True`` the clean tables and the lifecycle are
+    checkpointed into the shared folder when first used, so a job that
+    derives several results from them (the overview cards, the findings)
+    cleans each feed once instead of once per result.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        run_date: dt.date = FIRST_RUN_DATE,
+        materialize: bool = False,
+    ):
         self.spark = spark
         self.folder = folder
         self.run_date = run_date
         self.detected_at = midnight(run_date)
+        self.materialize = materialize
+        if materialize:
+            ensure_checkpoint_dir(spark)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint() if self.materialize else df
 
     @cached_property
     def raw(self) -> FeedSet:
@@ -45,23 +63,23 @@ class FirstLoad:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return cleansing.clean_orders(self.raw.orders, self.raw.customers)
+        return self._keep(cleansing.clean_orders(self.raw.orders, self.raw.customers))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return cleansing.clean_customers(self.raw.customers)
+        return self._keep(cleansing.clean_customers(self.raw.customers))
 
     @cached_property
     def employees(self) -> DataFrame:
-        return cleansing.clean_employees(self.raw.employees)
+        return self._keep(cleansing.clean_employees(self.raw.employees))
 
     @cached_property
     def inventory(self) -> DataFrame:
-        return cleansing.clean_inventory(self.raw.inventory)
+        return self._keep(cleansing.clean_inventory(self.raw.inventory))
 
     @cached_property
     def events(self) -> DataFrame:
-        return cleansing.clean_events(self.raw.events, self.raw.orders, self.raw.employees)
+        return self._keep(cleansing.clean_events(self.raw.events, self.raw.orders, self.raw.employees))
 
     def clean(self, feed: str) -> DataFrame:
         return getattr(self, feed)
@@ -84,7 +102,7 @@ class FirstLoad:
 
     @cached_property
     def lifecycle(self) -> DataFrame:
-        return order_lifecycle(self.orders, self.events)
+        return self._keep(order_lifecycle(self.orders, self.events))
 
     @cached_property
     def anomalies(self) -> DataFrame:

@@ -86,7 +86,7 @@ def anomalies_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomaly_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return anomalies.anomaly_detail(FirstLoad(spark, folder).anomalies)
+    return anomalies.anomaly_detail(FirstLoad(spark, folder, materialize=True).anomalies)
 
 
 def qc_failure_by_employee(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def kpi_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_anomaly_rate(spark: SparkSession, folder: str) -> DataFrame:
-    load = FirstLoad(spark, folder)
+    load = FirstLoad(spark, folder, materialize=True)
     return kpis.anomaly_rate(load.anomalies, load.orders)
 
 
@@ -132,7 +132,7 @@ def kpi_inventory_utilization(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
-    load = FirstLoad(spark, folder)
+    load = FirstLoad(spark, folder, materialize=True)
     return kpis.kpi_cards(load.lifecycle, load.orders, load.inventory, load.anomalies)
 
 
@@ -481,7 +481,7 @@ def late_shipment_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Open orders of the first load scored by their risk of shipping late."""
     from dockflow.operators import risk
 
-    load = FirstLoad(spark, folder)
+    load = FirstLoad(spark, folder, materialize=True)
     return risk.late_shipment_risk(load.orders, load.lifecycle, load.events)
 
 
