@@ -234,14 +234,18 @@ class Pipeline:
         The findings table is overwritten as a whole: no history is kept.
         """
         orders, events = self.published("fact_orders"), self.published("fact_events")
-        self.wh.write(order_lifecycle(orders, events), "gold", "order_lifecycle")
+        lifecycle = order_lifecycle(orders, events)
         found = anomalies.all_anomalies(
-            self.published("order_lifecycle"),
-            events,
-            self.published("dim_inventory"),
-            midnight(run_date),
+            lifecycle, events, self.published("dim_inventory"), midnight(run_date)
+        )
+        # Both are derived from the published tables alone, so they are
+        # written as two concurrent jobs.
+        run_together(
+            [
+                lambda: self.wh.write(lifecycle, "gold", "order_lifecycle"),
+                lambda: self.wh.write(found, "gold", "anomalies"),
+            ]
         )
-        self.wh.write(found, "gold", "anomalies")
 
     # Whole loads.
 
@@ -367,13 +371,20 @@ class Pipeline:
         return self.published(name)
 
     def table_counts(self, names: list[str] | None = None) -> DataFrame:
-        """(table_name, rows) of the stored tables; one job, one row per table."""
-        frames = [
-            self.table(n).agg(F.count(F.lit(1)).alias("rows")).select(
+        """(table_name, rows) of the stored tables; one job, one row per table.
+
+        Resolving a stored table lists its files on the driver, so the
+        tables are resolved concurrently before the single counting job.
+        """
+
+        def count_of(n: str) -> DataFrame:
+            return self.table(n).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(n).alias("table_name"), "rows"
             )
-            for n in names or REPORTED
-        ]
+
+        names = names or REPORTED
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            frames = list(pool.map(count_of, names))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
