@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockflow import schemas
 from dockflow.plans import quality
 from dockflow.plans.loads import first_load_sql, refreshed_sql
-from dockflow.plans.pipeline import Pipeline
+from dockflow.plans.pipeline import Pipeline, run_together
 from dockflow.sources.warehouse import new_root
 
 
@@ -34,6 +34,16 @@ def ingest_master_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return _feed_counts(pipe, "master")
 
 
+def ingest_delimited_feeds(
+    spark: SparkSession, folder: str, options: dict[str, str] | None = None
+) -> DataFrame:
+    """Land the five master feeds from delimited text (``<feed>_master.csv``)
+    bound to their declared schemas; a malformed value fails the load."""
+    pipe = _pipeline(spark, folder, "ingest_delimited")
+    run_together([lambda f=feed: pipe.land_master(f, "csv", options) for feed in schemas.FEED_ORDER])
+    return _feed_counts(pipe, "master")
+
+
 def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the five increment feeds into raw storage; report rows held."""
     pipe = _pipeline(spark, folder, "ingest_incremental")

@@ -81,12 +81,20 @@ class Pipeline:
 
     # Raw layer.
 
-    def land_master(self, feed: str) -> None:
+    def land_master(
+        self, feed: str, fmt: str = "parquet", options: dict[str, str] | None = None
+    ) -> None:
         """Land a master feed unchanged, one partition per source file.
 
         Landing the same file again replaces its partition, so nothing doubles.
+        A delimited feed is read from ``<feed>_master.csv``; ``options``
+        override the reader defaults.
         """
-        df = read_feed(self.spark, feed_path(self.folder, f"{feed}_master"), feed)
+        if fmt == "parquet":
+            path = feed_path(self.folder, f"{feed}_master")
+        else:
+            path = f"{self.folder.rstrip('/')}/{feed}_master.{fmt}"
+        df = read_feed(self.spark, path, feed, fmt=fmt, options=options)
         df = df.withColumn(LOAD_ID, F.col("_metadata.file_name"))
         (
             df.write.option("partitionOverwriteMode", "dynamic")

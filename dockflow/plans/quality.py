@@ -4,6 +4,7 @@ quarantine and integrity reports."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow import schemas
 from dockflow.operators import cleansing, reports
@@ -265,3 +266,20 @@ SELECT d.*, epoch_us((SELECT max(event_time) FROM events_master) - d.event_time)
 FROM (SELECT DISTINCT * FROM events_inc) d
 WHERE d.event_time < (SELECT max(event_time) FROM events_master)
 """
+
+
+def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected distinct master row of the five feeds in one table:
+    (feed, reason, record), the record being the row as JSON."""
+    load = FirstLoad(spark, folder)
+    out = None
+    for feed in schemas.FEED_ORDER:
+        rejected = load.quarantine(feed)
+        data_cols = [c for c in rejected.columns if c != "reason"]
+        part = rejected.select(
+            F.lit(feed).alias("feed"),
+            "reason",
+            F.to_json(F.struct(*data_cols), {"ignoreNullFields": "false"}).alias("record"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from dockflow import schemas
 
 # Reader defaults for delimited feeds: comma-separated with one header line;
-# quote characters are kept literally, and both an empty field and \N are NULL.
+# quote characters are kept literally, blanks around values are kept, and
+# both an empty field and \N are NULL.
 CSV_DEFAULTS = {
     "header": "true",
     "sep": ",",
@@ -24,6 +25,8 @@ CSV_DEFAULTS = {
     "nullValue": "\\N",
     "emptyValue": "",
     "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

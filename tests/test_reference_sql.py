@@ -52,3 +52,18 @@ STORED = {
 @pytest.mark.parametrize("name", sorted(set(JOBS) - MERGE_DEPENDENT - STORED))
 def test_odd_rows(spark, data_root, name):
     _check(spark, os.path.join(data_root, "odd"), name)
+
+
+def test_quarantine_rows_gathers_every_feed(spark, small):
+    from collections import Counter
+
+    from dockflow.plans import quality
+
+    got = Counter(
+        (r.feed, r.reason) for r in quality.quarantine_rows(spark, small).collect()
+    )
+    want = Counter()
+    for feed in ("orders", "customers", "employees", "inventory", "events"):
+        _, rows = duckdb_rows(small, JOBS[f"quarantine_{feed}"][1])
+        want.update((feed, r[-1]) for r in rows)
+    assert got == want
