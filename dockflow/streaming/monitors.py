@@ -29,7 +29,10 @@ def scan_stream(spark: SparkSession, folder: str, table: str = "events_inc") ->
     return spark.readStream.schema(schemas.EVENTS).parquet(stream_path(feed_path(folder, table)))
 
 
-def _run_partials(stream: DataFrame, wh: Warehouse, name: str, reduce) -> None:
+def run_partials(stream: DataFrame, wh: Warehouse, name: str, reduce) -> None:
+    """Run ``stream`` to the end of its input, storing ``reduce(batch)`` of each
+    micro-batch as partition ``batch=<id>`` of ``partials/<name>``."""
+
     def on_batch(batch: DataFrame, epoch: int) -> None:
         wh.write_partition(reduce(batch), f"partials/{name}", batch=epoch)
 
@@ -64,7 +67,7 @@ def hourly_counts(batch: DataFrame) -> DataFrame:
 def stream_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Valid scans per clock hour; a late scan counts in its own hour."""
     wh = _workspace(spark, "stream_throughput")
-    _run_partials(scan_stream(spark, folder), wh, "throughput", hourly_counts)
+    run_partials(scan_stream(spark, folder), wh, "throughput", hourly_counts)
     empty = hourly_counts(spark.createDataFrame([], schemas.EVENTS))
     return (
         _partials(wh, "throughput", empty)
@@ -114,7 +117,7 @@ def stream_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """Orders of the merged order table whose first streamed ship scan is late."""
     wh = _workspace(spark, "stream_sla_breaches")
     wh.write(RefreshedLoad(spark, folder).orders, "clean", "orders")
-    _run_partials(scan_stream(spark, folder), wh, "first_ship", first_ship_times)
+    run_partials(scan_stream(spark, folder), wh, "first_ship", first_ship_times)
     empty = first_ship_times(spark.createDataFrame([], schemas.EVENTS))
     first = _partials(wh, "first_ship", empty).groupBy(F.col("order_id").alias("_oid")).agg(
         F.min("first_ship_time").alias("first_ship_time")

@@ -65,3 +65,14 @@ def test_restart_mid_refresh_applies_each_row_once(spark, small):
     restarted = Pipeline(spark, small, root)
     assert sorted(restarted.refresh().collect()) == expected
     assert restarted.wh.versions("clean/customers") == [0, 1]
+
+
+def test_monitor_rerun_counts_nothing_twice(spark, small):
+    from dockflow.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, new_root(spark, "test_monitor_rerun"))
+    stream = monitors.scan_stream(spark, small)
+    monitors.run_partials(stream, wh, "throughput", monitors.hourly_counts)
+    once = sorted(wh.read("partials", "throughput").drop("batch").collect())
+    monitors.run_partials(monitors.scan_stream(spark, small), wh, "throughput", monitors.hourly_counts)
+    assert sorted(wh.read("partials", "throughput").drop("batch").collect()) == once
