@@ -133,7 +133,9 @@ class RefreshedLoad:
         self.folder = folder
         self.run_date = run_date
         self.detected_at = midnight(run_date)
-        self.first = first or FirstLoad(spark, folder)
+        # The first-load clean tables are merge targets, read once by the
+        # conflict check and once by the merge, so they are stored first.
+        self.first = first or FirstLoad(spark, folder, materialize=True)
 
     @cached_property
     def changes(self) -> FeedSet:
@@ -189,9 +191,22 @@ class RefreshedLoad:
     def rejected(self, feed: str) -> DataFrame:
         return getattr(self, f"_{feed}")[1]
 
+    def materialize(self) -> RefreshedLoad:
+        """Store the merged tables now: the three independent parent merges as
+        concurrent jobs, then orders, then scans."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            done = [pool.submit(lambda a=a: getattr(self, a)) for a in ("customers", "employees", "inventory")]
+        for f in done:
+            f.result()
+        self.orders
+        self.events
+        return self
+
     @cached_property
     def lifecycle(self) -> DataFrame:
-        return order_lifecycle(self.orders, self.events)
+        return order_lifecycle(self.orders, self.events).checkpoint()
 
     @cached_property
     def anomalies(self) -> DataFrame:

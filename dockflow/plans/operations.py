@@ -137,7 +137,7 @@ def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_cards_refreshed(spark: SparkSession, folder: str) -> DataFrame:
-    state = RefreshedLoad(spark, folder)
+    state = RefreshedLoad(spark, folder).materialize()
     return kpis.kpi_cards(state.lifecycle, state.orders, state.inventory, state.anomalies)
 
 
