@@ -55,16 +55,30 @@ def hour_start(ts: Column | str) -> Column:
     )
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Wall-clock microseconds from start to end of two TIMESTAMP_NTZ values.
+
+    Subtracting zone-free timestamps gives a day-time interval without any
+    zone; ``timestamp_diff`` would pass through the session zone and lose an
+    hour across a daylight-saving gap.
+    """
+    iv = col(end) - col(start)
+    return (
+        F.extract(F.lit("DAY"), iv).cast("long") * 86_400_000_000
+        + F.extract(F.lit("HOUR"), iv).cast("long") * MICROS_PER_HOUR
+        + F.extract(F.lit("MINUTE"), iv).cast("long") * 60_000_000
+        + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("long")
+    )
+
+
 def hour_boundaries(start: Column | str, end: Column | str) -> Column:
     """Clock-hour boundaries crossed from start to end (08:59 -> 17:01 is 9)."""
-    return F.timestamp_diff("HOUR", hour_start(start), hour_start(end))
+    return (micros_between(hour_start(start), hour_start(end)) / MICROS_PER_HOUR).cast("long")
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Exact duration end - start in hours, as double; NULL if either is NULL."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(
-        float(MICROS_PER_HOUR)
-    )
+    return micros_between(start, end) / F.lit(float(MICROS_PER_HOUR))
 
 
 def ratio_2dp(num: Column | str, den: Column | str) -> Column:

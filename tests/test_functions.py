@@ -40,3 +40,20 @@ def test_hour_boundaries_ignore_session_zone(spark):
         assert df.select(F.col("a")).first().a.hour == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_durations_ignore_daylight_saving_gaps(spark):
+    from dockflow.functions.columns import hours_between
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.sql(
+            "SELECT timestamp_ntz'2024-03-10 02:00:00' a, timestamp_ntz'2024-03-10 03:30:00' b"
+        )
+        row = df.select(
+            hours_between("a", "b").alias("h"), hour_boundaries("a", "b").alias("k")
+        ).first()
+        assert (row.h, row.k) == (1.5, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
