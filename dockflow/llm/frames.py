@@ -63,3 +63,28 @@ def small(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
     Larger ones stay as they are, and Spark shuffles both sides of the join.
     """
     return F.broadcast(rows) if rows.limit(most + 1).count() <= most else rows
+
+
+def spread(
+    docs: DataFrame,
+    id_col: str,
+    text_col: str,
+    function: Callable[[text.Block], tuple[np.ndarray, dict[str, object]]],
+    schema: str,
+    **how,
+) -> DataFrame:
+    """Any number of rows per document: ``function`` returns each row's text and its values."""
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    types = {f.name: to_arrow_type(f.dataType) for f in DataType.fromDDL(schema)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for block in text.blocks(batch["text"], **how):
+                owner, values = function(block)
+                found = {k: pa.array(v, types[k]) for k, v in values.items()}
+                yield pa.RecordBatch.from_pydict({"id": batch["id"].take(pa.array(at + owner)), **found})
+                at += len(block)
+
+    return rows.mapInArrow(run, f"id {kind}, {schema}").withColumnRenamed("id", id_col)

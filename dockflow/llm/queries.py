@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm import near_duplicates as near
 from dockflow.llm import quality_rules as rules
-from dockflow.llm import decontamination, rule_ensemble
+from dockflow.llm import (
+    decontamination,
+    language_id,
+    packing,
+    rule_ensemble,
+    sharding,
+    token_sequences,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer() -> str:
+    """A word-level tokenizer file from the folder that every machine's TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
@@ -51,3 +65,39 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-equal documents that each document belongs to, by four-word shingles."""
     found = near.find_groups(_table(spark, folder, "documents"), shingle=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 2048 tokens."""
+    found = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer())
+    return found.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of near-equal size in bytes; equal texts stay together."""
+    found = sharding.assign_shards(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the ids is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    known = language_id.fit(docs.where(_fold(4) != 2))
+    return language_id.identify(docs, known).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score"
+    )
+
+
+def token_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed windows of 2048 token ids."""
+    return token_sequences.pack_sequences(_table(spark, folder, "documents"), _tokenizer())
