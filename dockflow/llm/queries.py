@@ -12,6 +12,7 @@ from dockflow.llm import quality_rules as rules
 from dockflow.llm import (
     decontamination,
     language_id,
+    line_chunks,
     packing,
     rule_ensemble,
     sharding,
@@ -101,3 +102,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def token_windows(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as packed windows of 2048 token ids."""
     return token_sequences.pack_sequences(_table(spark, folder, "documents"), _tokenizer())
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the long passages that an earlier document has too."""
+    return line_chunks.remove_shared_passages(_table(spark, folder, "documents"))
