@@ -156,7 +156,8 @@ def token_pieces(
 
     One row per piece: the id, ``start`` (ids before it), ``length``,
     ``doc_tokens`` and ``ids`` as little-endian 32-bit numbers. Null and empty
-    texts are a piece of one id. ``tokenizer`` is a file that every executor has.
+    texts are a piece of one id. ``tokenizer`` is a file that every executor has,
+    of a tokenizer that makes letters lower-case.
     """
 
     def cut(block: text.Block) -> dict[str, object]:
@@ -173,7 +174,7 @@ def token_pieces(
         return {"doc_tokens": np.diff(first) + 1, "pieces": rows}
 
     schema = "doc_tokens long, pieces array<struct<start: long, length: long, ids: binary>>"
-    found = frames.describe(docs, id_col, text_col, cut, schema)
+    found = frames.describe(docs, id_col, text_col, cut, schema, lower=True)
     return found.select(id_col, "doc_tokens", F.inline("pieces"))
 
 

@@ -100,7 +100,7 @@ def pack_sequences(
     ``position_resets`` where positions begin anew, ``documents`` and ``starts``
     each segment's document and its first id there. Every document ends with
     ``end_id`` and is cut only at full windows; a null or empty text is that id
-    alone. Each task packs what it reads, so nothing is shuffled.
+    alone. The tokenizer must make letters lower-case. Each task packs what it reads, so nothing is shuffled.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = (
@@ -117,7 +117,7 @@ def pack_sequences(
         ids, texts, held = [], [], 0
         for batch in batches:
             names = iter(batch["id"].to_pylist())
-            for block in text.blocks(batch["text"]):
+            for block in text.blocks(batch["text"], lower=True):
                 flat, first = WordTokenizer.of(tokenizer).encode(block)
                 for a, b in zip(first[:-1], first[1:]):
                     ids.append(next(names))

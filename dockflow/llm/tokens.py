@@ -9,6 +9,11 @@ from tokenizers import Tokenizer
 
 from dockflow.llm import text
 
+_BYTE = np.arange(256)
+_LETTER = (_BYTE >= 0x61) & (_BYTE <= 0x7A)
+_SIGN = (_BYTE > 0x20) & (_BYTE < 0x7F) & ~_LETTER & ~np.isin(_BYTE, list(b"'0123456789"))
+_SIGN[0x41:0x5B] = False
+
 #: Words kept with their ids by each worker; beyond that it starts anew.
 MOST_WORDS = 600_000
 
@@ -17,7 +22,8 @@ class WordTokenizer:
     """Encodes each different word once and puts texts together from the results.
 
     This gives the ids that the tokenizer itself gives for the whole text, as
-    long as white space separates its units and takes no id of its own.
+    long as white space and a change from letters to signs separate its units,
+    and white space takes no id of its own.
     """
 
     _loaded: dict[str, WordTokenizer] = {}
@@ -40,12 +46,8 @@ class WordTokenizer:
         self.ids = np.empty(1 << 16, np.uint32)
         self.start = np.zeros(1 << 16, np.int64)
 
-    def _learn(self, block: text.Block, hashes: list[int], words: np.ndarray) -> None:
-        data = block.data.tobytes()
-        bounds = zip(block.start[words].tolist(), block.end[words].tolist())
-        found = self.tokenizer.encode_batch_fast(
-            [data[a:b].decode() for a, b in bounds], add_special_tokens=False
-        )
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         new = [x.ids for x in found]
         flat = np.fromiter((i for ids in new for i in ids), np.uint32)
         n, used = len(self.row), int(self.start[len(self.row)])
@@ -61,15 +63,23 @@ class WordTokenizer:
         """Ids of all texts of a block, one after the other, and the first id of each text."""
         if len(self.row) > MOST_WORDS:
             self._clear()
-        words, first, place = np.unique(block.hash, return_index=True, return_inverse=True)
+        starts, ends = np.zeros((2, len(block.data) + 1), bool)
+        starts[1:-1] = _LETTER[block.data[:-1]] & _SIGN[block.data[1:]]
+        ends[:] = starts
+        starts[block.start] = ends[block.end] = True
+        start, end = np.flatnonzero(starts), np.flatnonzero(ends)
+        hashes = block.spans(start, end)
+        words, first, place = np.unique(hashes, return_index=True, return_inverse=True)
         keys = words.tolist()
         rows = np.array([self.row.get(k, -1) for k in keys], np.int64)
         missing = np.flatnonzero(rows < 0)
         if len(missing):
-            self._learn(block, [keys[k] for k in missing], first[missing])
+            data, new = block.data.tobytes(), first[missing]
+            new = [data[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())]
+            self._learn([keys[k] for k in missing], new)
             rows[missing] = np.arange(len(self.row) - len(missing), len(self.row))
         row = rows[place]
-        start, size = self.start[row], self.start[row + 1] - self.start[row]
-        end = np.r_[0, size.cumsum()]
-        ids = self.ids[np.repeat(start - end[:-1], size) + np.arange(end[-1])]
-        return ids, end[block.first]
+        at, size = self.start[row], self.start[row + 1] - self.start[row]
+        total = np.r_[0, size.cumsum()]
+        ids = self.ids[np.repeat(at - total[:-1], size) + np.arange(total[-1])]
+        return ids, total[np.searchsorted(start, block.bounds)]
