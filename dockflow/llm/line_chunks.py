@@ -28,15 +28,20 @@ CONTEXT = 320
 MIN_WORDS = 50
 #: A document with more of its words in matches is a copy as a whole, for document-level removal.
 COPY_SHARE = 0.75
+#: Matches, of two numbers each, that are sent to all executors; more are shuffled.
+MOST_SENT = 1_000_000
 
-_SEPARATOR = frozenset(b" \t\n\v\f\r")
+_SEPARATOR = {b" ", b"\t", b"\n", b"\v", b"\f", b"\r"}
 
 
 def chunk_spans(block: text.Block) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Chunks of two or more lines: text, hash, and bytes [from, to) within the text."""
+    """Chunks of two or more lines: text, hash, bytes [from, to) within the text, and words.
+
+    ``previous`` and ``next`` are hashes of the lines around the chunk.
+    """
     if not len(block.hash):
         none = np.empty(0, np.int64)
-        return none, {"chunk": none, "from": none, "to": none}
+        return none, dict.fromkeys(["chunk", "from", "to", "words", "previous", "next"], none)
     feeds = np.r_[0, np.cumsum(block.data == 0x0A)]
     last = np.zeros(len(block.hash), bool)
     last[block.first[1:][np.diff(block.first) > 0] - 1] = True
@@ -52,37 +57,48 @@ def chunk_spans(block: text.Block) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     a, b = block.start[start[opens[several]]], block.end[end[closes[several]]]
     owner = block.owner(block.first)[start[opens[several]]]
     origin = block.bounds[owner]
-    return owner, {"chunk": block.spans(a, b).view(np.int64), "from": a - origin, "to": b - origin}
+    around = np.r_[np.uint64(0), lines, np.uint64(0)].view(np.int64)
+    return owner, {
+        "chunk": block.spans(a, b).view(np.int64),
+        "from": a - origin,
+        "to": b - origin,
+        "words": end[closes[several]] - start[opens[several]] + 1,
+        "previous": around[opens[several]],
+        "next": around[closes[several] + 2],
+    }
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shared chunks of each text, with the text around them."""
+    """The shared chunks of each text, with the text around them.
+
+    A chunk that isn't the source needs only the text up to its neighbours, as
+    these are matched themselves.
+    """
     names = ["chunk", "_id", "from", "to", "source", "body", "before", "after"]
+    rows: list[tuple] = []
     for batch in batches:
-        rows: list[tuple] = []
         texts = batch["_text"].cast(pa.binary())
-        for name, content, shared in zip(batch["_id"].to_pylist(), texts, batch["_shared"].to_pylist()):
-            data, seen = content.as_py(), set()
-            for x in sorted(shared or [], key=lambda x: x["from"]):
-                a, b, source = x["from"], x["to"], x["source"] == name
-                if source and x["chunk"] in seen:
-                    continue
-                seen.add(x["chunk"])
-                before, after = data[max(0, a - CONTEXT) : a], data[b : b + CONTEXT]
-                rows.append((x["chunk"], name, a, b, source, data[a:b], before, after))
-        if rows:
-            yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
-
-
-def _ends_word(context: bytes, n: int) -> bool:
-    """Whether a word ends after n bytes; a context shorter than CONTEXT ends with its text."""
-    return context[n] in _SEPARATOR if n < len(context) else n < CONTEXT
+        for name, content, shared in zip(batch["_id"], texts, batch["_shared"]):
+            data, marks = content.as_py(), sorted(shared.as_py(), key=lambda x: x["from"])
+            matched = [x for x in marks if not x["source"]]
+            left = {x["from"]: y["to"] for y, x in zip(matched, matched[1:])}
+            right = {x["from"]: y["from"] for x, y in zip(matched, matched[1:])}
+            for x in marks:
+                a, b, near = x["from"], x["to"], not x["source"]
+                before = data[max(left.get(a, 0) if near else 0, a - CONTEXT) : a]
+                after = data[b : min(right.get(a, len(data)) if near else len(data), b + CONTEXT)]
+                rows.append((x["chunk"], name.as_py(), a, b, x["source"], data[a:b], before, after))
+            if len(rows) >= 5000:
+                yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
+                rows = []
+    if rows:
+        yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
 
 
 def _alike(one: bytes, two: bytes) -> int:
-    """Length of the common start, up to the end of a word."""
+    """Length of the common start, up to a place where a word ends in both."""
     n = len(os.path.commonprefix([one, two]))
-    while n and not (_ends_word(one, n) and _ends_word(two, n)):
+    while n and not all(n == len(x) < CONTEXT or x[n : n + 1] in _SEPARATOR for x in (one, two)):
         n -= 1
     return n
 
@@ -124,17 +140,34 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts and rows without an id stay as they are, and rows that share an id
     share what is taken out, so ids should be unique.
     """
-    chunks = frames.spread(docs, id_col, text_col, chunk_spans, "chunk long, from long, to long")
+    chunks = frames.spread(
+        docs,
+        id_col,
+        text_col,
+        chunk_spans,
+        "chunk long, from long, to long, words long, previous long, next long",
+    )
     chunks = chunks.withColumnRenamed(id_col, "_id").where("_id is not null")
-    shared = chunks.groupBy("chunk").agg(F.min("_id").alias("source"), F.max("_id").alias("_last"))
-    shared = shared.where("source < _last").select("chunk", "source").checkpoint()
-    found = (
-        chunks.join(frames.small(shared), "chunk")
-        .groupBy("_id")  # a document's own chunks
-        .agg(F.collect_list(F.struct("chunk", "from", "to", "source")).alias("_shared"))
-        .checkpoint()
+    shared = chunks.groupBy("chunk").agg(F.min("_id").alias("first"), F.max("_id").alias("last"))
+    shared = shared.where("first < last").select("chunk", "first").checkpoint()
+    found = chunks.join(frames.small(shared), "chunk").checkpoint()
+
+    # A long passage goes on beside its chunks, so chunks between other lines can't be part of one.
+    sources = found.where("_id = first").groupBy("chunk")
+    sources = sources.agg(F.min(F.struct("from", "to", "previous", "next")).alias("s")).checkpoint()
+    others = found.where("_id > first").join(sources, "chunk")
+    others = others.where(
+        (F.col("previous") == F.col("s.previous"))
+        | (F.col("next") == F.col("s.next"))
+        | (F.col("words") >= MIN_WORDS)
+    ).checkpoint()
+    marks = others.select("_id", "chunk", "from", "to", F.lit(False).alias("source")).unionAll(
+        others.select(F.col("first"), "chunk", "s.from", "s.to", F.lit(True)).distinct()
+    )
+    marks = marks.groupBy("_id").agg(  # the chunks of one document
+        F.collect_list(F.struct("chunk", "from", "to", "source")).alias("_shared")
     )
-    own = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(found, "_id")
+    own = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(marks, "_id")
     places = own.select("_id", "_text", "_shared").mapInArrow(
         _cut_out,
         "chunk long, _id long, from long, to long, source boolean, body binary, before binary, after binary",
@@ -147,10 +180,12 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
     equal = places.where("not source").join(source, "chunk").where("body = source_body")
     spans = equal.select("_id", "from", "to", "before", "after", "source_before", "source_after")
-    spans = spans.mapInArrow(_extend, "_id long, from long, to long")
-    spans = spans.groupBy("_id").agg(F.collect_list(F.struct("from", "to")).alias("_spans"))
+    spans = spans.mapInArrow(_extend, "_id long, from long, to long").checkpoint()
+    gathered = spans.groupBy("_id").agg(F.collect_list(F.struct("from", "to")).alias("_spans"))
+    if spans.limit(MOST_SENT + 1).count() <= MOST_SENT:
+        gathered = F.broadcast(gathered)
 
-    joined = docs.join(spans, docs[id_col] == F.col("_id"), "left").drop("_id")
+    joined = docs.join(gathered, docs[id_col] == F.col("_id"), "left").drop("_id")
     place = docs.columns.index(text_col)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
