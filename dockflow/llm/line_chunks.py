@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.llm import frames, text
@@ -27,8 +27,8 @@ CONTEXT = 320
 #: Shorter matches stay: they are phrases, headers and the like.
 MIN_WORDS = 50
 #: A document with more of its words in matches is a copy as a whole, for document-level removal.
-COPY_SHARE = 0.75
-#: Matches, of two numbers each, that are sent to all executors; more are shuffled.
+COPY_SHARE = 0.65
+#: Places, of a few numbers each, that are sent to all executors; more are shuffled.
 MOST_SENT = 1_000_000
 
 _SEPARATOR = {b" ", b"\t", b"\n", b"\v", b"\f", b"\r"}
@@ -37,11 +37,12 @@ _SEPARATOR = {b" ", b"\t", b"\n", b"\v", b"\f", b"\r"}
 def chunk_spans(block: text.Block) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Chunks of two or more lines: text, hash, bytes [from, to) within the text, and words.
 
-    ``previous`` and ``next`` are hashes of the lines around the chunk.
+    ``total`` is the number of words in the whole text, and ``previous`` and ``next`` are hashes of the lines around the chunk.
     """
     if not len(block.hash):
         none = np.empty(0, np.int64)
-        return none, dict.fromkeys(["chunk", "from", "to", "words", "previous", "next"], none)
+        names = ["chunk", "from", "to", "words", "total", "previous", "next"]
+        return none, dict.fromkeys(names, none)
     feeds = np.r_[0, np.cumsum(block.data == 0x0A)]
     last = np.zeros(len(block.hash), bool)
     last[block.first[1:][np.diff(block.first) > 0] - 1] = True
@@ -63,6 +64,7 @@ def chunk_spans(block: text.Block) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         "from": a - origin,
         "to": b - origin,
         "words": end[closes[several]] - start[opens[several]] + 1,
+        "total": np.diff(block.first)[owner],
         "previous": around[opens[several]],
         "next": around[closes[several] + 2],
     }
@@ -133,6 +135,13 @@ def _without(content: bytes, spans: list[dict[str, int]] | None) -> bytes:
     return b"".join([*kept, content[at:]])
 
 
+def _per_document(places: DataFrame, name: str) -> DataFrame:
+    """The places within each document as one array, for broadcast if there are few in all."""
+    values = F.struct(*[c for c in places.columns if c != "_id"])
+    found = places.groupBy("_id").agg(F.collect_list(values).alias(name))
+    return F.broadcast(found) if places.limit(MOST_SENT + 1).count() <= MOST_SENT else found
+
+
 def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns, with shared passages of ``MIN_WORDS`` words or more taken out.
 
@@ -145,7 +154,7 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         id_col,
         text_col,
         chunk_spans,
-        "chunk long, from long, to long, words long, previous long, next long",
+        "chunk long, from long, to long, words long, total long, previous long, next long",
     )
     chunks = chunks.withColumnRenamed(id_col, "_id").where("_id is not null")
     shared = chunks.groupBy("chunk").agg(F.min("_id").alias("first"), F.max("_id").alias("last"))
@@ -160,13 +169,15 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         (F.col("previous") == F.col("s.previous"))
         | (F.col("next") == F.col("s.next"))
         | (F.col("words") >= MIN_WORDS)
-    ).checkpoint()
+    )
+    # Texts that these chunks already show to be copies stay as they are; the window is one text.
+    matched = F.sum("words").over(Window.partitionBy("_id"))
+    others = others.withColumn("matched", matched).where(F.col("matched") <= COPY_SHARE * F.col("total"))
+    others = others.select("_id", "chunk", "from", "to", "first", "s").checkpoint()
     marks = others.select("_id", "chunk", "from", "to", F.lit(False).alias("source")).unionAll(
         others.select(F.col("first"), "chunk", "s.from", "s.to", F.lit(True)).distinct()
     )
-    marks = marks.groupBy("_id").agg(  # the chunks of one document
-        F.collect_list(F.struct("chunk", "from", "to", "source")).alias("_shared")
-    )
+    marks = _per_document(marks.checkpoint(), "_shared")
     own = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(marks, "_id")
     places = own.select("_id", "_text", "_shared").mapInArrow(
         _cut_out,
@@ -181,11 +192,7 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     equal = places.where("not source").join(source, "chunk").where("body = source_body")
     spans = equal.select("_id", "from", "to", "before", "after", "source_before", "source_after")
     spans = spans.mapInArrow(_extend, "_id long, from long, to long").checkpoint()
-    gathered = spans.groupBy("_id").agg(F.collect_list(F.struct("from", "to")).alias("_spans"))
-    if spans.limit(MOST_SENT + 1).count() <= MOST_SENT:
-        gathered = F.broadcast(gathered)
-
-    joined = docs.join(gathered, docs[id_col] == F.col("_id"), "left").drop("_id")
+    joined = docs.join(_per_document(spans, "_spans"), docs[id_col] == F.col("_id"), "left").drop("_id")
     place = docs.columns.index(text_col)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
