@@ -22,6 +22,8 @@ from dockflow.llm import frames, text
 
 WRAP = 3  # a line goes on after a word with probability 2/3
 JOIN = 2  # a chunk goes on after a line with probability 1/2
+#: Shorter chunks recur by chance, ever more often as the corpus grows.
+CHUNK_WORDS = 5
 #: Bytes on either side of a chunk into which a match can be extended.
 CONTEXT = 320
 #: Shorter matches stay: they are phrases, headers and the like.
@@ -29,13 +31,13 @@ MIN_WORDS = 50
 #: A document with more of its words in matches is a copy as a whole, for document-level removal.
 COPY_SHARE = 0.65
 #: Places, of a few numbers each, that are sent to all executors; more are shuffled.
-MOST_SENT = 1_000_000
+MOST_SENT = 2_000_000
 
 _SEPARATOR = {b" ", b"\t", b"\n", b"\v", b"\f", b"\r"}
 
 
 def chunk_spans(block: text.Block) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Chunks of two or more lines: text, hash, bytes [from, to) within the text, and words.
+    """Chunks of two or more lines and CHUNK_WORDS words: text, hash, bytes [from, to) within the text, words.
 
     ``total`` is the number of words in the whole text, and ``previous`` and ``next`` are hashes of the lines around the chunk.
     """
@@ -54,7 +56,8 @@ def chunk_spans(block: text.Block) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     rolled = text.mix(np.r_[np.uint64(0), lines[:-1]] * np.uint64(3) + lines)
     closes = np.flatnonzero(last[end] | (rolled % np.uint64(JOIN) == 0))
     opens = np.r_[0, closes[:-1] + 1]
-    several = closes > opens
+    words = end[closes] - start[opens] + 1
+    several = (closes > opens) & (words >= CHUNK_WORDS)
     a, b = block.start[start[opens[several]]], block.end[end[closes[several]]]
     owner = block.owner(block.first)[start[opens[several]]]
     origin = block.bounds[owner]
@@ -63,7 +66,7 @@ def chunk_spans(block: text.Block) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         "chunk": block.spans(a, b).view(np.int64),
         "from": a - origin,
         "to": b - origin,
-        "words": end[closes[several]] - start[opens[several]] + 1,
+        "words": words[several],
         "total": np.diff(block.first)[owner],
         "previous": around[opens[several]],
         "next": around[closes[several] + 2],
