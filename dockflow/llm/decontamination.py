@@ -260,5 +260,4 @@ def remove_contaminated(
 ) -> DataFrame:
     """The documents that aren't contaminated, with all their columns; null ids stay."""
     found = summarise(find_passages(docs, items, id_col, text_col), id_col)
-    bad = found.where("contaminated").select(F.col(id_col).alias("_bad")).distinct().checkpoint()
-    return docs.join(frames.small(bad), docs[id_col] == F.col("_bad"), "left_anti")
+    return frames.without(docs, id_col, found.where("contaminated").select(id_col))

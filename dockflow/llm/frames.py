@@ -57,6 +57,20 @@ def keep_rows(
     return docs.mapInArrow(run, docs.schema)
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``docs`` doesn't have."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return name
+
+
+def without(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """The rows whose id isn't among ``ids``, a table of one column; null ids stay."""
+    name = unused(docs, "removed")
+    ids = ids.toDF(name).distinct().checkpoint()
+    return docs.join(small(ids), docs[id_col] == F.col(name), "left_anti")
+
+
 def small(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
     """Mark a table of a few short columns for broadcast if it has at most ``most`` rows.
 

@@ -195,7 +195,9 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     equal = places.where("not source").join(source, "chunk").where("body = source_body")
     spans = equal.select("_id", "from", "to", "before", "after", "source_before", "source_after")
     spans = spans.mapInArrow(_extend, "_id long, from long, to long").checkpoint()
-    joined = docs.join(_per_document(spans, "_spans"), docs[id_col] == F.col("_id"), "left").drop("_id")
+    key, value = frames.unused(docs, "matched_id"), frames.unused(docs, "matched_spans")
+    matches = _per_document(spans, "_spans").select(F.col("_id").alias(key), F.col("_spans").alias(value))
+    joined = docs.join(matches, docs[id_col] == F.col(key), "left").drop(key)
     place = docs.columns.index(text_col)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

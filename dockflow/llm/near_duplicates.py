@@ -219,5 +219,4 @@ def keep_one(
     """The document with the smallest id of each group, with all its columns; null ids stay."""
     groups = find_groups(docs, id_col, text_col, shingle, percent)
     gone = groups.where(F.col(id_col) != F.col("component_id"))
-    gone = gone.select(F.col(id_col).alias("_gone")).distinct().checkpoint()
-    return docs.join(frames.small(gone), docs[id_col] == F.col("_gone"), "left_anti")
+    return frames.without(docs, id_col, gone.select(id_col))
