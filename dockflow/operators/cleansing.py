@@ -58,18 +58,21 @@ def _parent_keys(rule: ParentRule, alias: str) -> DataFrame:
 
 
 def accepted(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Distinct rows passing every rule (filters, then semi joins)."""
+    """Distinct rows passing every rule.
+
+    Conditions come first and plain, so that the reader can apply them, then
+    copies go. The semi joins read parent keys as they are: nothing stands
+    between a join and its shuffles, so Spark can split a hot key.
+    """
     out = df
-    row_rules = [r.passes for r in rules if isinstance(r, RowRule)]
-    if row_rules:
-        cond = row_rules[0]
-        for c in row_rules[1:]:
-            cond = cond & c
-        out = out.where(F.coalesce(cond, F.lit(False)))
+    for rule in rules:
+        if isinstance(rule, RowRule):
+            out = out.where(rule.passes)
+    out = dedup(out)
     for i, rule in enumerate(r for r in rules if isinstance(r, ParentRule)):
-        keys = _parent_keys(rule, f"_parent_{i}")
+        keys = rule.parents.select(F.col(rule.parent_column).alias(f"_parent_{i}"))
         out = out.join(keys, out[rule.column] == keys[f"_parent_{i}"], "left_semi")
-    return dedup(out)
+    return out
 
 
 def classify(df: DataFrame, rules: list[Rule]) -> DataFrame:

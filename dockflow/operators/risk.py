@@ -16,51 +16,34 @@ For shipped orders the stage is the last one before the ship scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions.columns import lower_contains
 from dockflow.operators.anomalies import shipped_late
 from dockflow.operators.lifecycle import ORDER_KEYS
 
-FEATURES = ["channel", "priority", "slack_days", "last_stage", "qc_failed"]
+FEATURES = ["channel", "priority", "slack_days"]
 SMOOTHING = 20.0  # pseudo-orders pulling a feature value's rate toward the overall rate
-MAX_SLACK = 5
-
 
-def _last_stage_before_ship() -> Column:
-    return (
-        F.when(F.col("qc_time").isNotNull(), "qc")
-        .when(F.col("pack_time").isNotNull(), "pack")
-        .when(F.col("pick_time").isNotNull(), "pick")
-        .otherwise("none")
-    )
 
+def order_features(orders: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Lifecycle rows with the model features, a shipped flag and the late label.
 
-def order_features(orders: DataFrame, lifecycle: DataFrame, events: DataFrame) -> DataFrame:
-    """Lifecycle rows with the model features, a shipped flag and the late label."""
+    Only what is known when an order is placed counts as a feature, so shipped
+    and open orders can be compared.
+    """
     attrs = orders.groupBy(*ORDER_KEYS).agg(
         F.max(F.lower(F.trim(F.col("order_channel")))).alias("channel"),
         F.max("priority_flag").alias("priority"),
     )
-    failed = (
-        events.where((F.col("event_type") == "qc") & lower_contains("remarks", "fail"))
-        .select(F.col("order_id").alias("_fid"))
-        .distinct()
-        .withColumn("_qc_failed", F.lit(True))
-    )
-    base = lifecycle.join(attrs, ORDER_KEYS, "left")
-    base = base.join(failed, base["order_id"] == failed["_fid"], "left")
-    slack = F.least(
-        F.greatest(F.datediff("promised_ship_date", "order_date"), F.lit(-1)), F.lit(MAX_SLACK)
-    )
-    return base.select(
+    slack = F.datediff("promised_ship_date", "order_date")
+    return lifecycle.join(attrs, ORDER_KEYS, "left").select(
         *ORDER_KEYS,
         F.coalesce(F.col("channel"), F.lit("unknown")).alias("channel"),
         F.coalesce(F.col("priority").cast("string"), F.lit("unknown")).alias("priority"),
         F.coalesce(slack.cast("string"), F.lit("unknown")).alias("slack_days"),
-        _last_stage_before_ship().alias("last_stage"),
-        F.coalesce(F.col("_qc_failed"), F.lit(False)).cast("string").alias("qc_failed"),
         F.col("ship_time").isNotNull().alias("shipped"),
         F.coalesce(shipped_late("ship_time", "promised_ship_date"), F.lit(False)).alias("late"),
     )
@@ -106,13 +89,21 @@ def score(features: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def late_shipment_risk(orders: DataFrame, lifecycle: DataFrame, events: DataFrame) -> DataFrame:
-    """Open orders with their features, risk score and band, learned from shipped ones."""
-    feats = order_features(orders, lifecycle, events)
+def late_shipment_risk(orders: DataFrame, lifecycle: DataFrame, today: dt.date) -> DataFrame:
+    """Open orders with their features, risk score and band, learned from shipped ones.
+
+    An order that is open after its promised day has missed it: its score is 1
+    and its band "missed".
+    """
+    feats = order_features(orders, lifecycle)
     model = fit(feats)
-    open_orders = score(feats.where(~F.col("shipped")), model)
+    missed = F.coalesce(F.col("promised_ship_date") < F.lit(today), F.lit(False))
+    open_orders = score(feats.where(~F.col("shipped")), model).withColumn(
+        "risk_score", F.when(missed, 1.0).otherwise(F.col("risk_score"))
+    )
     band = (
-        F.when(F.col("risk_score") >= 0.5, "high")
+        F.when(missed, "missed")
+        .when(F.col("risk_score") >= 0.5, "high")
         .when(F.col("risk_score") >= 0.25, "medium")
         .otherwise("low")
     )

@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql import types as T
 
 from dockflow import schemas
@@ -166,6 +167,9 @@ class Pipeline:
             parts.append(f"stage={stage}")
             if batch is not None:
                 parts.append(f"batch={batch}")
+        if not self.wh.exists(*parts):  # nothing was rejected
+            fields = [*schemas.FEEDS[feed][0], StructField("reason", StringType())]
+            return self.spark.createDataFrame([], StructType(fields))
         return self.wh.read(*parts).drop("stage", "batch")
 
     def first_clean(self) -> None:

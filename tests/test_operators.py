@@ -337,3 +337,47 @@ def test_governed_read_for_unprivileged_role(spark):
     assert governance.governed_customers(dim, "SYSADMIN").count() == 4
     assert governance.governed_customers(dim, None).count() == 1
     assert governance.governed_customers(dim, "sysadmin").count() == 1
+
+
+def test_a_feed_with_nothing_to_reject_has_an_empty_quarantine(spark, small, tmp_path):
+    from dockflow.plans import quality
+
+    for feed in ("orders", "customers", "employees", "inventory", "events"):
+        rows = spark.read.parquet(f"{small}/{feed}_master.parquet")
+        if feed == "customers":
+            rows = rows.where("customer_id is not null")
+        rows.write.parquet(f"{tmp_path}/{feed}_master.parquet")
+    found = quality.quarantine_customers(spark, str(tmp_path))
+    assert found.columns == [*rows_columns(spark, small), "reason"] and found.collect() == []
+
+
+def rows_columns(spark, small):
+    return spark.read.parquet(f"{small}/customers_master.parquet").columns
+
+
+def test_hot_buyers_are_split_in_the_join_that_cleans_orders(spark, small, tmp_path):
+    """With one buyer behind half of all orders, the final plan splits that buyer's partition."""
+    from dockflow.operators import cleansing
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        ids = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 7, id % 500) as customer_id")
+        ids.repartition(8).write.parquet(f"{tmp_path}/orders")
+        buyers = spark.range(500).withColumnRenamed("id", "customer_id")
+        rule = cleansing.ParentRule("unknown buyer", "customer_id", buyers, "customer_id")
+        kept = cleansing.accepted(spark.read.parquet(f"{tmp_path}/orders"), [rule])
+        assert len(kept.collect()) == 20_000
+        assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -14,22 +14,21 @@ def _log_loss(df, p):
     return df.agg(F.avg(loss)).first()[0]
 
 
-def test_model_beats_the_overall_rate_on_held_out_orders(spark, data_root):
+def test_model_learned_from_earlier_orders_predicts_later_ones(spark, data_root):
     load = FirstLoad(spark, os.path.join(data_root, "sf0.01"))
-    feats = risk.order_features(load.orders, load.lifecycle, load.events).where("shipped")
-    train = feats.where(F.col("order_id") % 2 == 0)
-    test = feats.where(F.col("order_id") % 2 == 1)
-    model = risk.fit(train)
-    scored = risk.score(test, model)
+    feats = risk.order_features(load.orders, load.lifecycle).where("shipped")
+    earlier = F.col("order_date") < "2024-05-01"
+    train, test = feats.where(earlier), feats.where(~earlier)
+    scored = risk.score(test, risk.fit(train))
     prior = train.agg(F.avg(F.col("late").cast("double"))).first()[0]
-    model_loss = _log_loss(scored, F.col("risk_score"))
-    prior_loss = _log_loss(test, F.lit(prior))
-    assert model_loss < prior_loss
+    assert _log_loss(scored, F.col("risk_score")) < _log_loss(test, F.lit(prior))
 
 
-def test_scores_every_open_order_once(spark, data_root):
+def test_every_open_order_is_scored_and_overdue_ones_are_missed(spark, data_root):
     load = FirstLoad(spark, os.path.join(data_root, "sf0.001"))
-    out = risk.late_shipment_risk(load.orders, load.lifecycle, load.events)
+    out = risk.late_shipment_risk(load.orders, load.lifecycle, load.run_date)
     open_orders = load.lifecycle.where(F.col("ship_time").isNull())
     assert out.count() == open_orders.count()
-    assert out.where((F.col("risk_score") <= 0) | (F.col("risk_score") >= 1)).count() == 0
+    assert out.where((F.col("risk_score") <= 0) | (F.col("risk_score") > 1)).count() == 0
+    overdue = out.where(F.col("promised_ship_date") < F.lit(load.run_date))
+    assert overdue.count() > 0 and overdue.where("risk_band != 'missed'").count() == 0
