@@ -15,7 +15,7 @@ _SIGN = (_BYTE > 0x20) & (_BYTE < 0x7F) & ~_LETTER & ~np.isin(_BYTE, list(b"'012
 _SIGN[0x41:0x5B] = False
 
 #: Words kept with their ids by each worker; beyond that it starts anew.
-MOST_WORDS = 600_000
+MOST_WORDS = 400_000
 
 
 class WordTokenizer:
