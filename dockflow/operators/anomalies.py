@@ -133,3 +133,20 @@ def anomaly_detail(anomalies: DataFrame) -> DataFrame:
         "id", "issue_type", "description", "detected_at",
         entity.alias("entity"), "occurrences",
     )
+
+
+def finding_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Compare two tables of finding counts (issue_type, id, count).
+
+    A finding is 'new' without an earlier row, 'resolved' without a later one,
+    else 'open'. A NULL id is an id of its own.
+    """
+    both = earlier.select("issue_type", "id", F.col("count").alias("before"), F.lit(0).alias("after"))
+    both = both.unionByName(
+        later.select("issue_type", "id", F.lit(0).alias("before"), F.col("count").alias("after"))
+    )
+    sums = both.groupBy("issue_type", "id").agg(
+        F.sum("before").alias("before"), F.sum("after").alias("after")
+    )
+    change = F.when(F.col("before") == 0, "new").when(F.col("after") == 0, "resolved")
+    return sums.select("*", change.otherwise("open").alias("change"))

@@ -6,6 +6,8 @@ Percentages are rounded half up to two decimals in integer arithmetic
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,3 +99,28 @@ def kpi_cards(
         inventory_score(inventory).scalar().alias("inventory_score"),
         anomaly_rate(anomalies, orders).scalar().alias("anomaly_rate"),
     )
+
+
+def all_kpis(
+    lifecycle: DataFrame,
+    events: DataFrame,
+    dim_employees: DataFrame,
+    inventory: DataFrame,
+    anomalies: DataFrame,
+    orders: DataFrame,
+) -> DataFrame:
+    """The five KPIs as rows (kpi, item, value): single scores without an item,
+    throughput by hour and productivity by employee."""
+    none = F.lit(None).cast("string")
+    parts = [
+        (sla_score(lifecycle), "sla_score", none),
+        (throughput(events), "events_per_hour", F.col("hour").cast("string")),
+        (productivity(events, dim_employees), "productivity_index", F.col("employee_id").cast("string")),
+        (inventory_score(inventory), "inventory_score", none),
+        (anomaly_rate(anomalies, orders), "anomaly_rate", none),
+    ]
+    rows = [
+        df.select(F.lit(kpi).alias("kpi"), item.alias("item"), F.col(kpi).cast("double").alias("value"))
+        for df, kpi, item in parts
+    ]
+    return reduce(DataFrame.unionByName, rows)

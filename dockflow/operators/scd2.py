@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import date_lit
@@ -104,3 +104,27 @@ def versions_as_of(dim: DataFrame, day: str | dt.date) -> DataFrame:
 
 def active_versions(dim: DataFrame) -> DataFrame:
     return dim.where(F.coalesce(F.col("is_active"), F.lit(False)))
+
+
+def with_version_then(
+    rows: DataFrame, dim: DataFrame, key: str, day: str, version_cols: list[str]
+) -> DataFrame:
+    """Each row with the ``version_cols`` of its key's versions valid on its ``day``.
+
+    Without a day, or with one before the key's first version, the first
+    versions count. A row without any version is kept with NULLs; one with
+    several valid versions appears once for each.
+    """
+    first = F.min("effective_date").over(Window.partitionBy(key))
+    versions = dim.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"),
+        first.alias("_first"),
+        F.col("effective_date").alias("_from"),
+        F.col("end_date").alias("_to"),
+        *[F.col(c).alias(f"_version_{c}") for c in version_cols],
+    )
+    early = F.coalesce(F.col(day) < F.col("_first"), F.lit(True))
+    valid = (F.col("_from") <= F.col(day)) & (F.col("_to").isNull() | (F.col("_to") > F.col(day)))
+    matches = F.when(early, F.col("_from") == F.col("_first")).otherwise(valid)
+    joined = rows.join(versions, (F.col(key) == F.col("_key")) & matches, "left")
+    return joined.select(*rows.columns, *[F.col(f"_version_{c}").alias(c) for c in version_cols])

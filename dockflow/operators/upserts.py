@@ -1,8 +1,8 @@
 """Upserts of change rows into clean tables.
 
 Parquet has no MERGE, so the next state of a table is computed as a
-DataFrame: a left join applies matched updates, a left anti join finds
-the inserts, and a union puts them together. The writer stores the
+DataFrame: a left join applies matched updates, the change keys that the
+target has tell updates from inserts, and a union puts them together. The writer stores the
 result as a new version of the table (see ``dockflow.sources.warehouse``).
 
 Keys match with ``==``: a NULL key never matches, so a change row with a
@@ -22,53 +22,61 @@ class MergeConflictError(RuntimeError):
     """Two different change rows would update the same target row."""
 
 
-def _target_keys(target: DataFrame, key: str) -> DataFrame:
-    return target.select(F.col(key).alias("_tk")).where(F.col("_tk").isNotNull()).distinct()
+def _known(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """One row per change key that the target has (``_ck``): how many change rows."""
+    per_key = changes.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_ck"))
+    keys = target.select(F.col(key).alias("_tk"))
+    return per_key.agg(F.count(F.lit(1)).alias("_n")).join(
+        keys, F.col("_ck") == F.col("_tk"), "left_semi"
+    )
 
 
 def check_conflicts(target: DataFrame, changes: DataFrame, key: str) -> None:
     """Fail when a key matching a target row has more than one distinct change row."""
-    per_key = (
-        changes.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    )
-    keys = _target_keys(target, key)
-    clash = per_key.where(F.col("_n") > 1).join(keys, per_key[key] == keys["_tk"], "left_semi")
-    sample = clash.select(key).limit(1).collect()
+    sample = _known(target, changes, key).where(F.col("_n") > 1).limit(1).collect()
     if sample:
         raise MergeConflictError(
-            f"several different change rows match target {key} {sample[0][0]}"
+            f"several different change rows match target {key} {sample[0]['_ck']}"
         )
 
 
-def upsert(target: DataFrame, changes: DataFrame, key: str, update_cols: list[str]) -> DataFrame:
-    """Apply distinct change rows to a target table.
+def upsert(
+    target: DataFrame, changes: DataFrame, key: str, update_cols: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Apply distinct change rows to a target table: (next table, conflicting rows).
 
     A change row whose key equals a target row's sets ``update_cols`` of
     every such target row, NULL values included; the other columns keep the
-    target's values. Change rows matching no target row are inserted whole,
-    all of them, even when several share a key. Two different change rows
-    for one matched key raise ``MergeConflictError``.
+    target's values. Change rows for one such key that disagree in
+    ``update_cols`` are all left out and returned as conflicting. Change rows
+    matching no target row are inserted whole, all of them, even when several
+    share a key.
     """
     cols = target.columns
     changes = changes.select(*cols)
-    check_conflicts(target, changes, key)
-    news = changes.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_ck"),
-        *[F.col(c).alias(f"_new_{c}") for c in update_cols],
-        F.lit(True).alias("_matched"),
+    values = F.struct(*update_cols)
+    per_key = (
+        changes.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("_ck"))
+        .agg(F.min(values).alias("_new"), F.max(values).alias("_last"))
     )
-    joined = target.join(news, target[key] == news["_ck"], "left")
+    agreed = F.col("_new") == F.col("_last")
+    joined = target.join(per_key, target[key] == per_key["_ck"], "left")
     updated = joined.select(
         *[
-            F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(target[c]).alias(c)
+            F.when(agreed, F.col("_new")[c]).otherwise(target[c]).alias(c)
             if c in update_cols
             else target[c]
             for c in cols
         ]
     )
-    keys = _target_keys(target, key)
-    inserts = changes.join(keys, changes[key] == keys["_tk"], "left_anti")
-    return updated.unionByName(inserts)
+    keys = target.select(F.col(key).alias("_tk"))
+    known = per_key.join(keys, F.col("_ck") == F.col("_tk"), "left_semi").select(
+        "_ck", agreed.alias("_agreed")
+    )
+    judged = changes.join(known, changes[key] == known["_ck"], "left")
+    inserts = judged.where(F.col("_ck").isNull()).select(*cols)
+    return updated.unionByName(inserts), judged.where(~F.col("_agreed")).select(*cols)
 
 
 def replace_by_key(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -88,6 +96,10 @@ def replace_by_key(target: DataFrame, changes: DataFrame, key: str) -> DataFrame
 # Entity merges: (next clean table, rejected change rows with reason).
 
 
+def _conflicting(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("reason", F.lit("conflicting_change"))
+
+
 def merge_customers(target: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     rules = cleansing.customer_rules()
     ok = cleansing.accepted(changes, rules)
@@ -116,19 +128,26 @@ def merge_orders(
     """
     rules = cleansing.order_change_rules(customers)
     ok = cleansing.accepted(changes, rules)
-    merged = upsert(target, ok, "order_id", ["customer_id", "order_value", "status"])
-    return merged, cleansing.rejected(changes, rules)
+    merged, clash = upsert(target, ok, "order_id", ["customer_id", "order_value", "status"])
+    return merged, cleansing.rejected(changes, rules).unionByName(_conflicting(clash))
 
 
 def merge_events(
-    target: DataFrame, changes: DataFrame, orders: DataFrame, employees: DataFrame
+    target: DataFrame,
+    changes: DataFrame,
+    orders: DataFrame,
+    employees: DataFrame,
+    strict: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Known scans get a new stage and time; new scans are inserted whole.
 
     Change rows need a valid stage, an order in ``orders`` and an employee in
-    ``employees`` (the merged clean tables); a NULL time passes.
+    ``employees`` (the merged clean tables); a NULL time passes. With
+    ``strict``, two different change rows for one known scan stop the merge.
     """
     rules = cleansing.event_change_rules(orders, employees)
     ok = cleansing.accepted(changes, rules)
-    merged = upsert(target, ok, "event_id", ["event_type", "event_time"])
-    return merged, cleansing.rejected(changes, rules)
+    if strict:
+        check_conflicts(target, ok, "event_id")
+    merged, clash = upsert(target, ok, "event_id", ["event_type", "event_time"])
+    return merged, cleansing.rejected(changes, rules).unionByName(_conflicting(clash))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockflow import schemas
 from dockflow.plans import quality
 from dockflow.plans.loads import first_load_sql, refreshed_sql
-from dockflow.plans.pipeline import Pipeline, run_together
+from dockflow.plans.pipeline import Pipeline
 from dockflow.sources.warehouse import new_root
 
 
@@ -34,13 +34,11 @@ def ingest_master_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return _feed_counts(pipe, "master")
 
 
-def ingest_delimited_feeds(
-    spark: SparkSession, folder: str, options: dict[str, str] | None = None
-) -> DataFrame:
+def ingest_delimited_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Land the five master feeds from delimited text (``<feed>_master.csv``)
     bound to their declared schemas; a malformed value fails the load."""
-    pipe = _pipeline(spark, folder, "ingest_delimited")
-    run_together([lambda f=feed: pipe.land_master(f, "csv", options) for feed in schemas.FEED_ORDER])
+    pipe = Pipeline(spark, folder, new_root(spark, "ingest_delimited"), fmt="csv")
+    pipe.land_masters()
     return _feed_counts(pipe, "master")
 
 
@@ -82,7 +80,9 @@ _MERGE_INPUTS = {
 }
 
 
-def _refreshed(spark: SparkSession, folder: str, name: str, upto: str) -> Pipeline:
+def _refreshed(
+    spark: SparkSession, folder: str, name: str, upto: str, **options: bool
+) -> Pipeline:
     """Clean tables of the first load, then the merges ``upto`` depends on, in
     refresh order, each fed by its landed change stream."""
     pipe = _pipeline(spark, folder, name)
@@ -91,7 +91,7 @@ def _refreshed(spark: SparkSession, folder: str, name: str, upto: str) -> Pipeli
     feeds = _MERGE_INPUTS[upto]
     pipe.land_increments(feeds)
     for feed in feeds:
-        getattr(pipe, f"merge_{feed}")()
+        getattr(pipe, f"merge_{feed}")(**(options if feed == upto else {}))
     return pipe
 
 
@@ -112,13 +112,14 @@ def merge_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _refreshed(spark, folder, "merge_events", "events").clean("events")
+    """Clean scans after the merge; changes that contradict each other stop it."""
+    return _refreshed(spark, folder, "merge_events", "events", strict=True).clean("events")
 
 
 def merge_rejected_events(spark: SparkSession, folder: str) -> DataFrame:
     """Increment scans the events merge rejected, as appended to quarantine."""
     pipe = _refreshed(spark, folder, "merge_rejected_events", "events")
-    return pipe.quarantined("events", "merge")
+    return pipe.quarantined("events", "merge").where(F.col("reason") != "conflicting_change")
 
 
 def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,6 +223,10 @@ _MERGE_REJECTS = "(" + " + ".join(
         "OR customer_id NOT IN (SELECT customer_id FROM merged_customers) OR order_value IS NULL "
         "OR order_value < 0 OR item_count IS NULL OR item_count < 1)",
         f"(SELECT count(*) FROM ({_REJECTED_EVENTS}) r)",
+        "(SELECT count(*) FROM accepted_orders WHERE order_id IN (SELECT order_id FROM clean_orders) "
+        "AND order_id NOT IN (SELECT order_id FROM order_updates))",
+        "(SELECT count(*) FROM accepted_events WHERE event_id IN (SELECT event_id FROM clean_events) "
+        "AND event_id NOT IN (SELECT event_id FROM event_updates))",
     ]
 ) + ")"
 

@@ -11,6 +11,7 @@ stored tables and change streams.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -386,6 +387,11 @@ accepted_orders AS (
   WHERE customer_id IN (SELECT customer_id FROM {order_parents})
     AND order_value >= 0 AND item_count >= 1
 ),
+order_updates AS (
+  SELECT order_id, first(customer_id) AS customer_id, first(order_value) AS order_value, first(status) AS status
+  FROM accepted_orders WHERE order_id IS NOT NULL GROUP BY order_id
+  HAVING count(DISTINCT row(customer_id, order_value, status)) = 1
+),
 merged_orders AS (
   SELECT t.order_id,
          CASE WHEN u.order_id IS NOT NULL THEN u.customer_id ELSE t.customer_id END AS customer_id,
@@ -393,7 +399,7 @@ merged_orders AS (
          CASE WHEN u.order_id IS NOT NULL THEN u.order_value ELSE t.order_value END AS order_value,
          t.item_count, t.order_channel, t.priority_flag,
          CASE WHEN u.order_id IS NOT NULL THEN u.status ELSE t.status END AS status
-  FROM clean_orders t LEFT JOIN accepted_orders u ON t.order_id = u.order_id
+  FROM clean_orders t LEFT JOIN order_updates u ON t.order_id = u.order_id
   UNION ALL
   SELECT * FROM accepted_orders WHERE order_id IS NULL OR order_id NOT IN
     (SELECT order_id FROM clean_orders WHERE order_id IS NOT NULL)
@@ -404,12 +410,17 @@ accepted_events AS (
     AND order_id IN (SELECT order_id FROM merged_orders WHERE order_id IS NOT NULL)
     AND employee_id IN (SELECT employee_id FROM {event_parents})
 ),
+event_updates AS (
+  SELECT event_id, first(event_type) AS event_type, first(event_time) AS event_time
+  FROM accepted_events WHERE event_id IS NOT NULL GROUP BY event_id
+  HAVING count(DISTINCT row(event_type, event_time)) = 1
+),
 merged_events AS (
   SELECT t.event_id, t.order_id, t.employee_id,
          CASE WHEN u.event_id IS NOT NULL THEN u.event_type ELSE t.event_type END AS event_type,
          CASE WHEN u.event_id IS NOT NULL THEN u.event_time ELSE t.event_time END AS event_time,
          t.remarks
-  FROM clean_events t LEFT JOIN accepted_events u ON t.event_id = u.event_id
+  FROM clean_events t LEFT JOIN event_updates u ON t.event_id = u.event_id
   UNION ALL
   SELECT * FROM accepted_events WHERE event_id IS NULL OR event_id NOT IN
     (SELECT event_id FROM clean_events WHERE event_id IS NOT NULL)
@@ -423,13 +434,13 @@ def scd2_cte(feed: str, sk: str, tracked: list[str]) -> str:
     key = {"customers": "customer_id", "employees": "employee_id"}[feed]
     return f"""
 judged_{feed} AS (
-  SELECT d.*, EXISTS (SELECT 1 FROM merged_{feed} s WHERE s.{key} = d.{key} AND ({differs}))
+  SELECT d.*, d.is_active AND EXISTS (SELECT 1 FROM merged_{feed} s WHERE s.{key} = d.{key} AND ({differs}))
          AS closing
   FROM dim_{feed} d
 ),
 opening_{feed} AS (
   SELECT * FROM merged_{feed} WHERE {key} NOT IN
-    (SELECT {key} FROM judged_{feed} WHERE NOT closing)
+    (SELECT {key} FROM judged_{feed} WHERE is_active AND NOT closing)
 ),
 scd2_{feed} AS (
   SELECT * EXCLUDE (closing) FROM judged_{feed} WHERE NOT closing
@@ -472,3 +483,45 @@ def refreshed_sql(
             scd2_cte("employees", "employee_sk", ["role"]),
         ]
     return "WITH " + ",".join(ctes) + "\n" + select
+
+
+def second_refresh_sql(select: str) -> str:
+    """A reference statement over the states after the first load (``clean_``,
+    ``dim_``), one refresh (``merged_``, ``scd2_``) and two (``twice_``,
+    ``scd2_twice_``), with the findings of each as ``findings_0`` to ``findings_2``."""
+    refresh = [
+        REFRESH_CTES.format(order_parents="merged_customers", event_parents="merged_employees"),
+        scd2_cte("customers", "customer_sk", ["city", "segment"]),
+        scd2_cte("employees", "employee_sk", ["role"]),
+    ]
+    later = {
+        "clean_": "merged_",
+        "merged_": "twice_",
+        "dim_": "scd2_",
+        "scd2_": "scd2_twice_",
+        "accepted_": "accepted_twice_",
+        "judged_": "judged_twice_",
+        "opening_": "opening_twice_",
+        "order_updates": "order_updates_twice",
+        "event_updates": "event_updates_twice",
+    }
+    again = [re.sub(r"\b(" + "|".join(later) + ")", lambda m: later[m[1]], cte) for cte in refresh]
+    again = [re.sub(r"_inc\b", "_inc2", c).replace("2024-07-11", "2024-07-21") for c in again]
+    findings = []
+    for n, state in enumerate(["clean", "merged", "twice"]):
+        for cte in (LIFECYCLE_CTE, ANOMALIES_CTE):
+            cte = cte.format(
+                orders=f"{state}_orders",
+                events=f"{state}_events",
+                inventory=f"{state}_inventory",
+                at="2024-07-01",
+            )
+            for name in ("order_lifecycle", "employee_loads"):
+                cte = cte.replace(name, f"{name}_{n}")
+            findings.append(cte.replace("anomalies_all", f"findings_{n}"))
+    first = [
+        FIRST_LOAD_CTES,
+        first_dimension_cte("customers", "customer_sk"),
+        first_dimension_cte("employees", "employee_sk"),
+    ]
+    return "WITH " + ",".join([*first, *refresh, *again, *findings]) + "\n" + select

@@ -15,6 +15,7 @@ applies each increment row once.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,13 +25,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql import types as T
 
 from dockflow import schemas
-from dockflow.operators import anomalies, cleansing, scd2, upserts
+from dockflow.functions.columns import date_lit
+from dockflow.operators import anomalies, cleansing, kpis, scd2, upserts
 from dockflow.operators.lifecycle import order_lifecycle
 from dockflow.plans.loads import FIRST_RUN_DATE, REFRESH_RUN_DATE, midnight
-from dockflow.sources.feeds import feed_path, read_feed, stream_path
+from dockflow.sources.feeds import feed_path, stream_feed
 from dockflow.sources.warehouse import Warehouse, ensure_checkpoint_dir
 
 LOAD_ID = "load_id"
+LANDING = "landing"
 
 # Tables a load reports, in report order.
 RAW_TABLES = [f"{f}_raw" for f in schemas.FEED_ORDER]
@@ -67,68 +70,64 @@ def run_together(steps: list[Callable[[], None]]) -> None:
         f.result()
 
 
-def _with_load_id(feed: str) -> T.StructType:
-    return T.StructType(schemas.FEEDS[feed][0].fields + [T.StructField(LOAD_ID, T.StringType())])
+def _landed(feed: str) -> T.StructType:
+    """Columns of a raw table: the feed's own, the source file, the landing batch."""
+    extra = [T.StructField(LOAD_ID, T.StringType()), T.StructField(LANDING, T.StringType())]
+    return T.StructType([*schemas.FEEDS[feed][0], *extra])
 
 
 class Pipeline:
-    """Jobs over one warehouse root, fed from one folder of feed tables."""
+    """Jobs over one warehouse root, fed from one folder of feed tables.
 
-    def __init__(self, spark: SparkSession, feeds_folder: str, root: str):
+    Feeds arrive as Parquet or, with ``fmt="csv"``, as delimited text.
+    """
+
+    def __init__(self, spark: SparkSession, feeds_folder: str, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.folder = feeds_folder
+        self.fmt = fmt
         self.wh = Warehouse(spark, root)
         ensure_checkpoint_dir(spark)
 
     # Raw layer.
 
-    def land_master(
-        self, feed: str, fmt: str = "parquet", options: dict[str, str] | None = None
-    ) -> None:
-        """Land a master feed unchanged, one partition per source file.
+    def land(self, feed: str, load: str) -> None:
+        """Land the files of ``<feed>_<load>`` unchanged; each file is loaded once.
 
-        Landing the same file again replaces its partition, so nothing doubles.
-        A delimited feed is read from ``<feed>_master.csv``; ``options``
-        override the reader defaults.
+        A landing batch that is retried replaces its own folder. Merges start
+        only after the landing has ended, so they never see a replaced file.
         """
-        if fmt == "parquet":
-            path = feed_path(self.folder, f"{feed}_master")
-        else:
-            path = f"{self.folder.rstrip('/')}/{feed}_master.{fmt}"
-        df = read_feed(self.spark, path, feed, fmt=fmt, options=options)
-        df = df.withColumn(LOAD_ID, F.col("_metadata.file_name"))
-        (
-            df.write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy(LOAD_ID)
-            .parquet(self.wh.path("raw", f"{feed}_master"))
-        )
+        table = f"raw/{feed}_master" if load == "master" else f"raw/{feed}_inc"
+
+        def on_batch(batch: DataFrame, epoch: int) -> None:
+            self.wh.write_partition(batch, table, **{LANDING: f"{load}-{epoch}"})
 
-    def land_increment(self, feed: str) -> None:
-        """Stream an increment feed into raw storage; each file is loaded once."""
-        source = (
-            self.spark.readStream.schema(schemas.FEEDS[feed][0])
-            .parquet(stream_path(feed_path(self.folder, f"{feed}_inc")))
-            .withColumn(LOAD_ID, F.col("_metadata.file_name"))
+        source = stream_feed(
+            self.spark, feed_path(self.folder, f"{feed}_{load}", self.fmt), feed, self.fmt
         )
         query = (
-            source.writeStream.format("parquet")
-            .option("checkpointLocation", self.wh.checkpoint(f"land_{feed}"))
-            .partitionBy(LOAD_ID)
+            source.writeStream.foreachBatch(on_batch)
+            .option("checkpointLocation", self.wh.checkpoint(f"land_{feed}_{load}"))
             .trigger(availableNow=True)
-            .start(self.wh.path("raw", f"{feed}_inc"))
+            .start()
         )
         query.awaitTermination()
 
+    def land_master(self, feed: str) -> None:
+        self.land(feed, "master")
+
+    def land_increment(self, feed: str, load: str = "inc") -> None:
+        self.land(feed, load)
+
     def raw_master(self, feed: str) -> DataFrame:
-        return self.wh.read("raw", f"{feed}_master").drop(LOAD_ID)
+        table = self.wh.path("raw", f"{feed}_master")
+        return self.spark.read.schema(_landed(feed)).parquet(table).drop(LOAD_ID, LANDING)
 
     def raw_increment(self, feed: str) -> DataFrame | None:
         if not self.wh.exists("raw", f"{feed}_inc"):
             return None
-        return self.spark.read.schema(_with_load_id(feed)).parquet(
-            self.wh.path("raw", f"{feed}_inc")
-        )
+        table = self.wh.path("raw", f"{feed}_inc")
+        return self.spark.read.schema(_landed(feed)).parquet(table).drop(LANDING)
 
     def raw(self, feed: str) -> DataFrame:
         """The whole raw table: master rows and every landed increment row."""
@@ -138,9 +137,8 @@ class Pipeline:
 
     def changes(self, feed: str) -> DataFrame:
         """Change stream of a raw table: increment rows as they are landed."""
-        return self.spark.readStream.schema(_with_load_id(feed)).parquet(
-            self.wh.path("raw", f"{feed}_inc")
-        )
+        table = self.wh.path("raw", f"{feed}_inc")
+        return self.spark.readStream.schema(_landed(feed)).parquet(table).drop(LANDING)
 
     def pending_changes(self, feed: str, consumer: str) -> DataFrame:
         """Peek at the rows ``consumer`` has not committed yet, without consuming."""
@@ -155,7 +153,14 @@ class Pipeline:
     # Clean layer.
 
     def clean(self, feed: str, version: int | None = None) -> DataFrame:
-        return self.wh.read_version(f"clean/{feed}", version)
+        """A clean table, scans replayed onto that version included."""
+        if version is None:
+            version = self.wh.latest_version(f"clean/{feed}")
+        rows = self.wh.read_version(f"clean/{feed}", version)
+        replays = ["replays", feed, f"onto={version}"]
+        if self.wh.exists(*replays):
+            rows = rows.unionByName(self.wh.read(*replays).select(*rows.columns))
+        return rows
 
     def quarantine(self, df: DataFrame, feed: str, stage: str, batch: int) -> None:
         """Write rejected rows of a feed as one (stage, batch) partition of quarantine."""
@@ -170,7 +175,39 @@ class Pipeline:
         if not self.wh.exists(*parts):  # nothing was rejected
             fields = [*schemas.FEEDS[feed][0], StructField("reason", StringType())]
             return self.spark.createDataFrame([], StructType(fields))
-        return self.wh.read(*parts).drop("stage", "batch")
+        rows = self.wh.read(*parts).drop("stage", "batch")
+        if not self.wh.exists("replays", feed):
+            return rows
+        replayed = self.wh.read("replays", feed).select(
+            *[F.col(c).alias(f"_replayed_{c}") for c in schemas.columns(feed)]
+        )
+        same = F.col("reason") == "order_unknown"
+        for c in schemas.columns(feed):
+            same = same & F.col(c).eqNullSafe(F.col(f"_replayed_{c}"))
+        return rows.join(replayed, same, "left_anti")
+
+    def replay_events(self, run_date: dt.date) -> DataFrame:
+        """Take scans out of quarantine whose order has become known since.
+
+        They join the clean scans, unless a scan with their id is loaded
+        already, and the published tables follow. Both the clean table and the
+        quarantine are read through the one folder written here, so a stop
+        never leaves a scan in both or in neither.
+        """
+        events = self.clean("events")
+        known = self.quarantined("events").where(F.col("reason") == "order_unknown")
+        known = known.drop("reason").distinct()
+        for column, parents in (("order_id", self.clean("orders")), ("employee_id", self.clean("employees"))):
+            keys = parents.select(F.col(column).alias("_parent"))
+            known = known.join(keys, F.col(column) == F.col("_parent"), "left_semi")
+        loaded = events.select(F.col("event_id").alias("_loaded"))
+        known = known.join(loaded, F.col("event_id") == F.col("_loaded"), "left_anti")
+        version = self.wh.latest_version("clean/events")
+        replay = ["replays", "events", f"onto={version}", f"run=r-{uuid.uuid4().hex}"]
+        self.wh.write(known, *replay)
+        self.publish()
+        self.detect(run_date)
+        return self.wh.read(*replay)
 
     def first_clean(self) -> None:
         """Clean the landed master feeds into version 0, quarantining rejects."""
@@ -250,14 +287,40 @@ class Pipeline:
         found = anomalies.all_anomalies(
             lifecycle, events, self.published("dim_inventory"), midnight(run_date)
         )
-        # Both are derived from the published tables alone, so they are
-        # written as two concurrent jobs.
+        # All are derived from the published tables alone, so they are
+        # written as concurrent jobs.
         run_together(
             [
                 lambda: self.wh.write(lifecycle, "gold", "order_lifecycle"),
                 lambda: self.wh.write(found, "gold", "anomalies"),
             ]
         )
+        counts = self.published("anomalies").groupBy("issue_type", "id").count()
+        self.wh.write_partition(counts, "gold/finding_counts", run_date=run_date)
+
+    def finding_changes(self, earlier: dt.date, later: dt.date) -> DataFrame:
+        """Findings that are new, still open or resolved between two run dates.
+
+        The counts of every run are kept, so this outlives the findings table.
+        """
+        counts = [
+            self.wh.read("gold", "finding_counts", f"run_date={day}") for day in (earlier, later)
+        ]
+        return anomalies.finding_changes(*counts).select(date_lit(later).alias("run_date"), "*")
+
+    def store_kpis(self, run_date: dt.date) -> DataFrame:
+        """The five KPIs of the tables now published, kept under the run date."""
+        found = kpis.all_kpis(
+            self.published("order_lifecycle"),
+            self.published("fact_events"),
+            self.dimension("dim_employees"),
+            self.published("dim_inventory"),
+            self.published("anomalies"),
+            self.published("fact_orders"),
+        )
+        self.wh.write_partition(found, "gold/kpis", run_date=run_date)
+        stored = self.wh.read("gold", "kpis", f"run_date={run_date}")
+        return stored.select(date_lit(run_date).alias("run_date"), "*")
 
     # Whole loads.
 
@@ -272,10 +335,10 @@ class Pipeline:
     def land_masters(self, feeds: list[str] | None = None) -> None:
         run_together([lambda f=feed: self.land_master(f) for feed in feeds or schemas.FEED_ORDER])
 
-    def land_increments(self, feeds: list[str] | None = None) -> None:
+    def land_increments(self, feeds: list[str] | None = None, load: str = "inc") -> None:
         """Land increments; each feed is its own checkpointed stream, run together."""
         run_together(
-            [lambda f=feed: self.land_increment(f) for feed in feeds or schemas.FEED_ORDER]
+            [lambda f=feed: self.land_increment(f, load) for feed in feeds or schemas.FEED_ORDER]
         )
 
     def _merge_stream(self, feed: str, step: Callable[[DataFrame, int], None]) -> None:
@@ -331,18 +394,23 @@ class Pipeline:
             lambda t, c: upserts.merge_orders(t, c, self.clean("customers", customers_version)),
         )
 
-    def merge_events(self, employees_version: int | None = None) -> None:
-        """Merge scan changes against the just merged orders and the employees."""
+    def merge_events(self, employees_version: int | None = None, strict: bool = False) -> None:
+        """Merge scan changes against the just merged orders and the employees.
+
+        Changes of one scan that disagree are quarantined; with ``strict`` they
+        stop the merge.
+        """
         self._versioned_merge(
             "events",
             lambda t, c: upserts.merge_events(
-                t, c, self.clean("orders"), self.clean("employees", employees_version)
+                t, c, self.clean("orders"), self.clean("employees", employees_version), strict
             ),
         )
 
-    def refresh(self, run_date: dt.date = REFRESH_RUN_DATE) -> DataFrame:
-        """One scheduled refresh, each step run to completion before the next."""
-        self.land_increments()
+    def refresh(self, run_date: dt.date = REFRESH_RUN_DATE, load: str = "inc") -> DataFrame:
+        """One scheduled refresh from the feeds' ``load`` tables, each step run to
+        completion before the next."""
+        self.land_increments(load=load)
         # The three parent feeds are independent; orders need the merged
         # customers and scans the merged orders and employees.
         run_together([self.merge_customers, self.merge_employees, self.merge_inventory])
@@ -358,7 +426,7 @@ class Pipeline:
         clean customers and employees of the first load."""
         self.land_increments(["orders", "events"])
         self.merge_orders(customers_version=0)
-        self.merge_events(employees_version=0)
+        self.merge_events(employees_version=0, strict=True)
         return self.table_counts(["orders_clean", "events_clean"])
 
     # Reporting.
@@ -372,9 +440,7 @@ class Pipeline:
             return self.dimension(name)
         if name == "quarantine":
             frames = [
-                self.wh.read("quarantine", f).select(F.lit(1).alias("_one"))
-                for f in schemas.FEED_ORDER
-                if self.wh.exists("quarantine", f)
+                self.quarantined(f).select(F.lit(1).alias("_one")) for f in schemas.FEED_ORDER
             ]
             out = frames[0]
             for f in frames[1:]:

@@ -9,34 +9,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockflow import schemas
 
-# Reader defaults for delimited feeds: comma-separated with one header line;
-# quote characters are kept literally, blanks around values are kept, and
-# both an empty field and \N are NULL.
-CSV_DEFAULTS = {
-    "header": "true",
-    "sep": ",",
-    "quote": "",
-    "escape": "\\",
-    "nullValue": "\\N",
-    "emptyValue": "",
-    "mode": "FAILFAST",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# In delimited text a backslash keeps the next character from ending a value.
+_FIELD = r"(?s),([^,\\]*+(?:\\.[^,\\]*+)*+)"
 
 
 class FeedSchemaError(ValueError):
     """A feed's stored columns do not fit the declared schema."""
 
 
-def feed_path(folder: str, table: str) -> str:
-    """Location of a feed table inside a folder of Parquet tables."""
-    return f"{folder.rstrip('/')}/{table}.parquet"
+def feed_path(folder: str, table: str, fmt: str = "parquet") -> str:
+    """Location of a feed table inside a folder of tables."""
+    return f"{folder.rstrip('/')}/{table}.{fmt}"
 
 
 def stream_path(path: str) -> str:
@@ -69,30 +58,75 @@ def _widens(got: T.DataType, want: T.DataType) -> bool:
     return isinstance(want, T.LongType) and isinstance(got, ints)
 
 
-def read_feed(
-    spark: SparkSession,
-    path: str,
-    feed: str,
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-) -> DataFrame:
+def _unescaped(field: Column) -> Column:
+    # Split at escaped backslashes first, so that what follows one is taken literally.
+    parts = F.transform(
+        F.split(field, r"\\\\"),
+        lambda part: F.replace(
+            F.replace(
+                F.replace(part, F.lit("\\,"), F.lit(",")), F.lit("\\n"), F.lit("\n")
+            ),
+            F.lit("\\r"),
+            F.lit("\r"),
+        ),
+    )
+    return F.array_join(parts, "\\")
+
+
+def parse_delimited(lines: DataFrame, feed: str) -> DataFrame:
+    """Rows of a delimited feed from its lines (column ``value``).
+
+    Columns bind by position. An empty field and ``\\N`` are NULL, quote marks
+    are ordinary characters, and ``\\,``, ``\\n``, ``\\r`` and ``\\\\`` stand for a
+    comma, line breaks and a backslash. A line with another number of fields
+    and a value that doesn't fit its type fail the load. Header lines are
+    recognised by their text, so files can be split at any line; empty lines are
+    skipped.
+    """
+    declared = schemas.FEEDS[feed][0]
+    rows = lines.where(~F.col("value").isin("", ",".join(declared.fieldNames())))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("value")), F.lit(_FIELD), F.lit(1))
+    wrong = F.raise_error(F.concat(F.lit(f"{feed}: wrong number of fields: "), F.col("value")))
+    rows = rows.withColumn(
+        "_fields", F.when(F.size(fields) == len(declared), fields).otherwise(wrong)
+    )
+
+    def bound(i: int, field: T.StructField) -> Column:
+        raw = F.col("_fields")[i]
+        text = F.when((raw != "") & (raw != "\\N"), _unescaped(raw))
+        bad = F.raise_error(F.concat(F.lit(f"{feed}: bad value for {field.name}: "), text))
+        return F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), bad))
+
+    others = [c for c in lines.columns if c != "value"]
+    return rows.select(*[bound(i, f).alias(f.name) for i, f in enumerate(declared)], *others)
+
+
+def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") -> DataFrame:
     """Read one feed bound to the declared schema of its entity.
 
     Parquet columns are matched by name and checked against the declared
-    types up front. Delimited text binds by position, skips the header and
-    fails the whole load on a malformed value (``FAILFAST``); note that a
-    bare ``count()`` does not parse columns, so validation happens when the
-    rows are written.
+    types up front; delimited text (``csv``) is checked as it is read.
     """
     declared = schemas.FEEDS[feed][0]
     if fmt == "parquet":
-        stored = spark.read.parquet(path).schema
-        _check_parquet_columns(stored, declared, path)
+        _check_parquet_columns(spark.read.parquet(path).schema, declared, path)
         return spark.read.schema(declared).parquet(path)
     if fmt == "csv":
-        opts = dict(CSV_DEFAULTS)
-        opts.update(options or {})
-        return spark.read.schema(declared).options(**opts).csv(path)
+        return parse_delimited(spark.read.text(path, lineSep="\n"), feed)
+    raise ValueError(f"unsupported feed format {fmt!r}")
+
+
+def stream_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") -> DataFrame:
+    """Read one feed as a stream, checked like ``read_feed``, with the file each
+    row came from as ``load_id``."""
+    declared = schemas.FEEDS[feed][0]
+    source = F.col("_metadata.file_path").alias("load_id")
+    if fmt == "parquet":
+        _check_parquet_columns(spark.read.parquet(path).schema, declared, path)
+        return spark.readStream.schema(declared).parquet(stream_path(path)).select("*", source)
+    if fmt == "csv":
+        lines = spark.readStream.text(stream_path(path), lineSep="\n").select("value", source)
+        return parse_delimited(lines, feed)
     raise ValueError(f"unsupported feed format {fmt!r}")
 
 

@@ -1,17 +1,20 @@
 """Table layout of a warehouse root and versioned Parquet tables.
 
-    <root>/raw/<feed>_master      partitioned by load_id (source file)
-    <root>/raw/<feed>_inc         stream sink, partitioned by load_id
+    <root>/raw/<feed>_master      landed rows and their source file (load_id),
+    <root>/raw/<feed>_inc         partitioned by landing batch
     <root>/clean/<feed>           partitioned by version
     <root>/gold/<table>           published copies; dimensions by version
+    <root>/gold/finding_counts    findings per kind and id, by run date
+    <root>/gold/kpis              KPIs after each load, by run date
     <root>/quarantine/<feed>      partitioned by stage and batch
+    <root>/replays/events         scans taken out of quarantine, by clean version
     <root>/_checkpoints/<query>   one streaming checkpoint per consumer
 
 Parquet cannot update a table that is being read, so a table that is
 rewritten from its own previous state is kept in ``version=<n>``
-partitions: version n+1 is computed from version n and written with
-dynamic partition overwrite, which replaces only that partition. A retry
-of the same step rewrites the same partition, so steps are idempotent.
+partitions: version n+1 is computed from version n and written into its
+own folder. A retry of the same step rewrites the same partition, so steps
+are idempotent.
 """
 
 from __future__ import annotations
@@ -98,19 +101,11 @@ class Warehouse:
     # Partitioned tables written one partition at a time.
 
     def write_partition(self, df: DataFrame, table: str, **partition: object) -> None:
-        """Replace exactly one partition of ``table`` (idempotent on retry)."""
-        from pyspark.sql import functions as F
-
-        cols = list(partition)
-        out = df
-        for c in cols:
-            out = out.withColumn(c, F.lit(partition[c]))
-        (
-            out.write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy(*cols)
-            .parquet(self.path(table))
-        )
+        """Replace exactly one partition of ``table`` (idempotent on retry).
+
+        The partition's own folder is written, so an empty one has a schema too.
+        """
+        self.write(df, table, *[f"{name}={value}" for name, value in partition.items()])
 
     # Versioned tables.
 

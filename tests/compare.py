@@ -12,7 +12,7 @@ import duckdb
 FEED_TABLES = [
     f"{feed}_{load}"
     for feed in ("orders", "customers", "employees", "inventory", "events")
-    for load in ("master", "inc")
+    for load in ("master", "inc", "inc2")
 ]
 
 

@@ -123,7 +123,7 @@ def test_stage_names_are_exact(spark):
 def test_upsert_updates_only_listed_columns(spark):
     target = orders(spark, [order(1, value="10.00", items=2)])
     change = orders(spark, [order(1, value="20.00", items=5, status=None), order(None), order(3, od=D(2024, 2, 2), pd=D(2024, 2, 1))])
-    out = upserts.upsert(target, change, "order_id", ["customer_id", "order_value", "status"])
+    out, _ = upserts.upsert(target, change, "order_id", ["customer_id", "order_value", "status"])
     rows = {r.order_id: r for r in out.collect()}
     assert rows[1].order_value == Decimal("20.00") and rows[1].item_count == 2
     assert rows[1].status is None
@@ -133,14 +133,17 @@ def test_upsert_updates_only_listed_columns(spark):
 def test_upsert_conflict_fails(spark):
     target = orders(spark, [order(1)])
     change = orders(spark, [order(1, value="1.00"), order(1, value="2.00")])
+    merged, clash = upserts.upsert(target, change, "order_id", ["order_value"])
+    assert merged.collect() == target.collect()
+    assert sorted(clash.collect()) == sorted(change.collect())
     with pytest.raises(upserts.MergeConflictError):
-        upserts.upsert(target, change, "order_id", ["order_value"])
+        upserts.check_conflicts(target, change, "order_id")
 
 
 def test_upsert_inserts_every_new_row(spark):
     target = orders(spark, [order(1)])
     change = orders(spark, [order(2, value="1.00"), order(2, value="2.00")])
-    out = upserts.upsert(target, change, "order_id", ["order_value"])
+    out, _ = upserts.upsert(target, change, "order_id", ["order_value"])
     assert out.count() == 3
 
 
