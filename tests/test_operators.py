@@ -130,7 +130,7 @@ def test_upsert_updates_only_listed_columns(spark):
     assert None in rows and 3 in rows
 
 
-def test_upsert_conflict_fails(spark):
+def test_upsert_leaves_conflicting_changes_out(spark):
     target = orders(spark, [order(1)])
     change = orders(spark, [order(1, value="1.00"), order(1, value="2.00")])
     merged, clash = upserts.upsert(target, change, "order_id", ["order_value"])
