@@ -9,10 +9,9 @@ from tests.compare import diff, duckdb_rows, same
 
 JOBS = reference_jobs()
 
-# Jobs built on the orders merge fail by design on input where two different
-# change rows update one known order; the odd-data run skips them.
+# Jobs after the orders merge. The scan merge may stop on contradicting
+# changes, so they are compared on the small tables only.
 MERGE_DEPENDENT = {
-    "merge_orders",
     "merge_events",
     "merge_rejected_events",
     "bronze_to_silver",
