@@ -1,212 +1,194 @@
-"""Removing passages that several documents share, found as runs of equal lines.
-
-Long lines are wrapped where the hash of a word says so, and lines are gathered
-into chunks that end where a rolling hash over two line hashes says so. Both
-depend on the text nearby only, so a passage is cut alike wherever it stands. A
-chunk of several lines that stands in several documents is compared byte by byte
-with the one in the document with the smallest id, and the match is then
-extended word by word into the text on both sides.
+"""Removing passages that several documents share.
+
+A passage counts from ``MIN_WORDS`` words on, so two texts share one exactly
+where they share a window of that many words. Of each window's shorter shingles
+the least hash is its mark, which is the same wherever the window stands and
+mostly that of its neighbours too. Only windows whose mark stands in several
+documents are compared, each with the first document that has it.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm import frames, text
+from dockflow.llm import frames, near_duplicates, text
 
-WRAP = 3  # a line goes on after a word with probability 2/3
-JOIN = 2  # a chunk goes on after a line with probability 1/2
-#: Shorter chunks recur by chance, ever more often as the corpus grows.
-CHUNK_WORDS = 5
-#: Bytes on either side of a chunk into which a match can be extended.
-CONTEXT = 320
 #: Shorter matches stay: they are phrases, headers and the like.
 MIN_WORDS = 50
-#: A document with more of its words in matches is a copy as a whole, for document-level removal.
-COPY_SHARE = 0.65
-#: Places, of a few numbers each, that are sent to all executors; more are shuffled.
+#: Words in the shingles that marks are chosen from.
+MARK_WORDS = MIN_WORDS // 2
+#: Shared marks are sent to all executors as a set of so many (2 to this power) bits; a full set costs time only.
+SET_BITS = 26
+#: Runs of words, of a few numbers each, that are sent to all executors; more are shuffled.
 MOST_SENT = 2_000_000
 
-_SEPARATOR = {b" ", b"\t", b"\n", b"\v", b"\f", b"\r"}
+_BASE = 0xD6E8FEB86659FD93
 
 
-def chunk_spans(block: text.Block) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Chunks of two or more lines and CHUNK_WORDS words: text, hash, bytes [from, to) within the text, words.
+def _rolled(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of ``size`` words in a row from each word on, put together from halves."""
+    if size == 1:
+        return words
+    half = size // 2
+    part = _rolled(words, half)
+    both = part[:-half] * np.uint64(pow(_BASE, half, 1 << 64)) + part[half:]
+    return both[:-1] * np.uint64(_BASE) + words[size - 1 :] if size % 2 else both
 
-    ``total`` is the number of words in the whole text, and ``previous`` and ``next`` are hashes of the lines around the chunk.
-    """
-    if not len(block.hash):
+
+def windows(block: text.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word within the text, hash and mark of every window of MIN_WORDS words."""
+    n = len(block.hash) - MIN_WORDS + 1
+    if n <= 0:
         none = np.empty(0, np.int64)
-        names = ["chunk", "from", "to", "words", "total", "previous", "next"]
-        return none, dict.fromkeys(names, none)
-    feeds = np.r_[0, np.cumsum(block.data == 0x0A)]
-    last = np.zeros(len(block.hash), bool)
-    last[block.first[1:][np.diff(block.first) > 0] - 1] = True
-    breaks = last | (block.hash % np.uint64(WRAP) == 0)
-    breaks[:-1] |= feeds[block.start[1:]] > feeds[block.end[:-1]]
-    end = np.flatnonzero(breaks)
-    start = np.r_[0, end[:-1] + 1]
-    lines = block.spans(block.start[start], block.end[end])
-    rolled = text.mix(np.r_[np.uint64(0), lines[:-1]] * np.uint64(3) + lines)
-    closes = np.flatnonzero(last[end] | (rolled % np.uint64(JOIN) == 0))
-    opens = np.r_[0, closes[:-1] + 1]
-    words = end[closes] - start[opens] + 1
-    several = (closes > opens) & (words >= CHUNK_WORDS)
-    a, b = block.start[start[opens[several]]], block.end[end[closes[several]]]
-    owner = block.owner(block.first)[start[opens[several]]]
-    origin = block.bounds[owner]
-    around = np.r_[np.uint64(0), lines, np.uint64(0)].view(np.int64)
-    return owner, {
-        "chunk": block.spans(a, b).view(np.int64),
-        "from": a - origin,
-        "to": b - origin,
-        "words": words[several],
-        "total": np.diff(block.first)[owner],
-        "previous": around[opens[several]],
-        "next": around[closes[several] + 2],
-    }
-
-
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shared chunks of each text, with the text around them.
-
-    A chunk that isn't the source needs only the text up to its neighbours, as
-    these are matched themselves.
-    """
-    names = ["chunk", "_id", "from", "to", "source", "body", "before", "after"]
-    rows: list[tuple] = []
-    for batch in batches:
-        texts = batch["_text"].cast(pa.binary())
-        for name, content, shared in zip(batch["_id"], texts, batch["_shared"]):
-            data, marks = content.as_py(), sorted(shared.as_py(), key=lambda x: x["from"])
-            matched = [x for x in marks if not x["source"]]
-            left = {x["from"]: y["to"] for y, x in zip(matched, matched[1:])}
-            right = {x["from"]: y["from"] for x, y in zip(matched, matched[1:])}
-            for x in marks:
-                a, b, near = x["from"], x["to"], not x["source"]
-                before = data[max(left.get(a, 0) if near else 0, a - CONTEXT) : a]
-                after = data[b : min(right.get(a, len(data)) if near else len(data), b + CONTEXT)]
-                rows.append((x["chunk"], name.as_py(), a, b, x["source"], data[a:b], before, after))
-            if len(rows) >= 5000:
-                yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
-                rows = []
-    if rows:
-        yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
-
-
-def _alike(one: bytes, two: bytes) -> int:
-    """Length of the common start, up to a place where a word ends in both."""
-    n = len(os.path.commonprefix([one, two]))
-    while n and not all(n == len(x) < CONTEXT or x[n : n + 1] in _SEPARATOR for x in (one, two)):
-        n -= 1
-    return n
-
-
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return none, none, none, none
+    shingles = text.mix(_rolled(block.hash, MARK_WORDS))
+    least, width, span = shingles, MIN_WORDS - MARK_WORDS + 1, 1
+    while 2 * span <= width:
+        least, span = np.minimum(least[:-span], least[span:]), 2 * span
+    least = np.minimum(least[:n], least[width - span :][:n])
+    owner = block.owner(block.first)[:n]
+    at = np.flatnonzero(np.arange(n) + MIN_WORDS <= block.first[owner + 1])
+    owner = owner[at]
+    whole = text.mix(_rolled(block.hash, MIN_WORDS))[at]
+    return owner, at - block.first[owner], whole.view(np.int64), text.mix(least[at]).view(np.int64)
+
+
+def _marks(block: text.Block) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Each mark once for neighbouring windows."""
+    owner, _, _, mark = windows(block)
+    new = np.ones(len(mark), bool)
+    new[1:] = (mark[1:] != mark[:-1]) | (owner[1:] != owner[:-1])
+    return owner[new], {"mark": mark[new]}
+
+
+def _shared_marks(docs: DataFrame, id_col: str, text_col: str) -> np.ndarray:
+    """The marks that stand in several documents, as a set of bits that may hold some others too."""
+    marks = frames.spread(docs, id_col, text_col, _marks, "mark long").groupBy("mark")
+    marks = marks.agg(F.min(id_col).alias("first"), F.max(id_col).alias("last")).where("first < last")
+    place = F.col("mark").bitwiseAND(F.lit((1 << SET_BITS) - 1))
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    words = marks.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+    found = words.agg(F.bit_or(bit).alias("bits")).toArrow()  # bounded by the set's size
+    out = np.zeros(1 << SET_BITS - 6, np.int64)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Overlapping windows of a document and its source as runs of words [from, to)."""
     for batch in batches:
-        x = batch.to_pydict()
-        start = [
-            a - _alike(own[::-1], other[::-1])
-            for a, own, other in zip(x["from"], x["before"], x["source_before"])
-        ]
-        end = [b + _alike(own, other) for b, own, other in zip(x["to"], x["after"], x["source_after"])]
-        yield pa.RecordBatch.from_pydict({"_id": batch["_id"], "from": start, "to": end})
-
-
-def _without(content: bytes, spans: list[dict[str, int]] | None) -> bytes:
-    """The text without its long matches, or as it is if it is a copy as a whole."""
-    runs: list[list[int]] = []
-    for a, b in sorted((s["from"], s["to"]) for s in spans or []):
-        if runs and not content[runs[-1][1] : a].strip():
-            runs[-1][1] = max(runs[-1][1], b)
-        else:
-            runs.append([a, b])
-    words = [len(content[a:b].split()) for a, b in runs]
-    if not runs or sum(words) > COPY_SHARE * len(content.split()):
-        return content
+        starts = batch["starts"]
+        values = starts.flatten().to_numpy()
+        row = np.repeat(np.arange(len(batch)), starts.value_lengths().to_numpy())
+        order = np.lexsort((values, row))
+        values, row = values[order].astype(np.int64), row[order]
+        new = np.ones(len(row) + 1, bool)
+        new[1:-1] = (row[1:] != row[:-1]) | (values[1:] > values[:-1] + MIN_WORDS)
+        begin, end = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+        owner = pa.array(row[begin])
+        yield pa.RecordBatch.from_pydict(
+            {
+                "_id": batch["_id"].take(owner),
+                "source": batch["source"].take(owner),
+                "from": values[begin],
+                "to": values[end] + MIN_WORDS,
+            }
+        )
+
+
+def find_shared(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Runs of words [from, to) of each document ``_id`` that an earlier document, ``source``, has too.
+
+    The source of each window is the document with the smallest id that has it.
+    """
+    docs = docs.where(F.col(id_col).isNotNull())
+    shared = docs.sparkSession.sparkContext.broadcast(_shared_marks(docs, id_col, text_col))
+
+    def candidates(block: text.Block) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        owner, at, whole, mark = windows(block)
+        place = mark & ((1 << SET_BITS) - 1)
+        hit = (shared.value[place >> 6] >> (place & 63)) & 1 == 1
+        return owner[hit], {"hash": whole[hit], "at": at[hit].astype(np.int32)}
+
+    places = frames.spread(docs, id_col, text_col, candidates, "hash long, at int")
+    places = places.withColumnRenamed(id_col, "_id")
+    first = places.groupBy("hash").agg(F.min("_id").alias("source"), F.max("_id").alias("last"))
+    first = first.where("source < last").select("hash", "source").checkpoint()
+    found = places.join(frames.small(first), "hash").where("source < _id")
+    found = found.groupBy("_id", "source").agg(F.collect_list("at").alias("starts"))
+    runs = found.mapInArrow(_runs, "_id long, source long, from long, to long").checkpoint()
+    shared.destroy()
+    return runs
+
+
+def _without(content: bytes, runs: list[dict[str, int]]) -> bytes:
+    """The text without runs of words."""
+    block = next(text.blocks(pa.array([content])))
     kept, at = [], 0
-    for (a, b), n in zip(runs, words):
-        if n >= MIN_WORDS:
-            kept.append(content[at:a].rstrip(b" "))
-            at = b
+    for a, b in sorted((r["from"], min(r["to"], len(block.start))) for r in runs):
+        if a < b and block.end[b - 1] > at:
+            kept.append(content[at : max(at, block.start[a])].rstrip(b" "))
+            at = int(block.end[b - 1])
     return b"".join([*kept, content[at:]])
 
 
-def _per_document(places: DataFrame, name: str) -> DataFrame:
-    """The places within each document as one array, for broadcast if there are few in all."""
-    values = F.struct(*[c for c in places.columns if c != "_id"])
-    found = places.groupBy("_id").agg(F.collect_list(values).alias(name))
-    return F.broadcast(found) if places.limit(MOST_SENT + 1).count() <= MOST_SENT else found
-
-
-def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All rows and columns, with shared passages of ``MIN_WORDS`` words or more taken out.
-
-    The document with the smallest id keeps a passage. Ids must be long; null
-    texts and rows without an id stay as they are, and rows that share an id
-    share what is taken out, so ids should be unique.
-    """
-    chunks = frames.spread(
-        docs,
-        id_col,
-        text_col,
-        chunk_spans,
-        "chunk long, from long, to long, words long, total long, previous long, next long",
-    )
-    chunks = chunks.withColumnRenamed(id_col, "_id").where("_id is not null")
-    shared = chunks.groupBy("chunk").agg(F.min("_id").alias("first"), F.max("_id").alias("last"))
-    shared = shared.where("first < last").select("chunk", "first").checkpoint()
-    found = chunks.join(frames.small(shared), "chunk").checkpoint()
-
-    # A long passage goes on beside its chunks, so chunks between other lines can't be part of one.
-    sources = found.where("_id = first").groupBy("chunk")
-    sources = sources.agg(F.min(F.struct("from", "to", "previous", "next")).alias("s")).checkpoint()
-    others = found.where("_id > first").join(sources, "chunk")
-    others = others.where(
-        (F.col("previous") == F.col("s.previous"))
-        | (F.col("next") == F.col("s.next"))
-        | (F.col("words") >= MIN_WORDS)
-    )
-    # Texts that these chunks already show to be copies stay as they are; the window is one text.
-    matched = F.sum("words").over(Window.partitionBy("_id"))
-    others = others.withColumn("matched", matched).where(F.col("matched") <= COPY_SHARE * F.col("total"))
-    others = others.select("_id", "chunk", "from", "to", "first", "s").checkpoint()
-    marks = others.select("_id", "chunk", "from", "to", F.lit(False).alias("source")).unionAll(
-        others.select(F.col("first"), "chunk", "s.from", "s.to", F.lit(True)).distinct()
-    )
-    marks = _per_document(marks.checkpoint(), "_shared")
-    own = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(marks, "_id")
-    places = own.select("_id", "_text", "_shared").mapInArrow(
-        _cut_out,
-        "chunk long, _id long, from long, to long, source boolean, body binary, before binary, after binary",
-    ).checkpoint()
-    source = places.where("source").select(
-        "chunk",
-        F.col("body").alias("source_body"),
-        F.col("before").alias("source_before"),
-        F.col("after").alias("source_after"),
-    )
-    equal = places.where("not source").join(source, "chunk").where("body = source_body")
-    spans = equal.select("_id", "from", "to", "before", "after", "source_before", "source_after")
-    spans = spans.mapInArrow(_extend, "_id long, from long, to long").checkpoint()
-    key, value = frames.unused(docs, "matched_id"), frames.unused(docs, "matched_spans")
-    matches = _per_document(spans, "_spans").select(F.col("_id").alias(key), F.col("_spans").alias(value))
-    joined = docs.join(matches, docs[id_col] == F.col(key), "left").drop(key)
-    place = docs.columns.index(text_col)
+def _cut(docs: DataFrame, runs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """All rows and columns, without the runs of words."""
+    key, value = frames.unused(docs, "matched_id"), frames.unused(docs, "matched_runs")
+    found = runs.groupBy(F.col("_id").alias(key)).agg(F.collect_list(F.struct("from", "to")).alias(value))
+    if runs.limit(MOST_SENT + 1).count() <= MOST_SENT:
+        found = F.broadcast(found)
+    joined = docs.join(found, docs[id_col] == F.col(key), "left").drop(key)
+    place, names = docs.columns.index(text_col), docs.columns
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = batch.columns[:-1]
             texts = columns[place].cast(pa.binary()).to_pylist()
-            new = [t and _without(t, s) for t, s in zip(texts, batch.column(len(columns)).to_pylist())]
+            new = [_without(t, r) if t and r else t for t, r in zip(texts, batch.columns[-1].to_pylist())]
             columns[place] = pa.array(new, pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays(columns, docs_names)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    docs_names = docs.columns
     return joined.mapInArrow(clean, docs.schema)
+
+
+def _foreign(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs whose source isn't a near copy of the document once these runs are cut.
+
+    Cutting a passage can leave two texts less alike, so groups that lose one are
+    compared again.
+    """
+    near, foreign = runs, runs.limit(0)
+    while True:
+        ids = near.select("_id").unionAll(near.select("source")).distinct().checkpoint()
+        left = _cut(docs.join(frames.small(ids), "_id", "left_semi"), foreign, "_id", "_text")
+        groups = near_duplicates.find_groups(left, "_id", "_text")
+        own = groups.select("_id", F.col("component_id").alias("own")).checkpoint()
+        other = own.toDF("source", "other")
+        pairs = near.join(frames.small(own), "_id").join(frames.small(other), "source")
+        alike = (F.col("own") == F.col("other")).alias("alike")
+        pairs = pairs.select(*runs.columns, "own", alike).checkpoint()
+        new = pairs.where("not alike").select(*runs.columns)
+        foreign = foreign.unionAll(new)
+        changed = own.join(new.select("_id").distinct(), "_id", "left_semi").select("own").distinct()
+        near = pairs.where("alike").join(changed, "own", "left_semi").select(*runs.columns).checkpoint()
+        if not near.limit(1).count():
+            return foreign
+
+
+def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All rows and columns, with shared passages of ``MIN_WORDS`` words or more taken out.
+
+    The document with the smallest id keeps a passage. Near copies of one text
+    keep what they have from each other, for document-level removal, and lose
+    alike what other documents have. Ids must be long; null texts and rows
+    without an id stay as they are, and rows that share an id share what is
+    taken out, so ids should be unique.
+    """
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    return _cut(docs, _foreign(texts, find_shared(docs, id_col, text_col)), id_col, text_col)

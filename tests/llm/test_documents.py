@@ -175,6 +175,17 @@ def test_shared_passages(spark, texts):
     assert (new[5], new[6], new[7], new[8], new[None]) == (texts[5], texts[5], None, "", passage)
 
 
+def test_copies_lose_a_foreign_passage_alike(spark, texts):
+    passage = " ".join(texts[30].split()[:58])
+    page = f"{texts[12][:200]}\n{passage}\n{texts[13][:200]}"
+    rows = rows_of([f"{texts[14]}\n{passage}", page, page, page])
+    found = line_chunks.remove_shared_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    new = {r.doc_id: r.text for r in found}
+    assert new[0] == rows[0][1]
+    assert new[1] == new[2] == new[3]
+    assert new[1].split() == f"{texts[12][:200]} {texts[13][:200]}".split()
+
+
 def test_language(spark, texts):
     german = "der die und das nicht ein auch von mit sich den werden einer über".split()
     english = "the and that with from have this which would there their about".split()
