@@ -186,6 +186,20 @@ def test_copies_lose_a_foreign_passage_alike(spark, texts):
     assert new[1].split() == f"{texts[12][:200]} {texts[13][:200]}".split()
 
 
+def without_passages(spark, made):
+    found = line_chunks.remove_shared_passages(spark.createDataFrame(rows_of(made), SCHEMA))
+    return [r.text for r in found.orderBy("doc_id").collect()]
+
+
+def test_pages_made_of_shared_passages(spark, texts):
+    one, two = (" ".join(texts[k].split()[:55]) for k in (30, 31))
+    long = [f"{texts[k]}\n{x}\n{texts[k + 1]}" for k, x in ((12, one), (14, two))]
+    own = " ".join(texts[16].split()[:25])
+    new = without_passages(spark, [*long, f"{one}\n{own}", f"{one}\n{two}"])
+    assert new[:2] == long
+    assert [x.split() for x in new[2:]] == [own.split(), []]
+
+
 def test_language(spark, texts):
     german = "der die und das nicht ein auch von mit sich den werden einer über".split()
     english = "the and that with from have this which would there their about".split()
