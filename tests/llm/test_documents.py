@@ -200,6 +200,20 @@ def test_pages_made_of_shared_passages(spark, texts):
     assert [x.split() for x in new[2:]] == [own.split(), []]
 
 
+def test_every_passage_of_fifty_words(spark):
+    rng = random.Random(5)
+
+    def some(n):
+        return " ".join(f"{rng.randrange(10**6):x}" for _ in range(n))
+
+    passages = [some(50) for _ in range(150)]
+    around = [(some(60), some(60)) for _ in range(300)]
+    made = [f"{a} {passages[k % 150]} {b}" for k, (a, b) in enumerate(around)]
+    new = without_passages(spark, made)
+    assert new[:150] == made[:150]
+    assert [x.split() for x in new[150:]] == [f"{a} {b}".split() for a, b in around[150:]]
+
+
 def test_language(spark, texts):
     german = "der die und das nicht ein auch von mit sich den werden einer über".split()
     english = "the and that with from have this which would there their about".split()
