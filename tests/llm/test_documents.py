@@ -214,6 +214,16 @@ def test_every_passage_of_fifty_words(spark):
     assert [x.split() for x in new[150:]] == [f"{a} {b}".split() for a, b in around[150:]]
 
 
+def test_passage_with_parts_in_an_earlier_text(spark, texts):
+    words, other = texts[30].split()[:58], texts[31].split()
+    parts = [" ".join(words[i : i + 14] + other[i : i + 14]) for i in range(0, 58, 7)]
+    passage = " ".join(words)
+    made = ["\n".join(parts), *(f"{texts[k]}\n{passage}\n{texts[k + 1]}" for k in (12, 14))]
+    new = without_passages(spark, made)
+    assert new[:2] == made[:2]
+    assert new[2].split() == f"{texts[14]} {texts[15]}".split()
+
+
 def test_language(spark, texts):
     german = "der die und das nicht ein auch von mit sich den werden einer über".split()
     english = "the and that with from have this which would there their about".split()
