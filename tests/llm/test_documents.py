@@ -224,6 +224,19 @@ def test_passage_with_parts_in_an_earlier_text(spark, texts):
     assert new[2].split() == f"{texts[14]} {texts[15]}".split()
 
 
+def test_passages_of_long_words(spark):
+    rng = random.Random(6)
+
+    def some(n):
+        return " ".join("".join(rng.choices("абвгдежзик", k=14)) for _ in range(n))
+
+    passages = [some(55) for _ in range(40)]
+    around = [(some(60), some(60)) for _ in range(80)]
+    made = [f"{a} {passages[k % 40]} {b}" for k, (a, b) in enumerate(around)]
+    new = without_passages(spark, made)
+    assert [x.split() for x in new[40:]] == [f"{a} {b}".split() for a, b in around[40:]]
+
+
 def test_language(spark, texts):
     german = "der die und das nicht ein auch von mit sich den werden einer über".split()
     english = "the and that with from have this which would there their about".split()
