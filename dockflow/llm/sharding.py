@@ -2,7 +2,8 @@
 
 Texts are ordered by a hash, so equal ones are neighbours. The smallest shard
 capacity for which one pass fills no more shards than allowed is found by binary
-search over the ordered sizes, and the ranges are cut there.
+search over the ordered sizes, and the ranges are cut there. Texts with more
+copies than a fair share holds get shards of their own first.
 """
 
 from __future__ import annotations
@@ -41,14 +42,26 @@ def cut_points(sizes: list[int], shards: int) -> list[int]:
     return ends + [len(sizes)] * (shards - len(ends))
 
 
+def above_fair_share(sizes: list[int], shards: int) -> list[int]:
+    """Places of the sizes above an equal share of what is left once these have shards of their own."""
+    large: list[int] = []
+    while True:
+        rest = sum(sizes) - sum(sizes[k] for k in large)
+        free = shards - len(large)
+        new = [k for k, size in enumerate(sizes) if size * free > rest and k not in large]
+        if not new:
+            return large
+        large += new
+
+
 def assign_shards(
     docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Id, ``size``, ``text_crc32``, ``shard`` and ``slot`` of every document.
 
     The size is the text's bytes in UTF-8 plus one. Equal texts, null and empty
-    ones alike, share a shard, so a group of copies above the fair share makes
-    its shard as large as itself. Slots count up from 0 within a shard.
+    ones alike, share a shard. A group of copies above the fair share has a shard
+    as large as itself, and the others share the rest. Slots count up from 0 within a shard.
     """
     content = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     digest = F.sha2(content, 256)
@@ -62,10 +75,15 @@ def assign_shards(
     rows = known.groupBy(cell.alias("cell")).agg(F.sum("size")).collect()  # bounded by the cells
     sums = dict(map(tuple, rows))
     sizes = [sums.get(k, 0) for k in range(1 << CELL_BITS)]
-    ends = cut_points(sizes, shards)
+    large = above_fair_share(sizes, shards)
+    for k in large:
+        sizes[k] = 0
+    ends = cut_points(sizes, shards - len(large))
     shard = F.lit(0)
     for end in ends[:-1]:
         shard = shard + (cell >= end).cast("int")
+    for number, k in enumerate(large, shards - len(large)):
+        shard = F.when(cell == k, number).otherwise(shard)
     numbered = assign_keys(
         known.withColumn("shard", shard.cast("int")), ["shard", "_place", "_id"], "_rank", start=-1
     )

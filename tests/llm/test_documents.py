@@ -310,6 +310,14 @@ def test_sharding(docs, texts):
     assert all(len(s) == 1 for s in where.values())
 
 
+def test_shards_beside_a_large_group_of_copies(spark):
+    made = [f"{k:0100d}" for k in range(1200)] + ["x" * 100] * 600
+    found = sharding.assign_shards(spark.createDataFrame(rows_of(made), SCHEMA)).collect()
+    sizes = Counter(r.shard for r in found)
+    assert len(sizes) == 16 and len({r.shard for r in found if r.doc_id >= 1200}) == 1
+    assert sorted(sizes.values())[-2] <= 90 and min(sizes.values()) >= 40
+
+
 def test_smallest_capacity():
     rng = random.Random(8)
     for _ in range(30):
