@@ -1,13 +1,18 @@
 """Rebuilding conversations from messages that quote what they answer.
 
-Lines that begin with ``>`` are quoted, one level per sign. Each quoted line is
-normalised and hashed, and meets the first message that wrote it itself. The
-message behind most of the nearest quotes is the one being answered, and
-messages joined by answers are one conversation.
+Lines that begin with ``>`` are quoted, one level per sign. Quoted passages and
+their lines are normalised and hashed, and each meets the last earlier message
+that wrote it itself. The message behind most of the nearest quotes is the one
+being answered, and messages joined by answers are one conversation.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +20,92 @@ from dockflow.llm.components import components
 from dockflow.operators.keys import assign_keys
 
 QUOTED = r"^\s*(>\s*)+"
+_QUOTED, _SPACE = re.compile(QUOTED, re.ASCII), re.compile(r"\s+", re.ASCII)
 
 
-def _normal(line: Column) -> Column:
-    """Letters, digits and signs only, in lower case: wrapping and spacing don't count."""
-    return F.lower(F.regexp_replace(F.regexp_replace(line, QUOTED, ""), r"\s+", ""))
-
+def passages(content: str) -> Iterator[tuple[int, str]]:
+    """Quote level and text, without white space, of each passage and of each of its lines.
 
-def _lines(messages: DataFrame) -> DataFrame:
-    """Each line that isn't blank, with its quote level and its hash."""
-    lines = messages.select("id", F.explode(F.split("text", "\n")).alias("line"))
-    signs = F.regexp_replace(F.regexp_extract("line", QUOTED, 0), r"\s+", "")
-    lines = lines.select("id", F.length(signs).alias("level"), _normal(F.col("line")).alias("line"))
-    return lines.where("line != ''").select(
-        "id", "level", F.length("line").alias("size"), F.xxhash64("line").alias("hash")
+    A passage is neighbouring lines of one level up to a blank one, so it is the
+    same however it is wrapped. Its lines count too, for quotes that were shortened.
+    """
+    lines = []
+    for line in content.split("\n"):
+        signs = _QUOTED.match(line)
+        own = _SPACE.sub("", line[signs.end() :] if signs else line)
+        lines.append((signs[0].count(">") if signs else 0, own))
+    for (level, filled), run in groupby(lines, lambda x: (x[0], x[1] != "")):
+        if filled:
+            parts = [own for _, own in run]
+            yield level, "".join(parts)
+            if len(parts) > 1:
+                yield from ((level, own) for own in parts)
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [
+            (name, level, own)
+            for name, content in zip(batch["id"].to_pylist(), batch["text"].to_pylist())
+            for level, own in passages(content or "")
+        ]
+        if rows:
+            yield pa.RecordBatch.from_pydict(dict(zip(("id", "level", "passage"), map(list, zip(*rows)))))
+
+
+def _last_writers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each quote with the last writer before it, and at the end the partition's last writer, at level 0.
+
+    Rows come in the order of hash and id, quotes first where both are equal.
+    """
+    names = ["part", "id", "level", "size", "hash", "source"]
+    part = last = writer = None
+    for batch in batches:
+        rows = []
+        for part, name, level, size, key in zip(*(batch[k].to_pylist() for k in names[:5])):
+            if level:
+                rows.append((part, name, level, size, key, writer if key == last else None))
+            else:
+                last, writer = key, name
+        if rows:
+            yield _batch(names, rows)
+    if writer is not None:
+        yield _batch(names, [(part, writer, 0, 0, last, writer)])
+
+
+def _batch(names: list[str], rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+    return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*rows), kinds)], names)
+
+
+def _sources(messages: DataFrame) -> DataFrame:
+    """Quotes (id, level, size) with their ``source``, the last earlier message that wrote the same.
+
+    One sort brings quotes and writers together, so a passage in many messages needs no pairs.
+    """
+    spark = messages.sparkSession
+    found = messages.select("id", "text").mapInArrow(_split, "id long, level long, passage string")
+    found = found.withColumn("passage", F.lower("passage"))
+    found = found.select("id", "level", F.length("passage").alias("size"), F.xxhash64("passage").alias("hash"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    met = (
+        found.repartitionByRange(partitions, "hash", "id")
+        .sortWithinPartitions("hash", "id", F.desc("level"))
+        .select(F.spark_partition_id().alias("part"), "id", "level", "size", "hash")
+        .mapInArrow(_last_writers, "part int, id long, level int, size int, hash long, source long")
+        .checkpoint()
     )
+    # What the partitions before each one wrote last; one row per partition.
+    ends = {r.part: (r.hash, r.source) for r in met.where("level = 0").collect()}
+    carried, now = [], None
+    for part in range(partitions):
+        if now:
+            carried.append((part, *now))
+        now = ends.get(part, now)
+    before = spark.createDataFrame(carried, "part int, hash long, carried long")
+    quotes = met.where("level > 0").join(F.broadcast(before), ["part", "hash"], "left")
+    quotes = quotes.withColumn("source", F.coalesce("source", "carried"))
+    return quotes.where("source < id").select("id", "level", "size", "source")
 
 
 def own_text(text: Column) -> Column:
@@ -42,12 +118,10 @@ def find_answered(messages: DataFrame) -> DataFrame:
     """(id, parent_id) for messages (id, text) that quote an earlier one.
 
     The nearest quote level with a known source decides, there the source of
-    most characters, and of equals the latest. A line that several messages
-    wrote counts for the first of them.
+    most characters, and of equals the latest. A passage that several messages
+    wrote counts for the last of them before the quote.
     """
-    lines = _lines(messages).checkpoint()
-    written = lines.where("level = 0").groupBy("hash").agg(F.min("id").alias("source")).checkpoint()
-    quoted = lines.where("level > 0").join(written, "hash").where("source < id")
+    quoted = _sources(messages)
     votes = quoted.groupBy("id", "level", "source").agg(F.sum("size").alias("size"))
     best = F.max(F.struct(-F.col("level"), "size", "source")).alias("best")
     return votes.groupBy("id").agg(best).select("id", F.col("best.source").alias("parent_id"))

@@ -28,6 +28,17 @@ def test_answers_follow_what_they_quote(spark):
     }
 
 
+def parents(spark, rows):
+    found = link_conversations(spark.createDataFrame(rows, "message_id long, text string"))
+    return {r.message_id: (r.conversation_id, r.parent_id) for r in found.collect()}
+
+
+def test_conversations_that_open_alike(spark):
+    rows = [(k, "Good morning" if k % 2 else "> Good morning\nHello") for k in range(1, 401)]
+    want = {k: (k, None) if k % 2 else (k - 1, k - 1) for k in range(1, 401)}
+    assert parents(spark, rows) == want
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(5, 5), (129, 100)]
     found = components(spark.createDataFrame(links, "a long, b long"))
