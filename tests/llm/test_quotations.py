@@ -39,6 +39,15 @@ def test_conversations_that_open_alike(spark):
     assert parents(spark, rows) == want
 
 
+def test_quotes_wrapped_anew_or_shortened(spark):
+    rows = [
+        (1, "The new scanner is on the\ndesk beside the second dock.\n\nBring it back at noon."),
+        (2, "> The new scanner is\n> on the desk beside the\n> second dock.\nThanks"),
+        (3, "> desk beside the second dock.\nWhich desk?"),
+    ]
+    assert parents(spark, rows) == {1: (1, None), 2: (1, 1), 3: (1, 1)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(5, 5), (129, 100)]
     found = components(spark.createDataFrame(links, "a long, b long"))
