@@ -14,6 +14,7 @@ from dockflow.llm import (
     language_id,
     line_chunks,
     packing,
+    pieces,
     rule_ensemble,
     sharding,
     token_sequences,
@@ -104,6 +105,18 @@ def token_windows(spark: SparkSession, folder: str) -> DataFrame:
     return token_sequences.pack_sequences(_table(spark, folder, "documents"), _tokenizer())
 
 
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = pieces.decode_ids(pieces.encode_texts(_table(spark, folder, "documents"), model), model)
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the long passages that an earlier document has too."""
     return line_chunks.remove_shared_passages(_table(spark, folder, "documents"))
