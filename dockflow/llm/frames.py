@@ -2,16 +2,46 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from dockflow.llm import text
+from dockflow.sources.warehouse import shared_folder
+
+
+class Stored:
+    """Tables in a new folder of the cluster's shared checkpoint folder.
+
+    A checkpointed DataFrame keeps the size that Spark estimated for the plan behind it, and
+    every join multiplies its sides' estimates, so in a loop they grow beyond all bounds.
+    A table that is written and read again has the size of its files.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{shared_folder(spark)}/tables-{uuid.uuid4().hex}"
+        self.count = self.removed = 0
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """The rows, read back from a table of their own."""
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def forget(self, upto: int) -> None:
+        """Remove the tables written first, up to number ``upto``."""
+        while self.removed < upto:
+            self.removed += 1
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.removed}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def describe(

@@ -4,11 +4,16 @@ A passage counts from ``MIN_WORDS`` words on, so two texts share one exactly
 where they share a window of that many words. Of each window's shorter shingles
 the least hash is its mark, which is the same wherever the window stands and
 mostly that of its neighbours too. Only windows whose mark stands in several
-documents are compared, each with the first document that has it.
+documents are compared, each with the first document that has it. Before a passage
+is cut, its bytes are compared with those of the first document's.
+
+Copies of a whole text are left out of the search and get what was found for the
+first of them.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,7 +85,7 @@ def _shared_marks(docs: DataFrame, id_col: str, text_col: str) -> np.ndarray:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Overlapping windows of a document and its source as runs of words [from, to)."""
+    """Overlapping windows that a document and its source share as runs of words [from, to)."""
     for batch in batches:
         starts = batch["starts"]
         values = starts.flatten().to_numpy()
@@ -97,6 +102,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "source": batch["source"].take(owner),
                 "from": values[begin],
                 "to": values[end] + MIN_WORDS,
+                "ahead": batch["ahead"].take(owner),
             }
         )
 
@@ -104,7 +110,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_shared(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Runs of words [from, to) of each document ``_id`` that an earlier document, ``source``, has too.
 
-    The source of each window is the document with the smallest id that has it.
+    The source of each window is the document with the smallest id that has it, where
+    the run stands ``ahead`` words further on.
     """
     docs = docs.where(F.col(id_col).isNotNull())
     shared = docs.sparkSession.sparkContext.broadcast(_shared_marks(docs, id_col, text_col))
@@ -117,21 +124,60 @@ def find_shared(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     places = frames.spread(docs, id_col, text_col, candidates, "hash long, at int")
     places = places.withColumnRenamed(id_col, "_id")
-    first = places.groupBy("hash").agg(F.min("_id").alias("source"), F.max("_id").alias("last"))
-    first = first.where("source < last").select("hash", "source").checkpoint()
-    found = places.join(frames.small(first), "hash").where("source < _id")
-    found = found.groupBy("_id", "source").agg(F.collect_list("at").alias("starts"))
-    runs = found.mapInArrow(_runs, "_id long, source long, from long, to long").checkpoint()
+    first = places.groupBy("hash").agg(F.min(F.struct("_id", "at")).alias("first"), F.max("_id").alias("last"))
+    first = first.where("first._id < last").select(
+        "hash", F.col("first._id").alias("source"), F.col("first.at").alias("there")
+    )
+    found = places.join(frames.small(first.checkpoint()), "hash").where("source < _id")
+    found = found.withColumn("ahead", F.col("there") - F.col("at"))
+    found = found.groupBy("_id", "source", "ahead").agg(F.collect_list("at").alias("starts"))
+    kinds = "_id long, source long, from long, to long, ahead int"
+    runs = found.mapInArrow(_runs, kinds).checkpoint()
     shared.destroy()
     return runs
 
 
-def _without(content: bytes, runs: list[dict[str, int]]) -> bytes:
-    """The text without runs of words."""
+def _digest(content: bytes, start: np.ndarray, end: np.ndarray, a: int, b: int) -> bytes:
+    """Digest of the bytes of words [a, b); what white space separates them doesn't count."""
+    words = b" ".join(content[x:y] for x, y in zip(start[a:b].tolist(), end[a:b].tolist()))
+    return hashlib.blake2b(words, digest_size=16).digest()
+
+
+def _with_digests(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs, each with the ``digest`` of its words in the source."""
+    spans = runs.select("source", (F.col("from") + F.col("ahead")).alias("a"), (F.col("to") + F.col("ahead")).alias("b"))
+    wanted = spans.distinct().groupBy("source").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
+    rows = docs.join(frames.small(wanted), F.col("_id") == F.col("source")).select("source", "_text", "spans")
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for row in range(len(batch)):
+                content = (batch["_text"][row].as_py() or "").encode()
+                block = next(text.blocks(pa.array([content])))
+                for x in batch["spans"][row].as_py():
+                    digest = _digest(content, block.start, block.end, x["a"], x["b"])
+                    out.append((batch["source"][row].as_py(), x["a"], x["b"], digest))
+            if out:
+                yield pa.RecordBatch.from_pydict(dict(zip(("source", "a", "b", "digest"), map(list, zip(*out)))))
+
+    found = rows.mapInArrow(digests, "source long, a long, b long, digest binary").checkpoint()
+    same = (F.col("a") == F.col("from") + F.col("ahead")) & (F.col("b") == F.col("to") + F.col("ahead"))
+    joined = runs.withColumnRenamed("source", "_source").join(
+        frames.small(found), (F.col("_source") == F.col("source")) & same
+    )
+    return joined.select("_id", "from", "to", "digest")
+
+
+def _without(content: bytes, runs: list[dict]) -> bytes:
+    """The text without runs of words whose bytes have the given digests."""
     block = next(text.blocks(pa.array([content])))
     kept, at = [], 0
-    for a, b in sorted((r["from"], min(r["to"], len(block.start))) for r in runs):
-        if a < b and block.end[b - 1] > at:
+    for run in sorted(runs, key=lambda r: r["from"]):
+        a, b = run["from"], run["to"]
+        if b > len(block.start) or _digest(content, block.start, block.end, a, b) != run["digest"]:
+            continue
+        if block.end[b - 1] > at:
             kept.append(content[at : max(at, block.start[a])].rstrip(b" "))
             at = int(block.end[b - 1])
     return b"".join([*kept, content[at:]])
@@ -140,7 +186,9 @@ def _without(content: bytes, runs: list[dict[str, int]]) -> bytes:
 def _cut(docs: DataFrame, runs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """All rows and columns, without the runs of words."""
     key, value = frames.unused(docs, "matched_id"), frames.unused(docs, "matched_runs")
-    found = runs.groupBy(F.col("_id").alias(key)).agg(F.collect_list(F.struct("from", "to")).alias(value))
+    found = runs.groupBy(F.col("_id").alias(key)).agg(
+        F.collect_list(F.struct("from", "to", "digest")).alias(value)
+    )
     if runs.limit(MOST_SENT + 1).count() <= MOST_SENT:
         found = F.broadcast(found)
     joined = docs.join(found, docs[id_col] == F.col(key), "left").drop(key)
@@ -148,37 +196,34 @@ def _cut(docs: DataFrame, runs: DataFrame, id_col: str, text_col: str) -> DataFr
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = batch.columns[:-1]
-            texts = columns[place].cast(pa.binary()).to_pylist()
-            new = [_without(t, r) if t and r else t for t, r in zip(texts, batch.columns[-1].to_pylist())]
-            columns[place] = pa.array(new, pa.binary()).cast(pa.string())
+            columns, marked = batch.columns[:-1], batch.columns[-1]
+            if marked.null_count < len(batch):
+                texts = columns[place].cast(pa.binary()).to_pylist()
+                new = [_without(t, r) if t and r else t for t, r in zip(texts, marked.to_pylist())]
+                columns[place] = pa.array(new, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
     return joined.mapInArrow(clean, docs.schema)
 
 
-def _foreign(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """The runs whose source isn't a near copy of the document once these runs are cut.
+def _copies(texts: DataFrame) -> DataFrame:
+    """(copy, first) for every text that an earlier document has as a whole."""
+    keys = texts.where("_id is not null and _text is not null").select("_id", F.md5("_text").alias("key"))
+    keys = keys.checkpoint()
+    first = keys.groupBy("key").agg(F.min("_id").alias("first"), F.max("_id").alias("last"))
+    first = first.where("first < last").select("key", "first").checkpoint()
+    found = keys.join(frames.small(first), "key").where("_id != first")
+    return found.select(F.col("_id").alias("copy"), "first").checkpoint()
 
-    Cutting a passage can leave two texts less alike, so groups that lose one are
-    compared again.
-    """
-    near, foreign = runs, runs.limit(0)
-    while True:
-        ids = near.select("_id").unionAll(near.select("source")).distinct().checkpoint()
-        left = _cut(docs.join(frames.small(ids), "_id", "left_semi"), foreign, "_id", "_text")
-        groups = near_duplicates.find_groups(left, "_id", "_text")
-        own = groups.select("_id", F.col("component_id").alias("own")).checkpoint()
-        other = own.toDF("source", "other")
-        pairs = near.join(frames.small(own), "_id").join(frames.small(other), "source")
-        alike = (F.col("own") == F.col("other")).alias("alike")
-        pairs = pairs.select(*runs.columns, "own", alike).checkpoint()
-        new = pairs.where("not alike").select(*runs.columns)
-        foreign = foreign.unionAll(new)
-        changed = own.join(new.select("_id").distinct(), "_id", "left_semi").select("own").distinct()
-        near = pairs.where("alike").join(changed, "own", "left_semi").select(*runs.columns).checkpoint()
-        if not near.limit(1).count():
-            return foreign
+
+def _foreign(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs whose source isn't in the document's group of near copies."""
+    ids = runs.select("_id").unionAll(runs.select("source")).distinct().checkpoint()
+    involved = docs.join(frames.small(ids.toDF("_involved")), F.col("_id") == F.col("_involved"), "left_semi")
+    groups = near_duplicates.find_groups(involved, "_id", "_text")
+    own = groups.select("_id", F.col("component_id").alias("own")).checkpoint()
+    pairs = runs.join(frames.small(own), "_id").join(frames.small(own.toDF("source", "other")), "source")
+    return pairs.where("own != other").select(*runs.columns).checkpoint()
 
 
 def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,9 +231,13 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     The document with the smallest id keeps a passage. Near copies of one text
     keep what they have from each other, for document-level removal, and lose
-    alike what other documents have. Ids must be long; null texts and rows
-    without an id stay as they are, and rows that share an id share what is
-    taken out, so ids should be unique.
+    what other documents have. Ids must be long; null texts and rows
+    without an id stay as they are. Rows that share an id share what is
+    searched for, so ids should be unique; a text only loses words that it has.
     """
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    return _cut(docs, _foreign(texts, find_shared(docs, id_col, text_col)), id_col, text_col)
+    copies = _copies(texts)
+    originals = texts.join(frames.small(copies), F.col("_id") == F.col("copy"), "left_anti")
+    runs = _with_digests(originals, _foreign(originals, find_shared(originals, "_id", "_text"))).checkpoint()
+    for_copies = copies.join(runs, F.col("first") == F.col("_id")).select("copy", "from", "to", "digest")
+    return _cut(docs, runs.unionAll(for_copies), id_col, text_col)
