@@ -48,13 +48,14 @@ def dedup(df: DataFrame) -> DataFrame:
 
 
 def _parent_keys(rule: ParentRule, alias: str) -> DataFrame:
-    # The distinct key set is far smaller than the parent table, which lets
-    # adaptive execution broadcast it whenever its measured size allows.
-    return (
-        rule.parents.select(F.col(rule.parent_column).alias(alias))
-        .where(F.col(alias).isNotNull())
-        .distinct()
-    )
+    """The distinct parent keys, each as the only field of a struct.
+
+    Keys that are made distinct as such lie where a join on them needs them. Then no
+    shuffle stands between the two, and Spark can't split a hot key of the other side. As
+    structs they are shuffled once more for the join, or broadcast if they are few.
+    """
+    key = F.col(rule.parent_column)
+    return rule.parents.where(key.isNotNull()).select(F.struct(key.alias("key")).alias(alias)).distinct()
 
 
 def accepted(df: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -85,9 +86,10 @@ def classify(df: DataFrame, rules: list[Rule]) -> DataFrame:
             checks.append((rule.reason, F.coalesce(rule.passes, F.lit(False))))
         else:
             alias, flag = f"_parent_{i}", f"_found_{i}"
-            keys = _parent_keys(rule, alias).withColumn(flag, F.lit(True))
-            base = base.join(keys, base[rule.column] == keys[alias], "left").drop(alias)
-            checks.append((rule.reason, F.col(flag).isNotNull()))
+            keys = _parent_keys(rule, alias)
+            base = base.join(keys, F.col(rule.column) == F.col(f"{alias}.key"), "left")
+            base = base.withColumn(flag, F.col(alias).isNotNull()).drop(alias)
+            checks.append((rule.reason, F.col(flag)))
     reason: Column = F.lit(None).cast("string")
     for name, ok in reversed(checks):
         reason = F.when(~ok, F.lit(name)).otherwise(reason)

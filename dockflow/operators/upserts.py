@@ -1,9 +1,8 @@
 """Upserts of change rows into clean tables.
 
-Parquet has no MERGE, so the next state of a table is computed as a
-DataFrame: a left join applies matched updates, the change keys that the
-target has tell updates from inserts, and a union puts them together. The writer stores the
-result as a new version of the table (see ``dockflow.sources.warehouse``).
+Parquet has no MERGE. The change keys that a table has tell updates from
+inserts; large tables store just those (see ``dockflow.sources.releases``). A
+left join applies updates and a union adds inserts where the whole table is read.
 
 Keys match with ``==``: a NULL key never matches, so a change row with a
 NULL key is always inserted and a target row with a NULL key is never
@@ -40,43 +39,54 @@ def check_conflicts(target: DataFrame, changes: DataFrame, key: str) -> None:
         )
 
 
-def upsert(
-    target: DataFrame, changes: DataFrame, key: str, update_cols: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Apply distinct change rows to a target table: (next table, conflicting rows).
+def find_changes(
+    keys: DataFrame, changes: DataFrame, key: str, update_cols: list[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What distinct change rows do to a table: (updates, inserts, conflicting rows).
 
-    A change row whose key equals a target row's sets ``update_cols`` of
-    every such target row, NULL values included; the other columns keep the
-    target's values. Change rows for one such key that disagree in
-    ``update_cols`` are all left out and returned as conflicting. Change rows
-    matching no target row are inserted whole, all of them, even when several
-    share a key.
+    Of the table only its ``keys``, one column, are read. Updates have one row per
+    known key with the new values. Change rows for one known key that disagree in
+    ``update_cols`` are all conflicting. Change rows with other keys are
+    inserts, all of them, even when several share a key.
     """
-    cols = target.columns
-    changes = changes.select(*cols)
     values = F.struct(*update_cols)
     per_key = (
         changes.where(F.col(key).isNotNull())
         .groupBy(F.col(key).alias("_ck"))
         .agg(F.min(values).alias("_new"), F.max(values).alias("_last"))
     )
-    agreed = F.col("_new") == F.col("_last")
-    joined = target.join(per_key, target[key] == per_key["_ck"], "left")
-    updated = joined.select(
+    known = per_key.join(keys.toDF("_tk"), F.col("_ck") == F.col("_tk"), "left_semi").select(
+        "_ck", "_new", (F.col("_new") == F.col("_last")).alias("_agreed")
+    )
+    updates = known.where("_agreed").select(F.col("_ck").alias(key), "_new.*")
+    judged = changes.join(known.drop("_new"), changes[key] == known["_ck"], "left")
+    inserts = judged.where(F.col("_ck").isNull()).select(*changes.columns)
+    return updates, inserts, judged.where(~F.col("_agreed")).select(*changes.columns)
+
+
+def apply_updates(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Give every row whose key is among the updates the values there, NULL included."""
+    new = {c: f"_new_{c}" for c in updates.columns}
+    joined = rows.join(updates.withColumnsRenamed(new), F.col(key) == F.col(new[key]), "left")
+    changed = F.col(new[key]).isNotNull()
+    return joined.select(
         *[
-            F.when(agreed, F.col("_new")[c]).otherwise(target[c]).alias(c)
-            if c in update_cols
-            else target[c]
-            for c in cols
+            F.when(changed, F.col(new[c])).otherwise(F.col(c)).alias(c) if c in new and c != key else c
+            for c in rows.columns
         ]
     )
-    keys = target.select(F.col(key).alias("_tk"))
-    known = per_key.join(keys, F.col("_ck") == F.col("_tk"), "left_semi").select(
-        "_ck", agreed.alias("_agreed")
-    )
-    judged = changes.join(known, changes[key] == known["_ck"], "left")
-    inserts = judged.where(F.col("_ck").isNull()).select(*cols)
-    return updated.unionByName(inserts), judged.where(~F.col("_agreed")).select(*cols)
+
+
+def upsert(
+    target: DataFrame, changes: DataFrame, key: str, update_cols: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Apply distinct change rows to a target table: (next table, conflicting rows).
+
+    See ``find_changes``; columns that aren't updated keep the target's values.
+    """
+    changes = changes.select(*target.columns)
+    updates, inserts, clash = find_changes(target.select(key), changes, key, update_cols)
+    return apply_updates(target, updates, key).unionByName(inserts), clash
 
 
 def replace_by_key(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -118,36 +128,51 @@ def merge_inventory(target: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
     return replace_by_key(target, ok, "inventory_id"), cleansing.rejected(changes, rules)
 
 
-def merge_orders(
-    target: DataFrame, changes: DataFrame, customers: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Known orders get a new customer, value and status; new ones are inserted.
+ORDER_UPDATES = ["customer_id", "order_value", "status"]
+EVENT_UPDATES = ["event_type", "event_time"]
+
+
+def order_changes(
+    keys: DataFrame, changes: DataFrame, customers: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Known orders get a new customer, value and status; new ones are inserted:
+    (updates, inserts, rejected rows with reason).
 
     Change rows need a customer present in ``customers`` (the merged clean
     customers), a value >= 0 and at least one item; nothing else is checked.
     """
     rules = cleansing.order_change_rules(customers)
     ok = cleansing.accepted(changes, rules)
-    merged, clash = upsert(target, ok, "order_id", ["customer_id", "order_value", "status"])
-    return merged, cleansing.rejected(changes, rules).unionByName(_conflicting(clash))
+    updates, inserts, clash = find_changes(keys, ok, "order_id", ORDER_UPDATES)
+    return updates, inserts, cleansing.rejected(changes, rules).unionByName(_conflicting(clash))
 
 
-def merge_events(
-    target: DataFrame,
-    changes: DataFrame,
-    orders: DataFrame,
-    employees: DataFrame,
-    strict: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """Known scans get a new stage and time; new scans are inserted whole.
+def event_changes(
+    keys: DataFrame, changes: DataFrame, orders: DataFrame, employees: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Known scans get a new stage and time; new scans are inserted whole:
+    (updates, inserts, rejected rows with reason).
 
     Change rows need a valid stage, an order in ``orders`` and an employee in
-    ``employees`` (the merged clean tables); a NULL time passes. With
-    ``strict``, two different change rows for one known scan stop the merge.
+    ``employees`` (the merged clean tables); a NULL time passes.
     """
     rules = cleansing.event_change_rules(orders, employees)
     ok = cleansing.accepted(changes, rules)
-    if strict:
-        check_conflicts(target, ok, "event_id")
-    merged, clash = upsert(target, ok, "event_id", ["event_type", "event_time"])
-    return merged, cleansing.rejected(changes, rules).unionByName(_conflicting(clash))
+    updates, inserts, clash = find_changes(keys, ok, "event_id", EVENT_UPDATES)
+    return updates, inserts, cleansing.rejected(changes, rules).unionByName(_conflicting(clash))
+
+
+def merge_orders(
+    target: DataFrame, changes: DataFrame, customers: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The whole table after ``order_changes``, and the rejected rows."""
+    updates, inserts, rejected = order_changes(target.select("order_id"), changes, customers)
+    return apply_updates(target, updates, "order_id").unionByName(inserts), rejected
+
+
+def merge_events(
+    target: DataFrame, changes: DataFrame, orders: DataFrame, employees: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The whole table after ``event_changes``, and the rejected rows."""
+    updates, inserts, rejected = event_changes(target.select("event_id"), changes, orders, employees)
+    return apply_updates(target, updates, "event_id").unionByName(inserts), rejected

@@ -57,7 +57,7 @@ def gold_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the clean orders, scans and stock list, then count them back."""
     pipe = _pipeline(spark, folder, "gold_snapshot")
     pipe.land_masters()
-    pipe.first_clean()
+    pipe.first_clean(["orders", "events", "inventory"])
     pipe.publish()
     return pipe.table_counts(list(("fact_orders", "fact_events", "dim_inventory")))
 
@@ -80,18 +80,16 @@ _MERGE_INPUTS = {
 }
 
 
-def _refreshed(
-    spark: SparkSession, folder: str, name: str, upto: str, **options: bool
-) -> Pipeline:
+def _refreshed(spark: SparkSession, folder: str, name: str, upto: str) -> Pipeline:
     """Clean tables of the first load, then the merges ``upto`` depends on, in
     refresh order, each fed by its landed change stream."""
     pipe = _pipeline(spark, folder, name)
-    pipe.land_masters()
-    pipe.first_clean()
     feeds = _MERGE_INPUTS[upto]
+    pipe.land_masters(feeds)
+    pipe.first_clean(feeds)
     pipe.land_increments(feeds)
     for feed in feeds:
-        getattr(pipe, f"merge_{feed}")(**(options if feed == upto else {}))
+        getattr(pipe, f"merge_{feed}")()
     return pipe
 
 
@@ -112,8 +110,8 @@ def merge_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean scans after the merge; changes that contradict each other stop it."""
-    return _refreshed(spark, folder, "merge_events", "events", strict=True).clean("events")
+    """Clean scans after the merge; changes that contradict each other are quarantined."""
+    return _refreshed(spark, folder, "merge_events", "events").clean("events")
 
 
 def merge_rejected_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,8 +80,8 @@ def anomalies_all(spark: SparkSession, folder: str) -> DataFrame:
     pipe = Pipeline(spark, folder, new_root(spark, "anomalies_all"))
     pipe.land_masters()
     pipe.first_clean()
-    pipe.publish()
     pipe.detect(FirstLoad(spark, folder).run_date)
+    pipe.publish()
     return pipe.published("anomalies")
 
 

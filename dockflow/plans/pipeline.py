@@ -6,10 +6,13 @@ step starts from a short plan and a lost executor only repeats that step.
 Merges run as Structured Streaming queries over the raw increment tables
 with ``foreachBatch`` and ``availableNow``: micro-batch ``e`` of a feed's
 merge reads the newest version of the clean table below ``e + 1`` and
-writes version ``e + 1``. A batch that is retried after a failure rewrites
-the same version and the same quarantine partition, and the checkpoint
-guarantees that no committed batch is delivered again, so a restart
-applies each increment row once.
+writes version ``e + 1``: for orders and scans only what changed. A batch that
+is retried after a failure rewrites the same version and the same quarantine
+partition, and the checkpoint guarantees that no committed batch is delivered
+again, so a restart applies each increment row once.
+
+Readers see the tables of the last complete load, whatever a running or
+interrupted refresh has written since.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from dockflow.operators import anomalies, cleansing, kpis, scd2, upserts
 from dockflow.operators.lifecycle import order_lifecycle
 from dockflow.plans.loads import FIRST_RUN_DATE, REFRESH_RUN_DATE, midnight
 from dockflow.sources.feeds import feed_path, stream_feed
+from dockflow.sources.releases import BASE, ChangingTable, Part, Release, Releases
 from dockflow.sources.warehouse import Warehouse, ensure_checkpoint_dir
 
 LOAD_ID = "load_id"
@@ -43,6 +47,11 @@ DIMENSIONS = {
     "dim_customers": ("customers", "customer_id", "customer_sk", ["city", "segment"]),
     "dim_employees": ("employees", "employee_id", "employee_sk", ["role"]),
 }
+# Clean tables that merges change in place of rewriting them, and their keys.
+CHANGING = {"orders": "order_id", "events": "event_id"}
+# Replaced table versions stay this long for readers that began on them.
+KEEP_REPLACED = dt.timedelta(days=1)
+
 REPORTED = [
     *RAW_TABLES,
     *CLEAN_TABLES,
@@ -79,14 +88,26 @@ def _landed(feed: str) -> T.StructType:
 class Pipeline:
     """Jobs over one warehouse root, fed from one folder of feed tables.
 
-    Feeds arrive as Parquet or, with ``fmt="csv"``, as delimited text.
+    Feeds arrive as Parquet or, with ``fmt="csv"``, as delimited text. Table
+    versions out of use for ``keep_replaced`` are removed when a load is published.
     """
 
-    def __init__(self, spark: SparkSession, feeds_folder: str, root: str, fmt: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        feeds_folder: str,
+        root: str,
+        fmt: str = "parquet",
+        keep_replaced: dt.timedelta = KEEP_REPLACED,
+    ):
         self.spark = spark
         self.folder = feeds_folder
         self.fmt = fmt
+        self.keep_replaced = keep_replaced
         self.wh = Warehouse(spark, root)
+        self.changing = {f: ChangingTable(self.wh, f, key) for f, key in CHANGING.items()}
+        keys = {t: CHANGING[f] for t, f in PUBLISHED.items() if f in CHANGING}
+        self.releases = Releases(self.wh, keys)
         ensure_checkpoint_dir(spark)
 
     # Raw layer.
@@ -154,13 +175,9 @@ class Pipeline:
 
     def clean(self, feed: str, version: int | None = None) -> DataFrame:
         """A clean table, scans replayed onto that version included."""
-        if version is None:
-            version = self.wh.latest_version(f"clean/{feed}")
-        rows = self.wh.read_version(f"clean/{feed}", version)
-        replays = ["replays", feed, f"onto={version}"]
-        if self.wh.exists(*replays):
-            rows = rows.unionByName(self.wh.read(*replays).select(*rows.columns))
-        return rows
+        if feed in self.changing:
+            return self.changing[feed].read(version)
+        return self.wh.read_version(f"clean/{feed}", version)
 
     def quarantine(self, df: DataFrame, feed: str, stage: str, batch: int) -> None:
         """Write rejected rows of a feed as one (stage, batch) partition of quarantine."""
@@ -190,38 +207,42 @@ class Pipeline:
         """Take scans out of quarantine whose order has become known since.
 
         They join the clean scans, unless a scan with their id is loaded
-        already, and the published tables follow. Both the clean table and the
+        already, and a new release follows. Both the clean table and the
         quarantine are read through the one folder written here, so a stop
         never leaves a scan in both or in neither.
         """
-        events = self.clean("events")
         known = self.quarantined("events").where(F.col("reason") == "order_unknown")
         known = known.drop("reason").distinct()
-        for column, parents in (("order_id", self.clean("orders")), ("employee_id", self.clean("employees"))):
+        for column, parents in (("order_id", self.changing["orders"].rows()), ("employee_id", self.clean("employees"))):
             keys = parents.select(F.col(column).alias("_parent"))
             known = known.join(keys, F.col(column) == F.col("_parent"), "left_semi")
-        loaded = events.select(F.col("event_id").alias("_loaded"))
+        loaded = self.changing["events"].rows().select(F.col("event_id").alias("_loaded"))
         known = known.join(loaded, F.col("event_id") == F.col("_loaded"), "left_anti")
-        version = self.wh.latest_version("clean/events")
+        version = self.changing["events"].version()
         replay = ["replays", "events", f"onto={version}", f"run=r-{uuid.uuid4().hex}"]
         self.wh.write(known, *replay)
-        self.publish()
         self.detect(run_date)
+        self.publish()
         return self.wh.read(*replay)
 
-    def first_clean(self) -> None:
-        """Clean the landed master feeds into version 0, quarantining rejects."""
-        raw = {f: self.raw_master(f) for f in schemas.FEED_ORDER}
+    def first_clean(self, feeds: list[str] | None = None) -> None:
+        """Clean the landed master feeds into version 0, quarantining rejects.
+
+        Orders are checked against the raw customers, scans against the raw orders
+        and employees, so those must be landed too.
+        """
+        raw = self.raw_master
         rules = {
-            "orders": cleansing.order_rules(raw["customers"]),
-            "customers": cleansing.customer_rules(),
-            "employees": cleansing.employee_rules(),
-            "inventory": cleansing.inventory_rules(),
-            "events": cleansing.event_rules(raw["orders"], raw["employees"]),
+            "orders": lambda: cleansing.order_rules(raw("customers")),
+            "customers": cleansing.customer_rules,
+            "employees": cleansing.employee_rules,
+            "inventory": cleansing.inventory_rules,
+            "events": lambda: cleansing.event_rules(raw("orders"), raw("employees")),
         }
+
         def clean_one(feed: str) -> None:
             # One pass decides every row; both outputs are written from it.
-            judged = cleansing.classify(raw[feed], rules[feed]).persist()
+            judged = cleansing.classify(raw(feed), rules[feed]()).persist()
             try:
                 ok = judged.where(F.col("reason").isNull()).drop("reason")
                 self.wh.write_version(ok, f"clean/{feed}", 0)
@@ -229,21 +250,35 @@ class Pipeline:
             finally:
                 judged.unpersist()
 
-        run_together([lambda f=feed: clean_one(f) for feed in schemas.FEED_ORDER])
+        run_together([lambda f=feed: clean_one(f) for feed in feeds or schemas.FEED_ORDER])
 
     # Published layer.
 
+    def _parts(self, table: str) -> list[Part]:
+        """The folders of the newest version of a table that is published."""
+        feed = PUBLISHED.get(table)
+        if feed in self.changing:
+            return self.changing[feed].parts()
+        stored = f"clean/{feed}" if feed else f"gold/{table}"
+        version = self.wh.latest_version(stored)
+        return [Part(BASE, f"{stored}/version={version}", version)] if version is not None else []
+
     def publish(self) -> None:
-        """Replace the published facts and stock list by the newest clean tables."""
-        run_together(
-            [
-                lambda t=table, f=feed: self.wh.write(self.clean(f), "gold", t)
-                for table, feed in PUBLISHED.items()
-            ]
-        )
+        """Make the newest facts, stock list, dimensions, lifecycle and findings the ones
+        that readers see, all at once and without copying them."""
+        names = [*PUBLISHED, *DIMENSIONS, "order_lifecycle", "anomalies"]
+        tables = {name: self._parts(name) for name in names}
+        self.releases.publish({k: v for k, v in tables.items() if v}, self.keep_replaced)
+
+    def release(self) -> Release:
+        """The published tables as they are now; later loads don't change them."""
+        found = self.releases.latest()
+        if found is None:
+            raise FileNotFoundError(f"{self.wh.root}: nothing is published")
+        return found
 
     def published(self, table: str) -> DataFrame:
-        return self.wh.read("gold", table)
+        return self.release().table(table)
 
     def dimension(self, name: str, version: int | None = None) -> DataFrame:
         return self.wh.read_version(f"gold/{name}", version)
@@ -278,24 +313,27 @@ class Pipeline:
         run_together([lambda n=name: version(n) for name in names or list(DIMENSIONS)])
 
     def detect(self, run_date: dt.date) -> None:
-        """Rebuild the lifecycle and the findings table from the published tables.
+        """Rebuild the lifecycle and the findings from the clean tables, for the next release.
 
-        The findings table is overwritten as a whole: no history is kept.
+        Findings are rebuilt as a whole; of earlier ones only counts are kept.
         """
-        orders, events = self.published("fact_orders"), self.published("fact_events")
+        orders, events = self.clean("orders"), self.clean("events")
         lifecycle = order_lifecycle(orders, events)
         found = anomalies.all_anomalies(
-            lifecycle, events, self.published("dim_inventory"), midnight(run_date)
+            lifecycle, events, self.clean("inventory"), midnight(run_date)
         )
-        # All are derived from the published tables alone, so they are
+        last = self.releases.latest()
+        version = last.number + 1 if last else 0
+        # Both are derived from the clean tables alone, so they are
         # written as concurrent jobs.
         run_together(
             [
-                lambda: self.wh.write(lifecycle, "gold", "order_lifecycle"),
-                lambda: self.wh.write(found, "gold", "anomalies"),
+                lambda: self.wh.write_version(lifecycle, "gold/order_lifecycle", version),
+                lambda: self.wh.write_version(found, "gold/anomalies", version),
             ]
         )
-        counts = self.published("anomalies").groupBy("issue_type", "id").count()
+        found = self.wh.read_version("gold/anomalies", version)
+        counts = found.groupBy("issue_type", "id").count()
         self.wh.write_partition(counts, "gold/finding_counts", run_date=run_date)
 
     def finding_changes(self, earlier: dt.date, later: dt.date) -> DataFrame:
@@ -310,14 +348,9 @@ class Pipeline:
 
     def store_kpis(self, run_date: dt.date) -> DataFrame:
         """The five KPIs of the tables now published, kept under the run date."""
-        found = kpis.all_kpis(
-            self.published("order_lifecycle"),
-            self.published("fact_events"),
-            self.dimension("dim_employees"),
-            self.published("dim_inventory"),
-            self.published("anomalies"),
-            self.published("fact_orders"),
-        )
+        names = ["order_lifecycle", "fact_events", "dim_employees", "dim_inventory", "anomalies", "fact_orders"]
+        release = self.release()
+        found = kpis.all_kpis(*[release.table(name) for name in names])
         self.wh.write_partition(found, "gold/kpis", run_date=run_date)
         stored = self.wh.read("gold", "kpis", f"run_date={run_date}")
         return stored.select(date_lit(run_date).alias("run_date"), "*")
@@ -327,9 +360,9 @@ class Pipeline:
     def initial_load(self, run_date: dt.date = FIRST_RUN_DATE) -> DataFrame:
         self.land_masters()
         self.first_clean()
-        self.publish()
         self.first_dimensions(run_date)
         self.detect(run_date)
+        self.publish()
         return self.table_counts()
 
     def land_masters(self, feeds: list[str] | None = None) -> None:
@@ -386,47 +419,63 @@ class Pipeline:
     def merge_inventory(self) -> None:
         self._versioned_merge("inventory", upserts.merge_inventory)
 
+    def _changing_merge(
+        self,
+        feed: str,
+        merge: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame, DataFrame]],
+    ) -> None:
+        """As ``_versioned_merge``, but reads only the table's keys and writes only changes."""
+        table = self.changing[feed]
+
+        def step(changes: DataFrame, epoch: int) -> None:
+            keys = table.rows(table.version(below=epoch + 1)).select(table.key)
+            updates, inserts, rejected = merge(keys, changes.select(*schemas.columns(feed)))
+            table.write_changes(updates, inserts, epoch + 1)
+            self.quarantine(rejected, feed, "merge", epoch)
+
+        self._merge_stream(feed, step)
+
     def merge_orders(self, customers_version: int | None = None) -> None:
         """Merge order changes; customers are the newest clean customers unless
         a version is pinned."""
-        self._versioned_merge(
+        self._changing_merge(
             "orders",
-            lambda t, c: upserts.merge_orders(t, c, self.clean("customers", customers_version)),
+            lambda k, c: upserts.order_changes(k, c, self.clean("customers", customers_version)),
         )
 
-    def merge_events(self, employees_version: int | None = None, strict: bool = False) -> None:
-        """Merge scan changes against the just merged orders and the employees.
-
-        Changes of one scan that disagree are quarantined; with ``strict`` they
-        stop the merge.
-        """
-        self._versioned_merge(
+    def merge_events(self, employees_version: int | None = None) -> None:
+        """Merge scan changes against the just merged orders and the employees."""
+        self._changing_merge(
             "events",
-            lambda t, c: upserts.merge_events(
-                t, c, self.clean("orders"), self.clean("employees", employees_version), strict
+            lambda k, c: upserts.event_changes(
+                k, c, self.changing["orders"].rows(), self.clean("employees", employees_version)
             ),
         )
 
     def refresh(self, run_date: dt.date = REFRESH_RUN_DATE, load: str = "inc") -> DataFrame:
         """One scheduled refresh from the feeds' ``load`` tables, each step run to
-        completion before the next."""
+        completion before the next. Readers see nothing of it before the last step."""
+        self.merge_increments(load)
+        self.version_dimensions(run_date)
+        self.detect(run_date)
+        self.publish()
+        return self.table_counts()
+
+    def merge_increments(self, load: str = "inc") -> None:
+        """Land increments and merge them into the clean tables."""
         self.land_increments(load=load)
         # The three parent feeds are independent; orders need the merged
         # customers and scans the merged orders and employees.
         run_together([self.merge_customers, self.merge_employees, self.merge_inventory])
         self.merge_orders()
         self.merge_events()
-        self.publish()
-        self.version_dimensions(run_date)
-        self.detect(run_date)
-        return self.table_counts()
 
     def bronze_to_silver(self) -> DataFrame:
         """Merge only the order and scan change streams, validating against the
         clean customers and employees of the first load."""
         self.land_increments(["orders", "events"])
         self.merge_orders(customers_version=0)
-        self.merge_events(employees_version=0, strict=True)
+        self.merge_events(employees_version=0)
         return self.table_counts(["orders_clean", "events_clean"])
 
     # Reporting.

@@ -9,9 +9,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.operators import kpis
 from dockflow.operators.scd2 import with_version_then
 from dockflow.plans.loads import FIRST_RUN_DATE, REFRESH_RUN_DATE, second_refresh_sql
+from dockflow.plans.operations import KPI_CARDS_REFRESHED_SQL, KPI_CARDS_SQL
 from dockflow.plans.pipeline import Pipeline
+from dockflow.sources.releases import Release
 from dockflow.sources.warehouse import new_root
 
 SECOND_REFRESH_DATE = dt.date(2024, 7, 21)
@@ -100,6 +103,27 @@ def reprocess_quarantined_events(spark: SparkSession, folder: str) -> DataFrame:
     return pipe.replay_events(SECOND_REFRESH_DATE)
 
 
+def read_during_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The overview cards as readers see them before a refresh, while it stands still
+    half done, and after its restart."""
+    root = new_root(spark, "read_during_refresh")
+    pipe = Pipeline(spark, folder, root)
+    pipe.initial_load()
+    before = release_cards(pipe.release(), "before")
+    pipe.merge_increments()  # orders and scans are written, findings are not
+    restarted = Pipeline(spark, folder, root)
+    stopped = release_cards(restarted.release(), "stopped")
+    restarted.refresh()
+    after = release_cards(restarted.release(), "after")
+    # All three are computed now, the first two from tables that are no longer the newest.
+    return before.unionByName(stopped).unionByName(after)
+
+
+def release_cards(release: Release, moment: str) -> DataFrame:
+    tables = [release.table(t) for t in ("order_lifecycle", "fact_orders", "dim_inventory", "anomalies")]
+    return kpis.kpi_cards(*tables).select(F.lit(moment).alias("moment"), "*")
+
+
 # Reference SQL (DuckDB) of the jobs above.
 
 REFRESH_TWICE_SQL = second_refresh_sql("""
@@ -123,6 +147,12 @@ FROM (
 ) f GROUP BY run_date, issue_type, id
 """)
 
+READ_DURING_REFRESH_SQL = f"""
+SELECT 'before' AS moment, * FROM ({KPI_CARDS_SQL}) a
+UNION ALL SELECT 'stopped', * FROM ({KPI_CARDS_SQL}) b
+UNION ALL SELECT 'after', * FROM ({KPI_CARDS_REFRESHED_SQL}) c
+"""
+
 ORDER_CUSTOMER_HISTORY_SQL = second_refresh_sql("""
 SELECT o.order_id, o.customer_id, o.order_date, o.order_value, v.city, v.segment, v.effective_date
 FROM twice_orders o LEFT JOIN (

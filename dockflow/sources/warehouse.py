@@ -3,7 +3,9 @@
     <root>/raw/<feed>_master      landed rows and their source file (load_id),
     <root>/raw/<feed>_inc         partitioned by landing batch
     <root>/clean/<feed>           partitioned by version
-    <root>/gold/<table>           published copies; dimensions by version
+    <root>/changes/<feed>         changes since a clean version (see ``releases``)
+    <root>/gold/<table>           dimensions, lifecycle and findings by version
+    <root>/gold/releases          which folders make up the published tables
     <root>/gold/finding_counts    findings per kind and id, by run date
     <root>/gold/kpis              KPIs after each load, by run date
     <root>/quarantine/<feed>      partitioned by stage and batch
@@ -19,6 +21,7 @@ are idempotent.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import tempfile
 import uuid
@@ -75,6 +78,9 @@ class Warehouse:
     # Versions known to this process, per table; filled from the file listing
     # on first use (e.g. after a restart) and kept current by write_version.
     _known: dict[str, set[int]] = field(default_factory=dict, repr=False)
+    # Version folders that this process wrote, and when it replaced some of them.
+    _written: set[str] = field(default_factory=set, repr=False)
+    _replaced: dict[str, dt.datetime] = field(default_factory=dict, repr=False)
     _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     def path(self, *parts: str) -> str:
@@ -123,7 +129,13 @@ class Warehouse:
                     self._known[table] = found
             return sorted(self._known.get(table, set()))
 
-    def latest_version(self, table: str, below: int | None = None) -> int | None:
+    def latest_version(
+        self, table: str, below: int | None = None, fresh: bool = False
+    ) -> int | None:
+        """The newest version; ``fresh`` also sees what other processes wrote."""
+        if fresh:
+            with self._lock:
+                self._known.pop(table, None)
         vs = [v for v in self.versions(table) if below is None or v < below]
         return vs[-1] if vs else None
 
@@ -132,6 +144,7 @@ class Warehouse:
         self.write_partition(df, table, version=version)
         with self._lock:
             self._known.setdefault(table, set()).add(version)
+            self._written.add(f"{table}/version={version}")
 
     def read_version(self, table: str, version: int | None = None) -> DataFrame:
         if version is None:
@@ -139,3 +152,24 @@ class Warehouse:
             if version is None:
                 raise FileNotFoundError(f"{self.path(table)} has no version")
         return self.spark.read.parquet(self.path(table, f"version={version}"))
+
+    # Removal of what later versions have replaced.
+
+    def replaced(self, folders: set[str]) -> None:
+        """Note that version folders are out of use from now on."""
+        for folder in folders & self._written:
+            self._replaced.setdefault(folder, dt.datetime.now())
+
+    def remove_replaced(self, after: dt.timedelta, used: set[str]) -> None:
+        """Remove folders that this process wrote and replaced at least ``after`` ago."""
+        for folder, since in list(self._replaced.items()):
+            if folder in used:  # in use again, for example after a retried merge
+                del self._replaced[folder]
+            elif dt.datetime.now() - since >= after:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(folder))
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                table, version = folder.rsplit("/version=", 1)
+                with self._lock:
+                    self._known.get(table, set()).discard(int(version))
+                    self._written.discard(folder)
+                del self._replaced[folder]

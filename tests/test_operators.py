@@ -378,9 +378,12 @@ def test_hot_buyers_are_split_in_the_join_that_cleans_orders(spark, small, tmp_p
         ids.repartition(8).write.parquet(f"{tmp_path}/orders")
         buyers = spark.range(500).withColumnRenamed("id", "customer_id")
         rule = cleansing.ParentRule("unknown buyer", "customer_id", buyers, "customer_id")
-        kept = cleansing.accepted(spark.read.parquet(f"{tmp_path}/orders"), [rule])
-        assert len(kept.collect()) == 20_000
-        assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()
+        orders = spark.read.parquet(f"{tmp_path}/orders")
+        judged = cleansing.classify(orders, [rule])
+        for checked in (cleansing.accepted(orders, [rule]), judged):
+            assert len(checked.collect()) == 20_000
+            assert "skew=true" in checked._jdf.queryExecution().executedPlan().toString()
+        assert judged.where("reason is not null").count() == 0
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -38,10 +38,11 @@ def test_refresh_rerun_changes_nothing(spark, small):
     pipe = Pipeline(spark, small, new_root(spark, "test_rerun"))
     pipe.initial_load()
     first = sorted(pipe.refresh().collect())
-    versions = pipe.wh.versions("clean/orders")
+    orders = pipe.changing["orders"]
+    parts = orders.parts()
     second = sorted(pipe.refresh().collect())
     assert first == second
-    assert pipe.wh.versions("clean/orders") == versions == [0, 1]
+    assert orders.parts() == parts and orders.version() == 1
 
 
 def test_stream_throughput_equals_batch_count(spark, small):
