@@ -113,15 +113,28 @@ def all_anomalies(
     detected_at: str | dt.datetime,
 ) -> DataFrame:
     """Union of the five rules; nothing is de-duplicated."""
+    orders = order_findings(lifecycle, events, detected_at)
+    return orders.unionByName(other_findings(events, inventory, detected_at))
+
+
+def order_findings(
+    lifecycle: DataFrame, events: DataFrame, detected_at: str | dt.datetime
+) -> DataFrame:
+    """The three rules that judge every order by itself."""
     return (
         sla_breaches(lifecycle, detected_at)
         .unionByName(mispicks(events, detected_at))
-        .unionByName(workload_outliers(events, detected_at))
-        .unionByName(over_reserved(inventory, detected_at))
         .unionByName(sequence_errors(events, detected_at))
     )
 
 
+def other_findings(
+    events: DataFrame, inventory: DataFrame, detected_at: str | dt.datetime
+) -> DataFrame:
+    """Employees against the average of all, and stock records."""
+    return workload_outliers(events, detected_at).unionByName(over_reserved(inventory, detected_at))
+
+
 def anomaly_detail(anomalies: DataFrame) -> DataFrame:
     """Findings with the kind of entity named and the number of occurrences."""
     entity = F.lit(None).cast("string")

@@ -81,7 +81,7 @@ def anomalies_all(spark: SparkSession, folder: str) -> DataFrame:
     pipe.land_masters()
     pipe.first_clean()
     pipe.detect(FirstLoad(spark, folder).run_date)
-    pipe.publish()
+    pipe.publish(FirstLoad(spark, folder).run_date)
     return pipe.published("anomalies")
 
 

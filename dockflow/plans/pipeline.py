@@ -28,12 +28,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql import types as T
 
 from dockflow import schemas
-from dockflow.functions.columns import date_lit
+from dockflow.functions.columns import date_lit, id_text, ntz
 from dockflow.operators import anomalies, cleansing, kpis, scd2, upserts
 from dockflow.operators.lifecycle import order_lifecycle
 from dockflow.plans.loads import FIRST_RUN_DATE, REFRESH_RUN_DATE, midnight
 from dockflow.sources.feeds import feed_path, stream_feed
-from dockflow.sources.releases import BASE, ChangingTable, Part, Release, Releases
+from dockflow.sources.releases import (
+    BASE,
+    REPLACED,
+    UPDATES,
+    ChangingTable,
+    Part,
+    Release,
+    Releases,
+)
 from dockflow.sources.warehouse import Warehouse, ensure_checkpoint_dir
 
 LOAD_ID = "load_id"
@@ -49,6 +57,8 @@ DIMENSIONS = {
 }
 # Clean tables that merges change in place of rewriting them, and their keys.
 CHANGING = {"orders": "order_id", "events": "event_id"}
+# Tables derived from them order by order, and their keys.
+DERIVED = {"order_lifecycle": "order_id", "order_findings": "id"}
 # Replaced table versions stay this long for readers that began on them.
 KEEP_REPLACED = dt.timedelta(days=1)
 
@@ -85,6 +95,14 @@ def _landed(feed: str) -> T.StructType:
     return T.StructType([*schemas.FEEDS[feed][0], *extra])
 
 
+def released(release: Release, table: str) -> DataFrame:
+    """A published table as one load left it; findings carry the time of that load."""
+    if table != "anomalies":
+        return release.table(table)
+    found = release.table("order_findings").unionByName(release.table("other_findings"))
+    return found.select("*", ntz(midnight(release.as_of)).alias("detected_at"))
+
+
 class Pipeline:
     """Jobs over one warehouse root, fed from one folder of feed tables.
 
@@ -106,7 +124,10 @@ class Pipeline:
         self.keep_replaced = keep_replaced
         self.wh = Warehouse(spark, root)
         self.changing = {f: ChangingTable(self.wh, f, key) for f, key in CHANGING.items()}
-        keys = {t: CHANGING[f] for t, f in PUBLISHED.items() if f in CHANGING}
+        self.derived = {
+            t: ChangingTable(self.wh, t, key, layer="gold", change=REPLACED) for t, key in DERIVED.items()
+        }
+        keys = DERIVED | {t: CHANGING[f] for t, f in PUBLISHED.items() if f in CHANGING}
         self.releases = Releases(self.wh, keys)
         ensure_checkpoint_dir(spark)
 
@@ -222,7 +243,7 @@ class Pipeline:
         replay = ["replays", "events", f"onto={version}", f"run=r-{uuid.uuid4().hex}"]
         self.wh.write(known, *replay)
         self.detect(run_date)
-        self.publish()
+        self.publish(run_date)
         return self.wh.read(*replay)
 
     def first_clean(self, feeds: list[str] | None = None) -> None:
@@ -259,16 +280,18 @@ class Pipeline:
         feed = PUBLISHED.get(table)
         if feed in self.changing:
             return self.changing[feed].parts()
+        if table in self.derived:
+            return self.derived[table].parts() if self.derived[table].version() is not None else []
         stored = f"clean/{feed}" if feed else f"gold/{table}"
         version = self.wh.latest_version(stored)
         return [Part(BASE, f"{stored}/version={version}", version)] if version is not None else []
 
-    def publish(self) -> None:
+    def publish(self, run_date: dt.date | None = None) -> None:
         """Make the newest facts, stock list, dimensions, lifecycle and findings the ones
         that readers see, all at once and without copying them."""
-        names = [*PUBLISHED, *DIMENSIONS, "order_lifecycle", "anomalies"]
+        names = [*PUBLISHED, *DIMENSIONS, *DERIVED, "other_findings"]
         tables = {name: self._parts(name) for name in names}
-        self.releases.publish({k: v for k, v in tables.items() if v}, self.keep_replaced)
+        self.releases.publish({k: v for k, v in tables.items() if v}, self.keep_replaced, run_date)
 
     def release(self) -> Release:
         """The published tables as they are now; later loads don't change them."""
@@ -278,7 +301,7 @@ class Pipeline:
         return found
 
     def published(self, table: str) -> DataFrame:
-        return self.release().table(table)
+        return released(self.release(), table)
 
     def dimension(self, name: str, version: int | None = None) -> DataFrame:
         return self.wh.read_version(f"gold/{name}", version)
@@ -313,29 +336,59 @@ class Pipeline:
         run_together([lambda n=name: version(n) for name in names or list(DIMENSIONS)])
 
     def detect(self, run_date: dt.date) -> None:
-        """Rebuild the lifecycle and the findings from the clean tables, for the next release.
+        """Bring the lifecycle and the findings up to date, for the next release.
 
-        Findings are rebuilt as a whole; of earlier ones only counts are kept.
+        Only orders that were changed or scanned since the last release are judged
+        anew. Employees are measured by the average of all, so they are always, from
+        their numbers of scans. Of earlier findings only counts are kept.
         """
+        last, at = self.releases.latest(), midnight(run_date)
+        version = last.number + 1 if last else 0
         orders, events = self.clean("orders"), self.clean("events")
+        touched = None
+        if last and "order_lifecycle" in last.tables:
+            self.wh.write_version(self._touched_orders(last), "gold/touched_orders", version)
+            touched = self.wh.read_version("gold/touched_orders", version)
+            mine = touched.withColumnRenamed("order_id", "_touched")
+            same = F.col("order_id").eqNullSafe(F.col("_touched"))
+            orders, events = orders.join(mine, same, "left_semi"), events.join(mine, same, "left_semi")
+
+        def derive(table: str, rows: DataFrame, replaced: DataFrame | None) -> None:
+            if replaced is None:
+                self.wh.write_version(rows, f"gold/{table}", version)
+            else:
+                self.derived[table].write_changes(replaced, rows, version)
+
         lifecycle = order_lifecycle(orders, events)
-        found = anomalies.all_anomalies(
-            lifecycle, events, self.clean("inventory"), midnight(run_date)
-        )
-        last = self.releases.latest()
-        version = last.number + 1 if last else 0
-        # Both are derived from the clean tables alone, so they are
-        # written as concurrent jobs.
+        found = anomalies.order_findings(lifecycle, events, at).drop("detected_at")
+        names = None if touched is None else touched.select(id_text("order_id").alias("id"))
+        others = anomalies.other_findings(self.changing["events"].rows(), self.clean("inventory"), at)
         run_together(
             [
-                lambda: self.wh.write_version(lifecycle, "gold/order_lifecycle", version),
-                lambda: self.wh.write_version(found, "gold/anomalies", version),
+                lambda: derive("order_lifecycle", lifecycle, touched),
+                lambda: derive("order_findings", found, names),
+                lambda: self.wh.write_version(others.drop("detected_at"), "gold/other_findings", version),
             ]
         )
-        found = self.wh.read_version("gold/anomalies", version)
-        counts = found.groupBy("issue_type", "id").count()
+        every = self.derived["order_findings"].read().unionByName(
+            self.wh.read_version("gold/other_findings", version)
+        )
+        counts = every.groupBy("issue_type", "id").count()
         self.wh.write_partition(counts, "gold/finding_counts", run_date=run_date)
 
+    def _touched_orders(self, last: Release) -> DataFrame:
+        """order_id of every order that changed, or whose scans did, since a release."""
+        touched = self.spark.createDataFrame([], "order_id long")
+        for table, feed in (("fact_orders", "orders"), ("fact_events", "events")):
+            for part in self.changing[feed].changed_since(last.tables[table]):
+                rows = self.wh.read(part.folder)
+                if part.role == UPDATES and feed == "events":  # these name scans only
+                    ids = rows.select(F.col("event_id").alias("_changed"))
+                    scans = self.changing["events"].rows()
+                    rows = scans.join(ids, F.col("event_id") == F.col("_changed"), "left_semi")
+                touched = touched.unionByName(rows.select("order_id"))
+        return touched.distinct()
+
     def finding_changes(self, earlier: dt.date, later: dt.date) -> DataFrame:
         """Findings that are new, still open or resolved between two run dates.
 
@@ -350,7 +403,7 @@ class Pipeline:
         """The five KPIs of the tables now published, kept under the run date."""
         names = ["order_lifecycle", "fact_events", "dim_employees", "dim_inventory", "anomalies", "fact_orders"]
         release = self.release()
-        found = kpis.all_kpis(*[release.table(name) for name in names])
+        found = kpis.all_kpis(*[released(release, name) for name in names])
         self.wh.write_partition(found, "gold/kpis", run_date=run_date)
         stored = self.wh.read("gold", "kpis", f"run_date={run_date}")
         return stored.select(date_lit(run_date).alias("run_date"), "*")
@@ -362,7 +415,7 @@ class Pipeline:
         self.first_clean()
         self.first_dimensions(run_date)
         self.detect(run_date)
-        self.publish()
+        self.publish(run_date)
         return self.table_counts()
 
     def land_masters(self, feeds: list[str] | None = None) -> None:
@@ -458,7 +511,7 @@ class Pipeline:
         self.merge_increments(load)
         self.version_dimensions(run_date)
         self.detect(run_date)
-        self.publish()
+        self.publish(run_date)
         return self.table_counts()
 
     def merge_increments(self, load: str = "inc") -> None:

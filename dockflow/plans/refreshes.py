@@ -13,7 +13,7 @@ from dockflow.operators import kpis
 from dockflow.operators.scd2 import with_version_then
 from dockflow.plans.loads import FIRST_RUN_DATE, REFRESH_RUN_DATE, second_refresh_sql
 from dockflow.plans.operations import KPI_CARDS_REFRESHED_SQL, KPI_CARDS_SQL
-from dockflow.plans.pipeline import Pipeline
+from dockflow.plans.pipeline import Pipeline, released
 from dockflow.sources.releases import Release
 from dockflow.sources.warehouse import new_root
 
@@ -120,7 +120,7 @@ def read_during_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def release_cards(release: Release, moment: str) -> DataFrame:
-    tables = [release.table(t) for t in ("order_lifecycle", "fact_orders", "dim_inventory", "anomalies")]
+    tables = [released(release, t) for t in ("order_lifecycle", "fact_orders", "dim_inventory", "anomalies")]
     return kpis.kpi_cards(*tables).select(F.lit(moment).alias("moment"), "*")
 
 

@@ -7,6 +7,8 @@ A merge into a table of millions of rows touches few of them, so it stores only
     changes/<feed>/updates/...    new values, one row per key that a later version changed
 
 Reading joins them. After some merges the joined table is written as the next base.
+Tables derived from these, such as the lifecycle, store the keys whose rows were computed
+anew in place of updates; earlier rows with these keys no longer count.
 
 A release is a list of the folders that make up each published table. It is one small
 file, so it appears at once, and no table is copied to publish it.
@@ -28,13 +30,14 @@ from dockflow.sources.warehouse import Warehouse
 #: Merges after which a table is written whole again.
 COMPACT_AFTER = 12
 
-BASE, INSERTS, UPDATES = "base", "inserts", "updates"
-_RELEASE = "table_name string, role string, folder string, version int"
+BASE, INSERTS, UPDATES, REPLACED = "base", "inserts", "updates", "replaced"
+_RELEASE = "table_name string, role string, folder string, version int, as_of date"
 
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of a table: its base, rows added since, or new values of known keys."""
+    """A folder of a table: its base, rows added since, new values of known keys, or
+    keys whose earlier rows were replaced."""
 
     role: str
     folder: str
@@ -47,16 +50,19 @@ def read_parts(wh: Warehouse, parts: list[Part], key: str | None = None) -> Data
     A key's rows all come from one version, and updates only exist for keys that were
     known by then, so an update belongs to every row with its key.
     """
-    folders = {role: [p for p in parts if p.role == role] for role in (BASE, INSERTS, UPDATES)}
-    rows = wh.read(folders[BASE][0].folder)
-    for part in folders[INSERTS]:
-        rows = rows.unionByName(wh.read(part.folder).select(*rows.columns))
+    folders = {
+        role: [p for p in parts if p.role == role] for role in (BASE, INSERTS, UPDATES, REPLACED)
+    }
+    rows = _together(wh, folders[BASE] + folders[INSERTS])
+    if folders[REPLACED]:
+        gone = _together(wh, folders[REPLACED]).groupBy(F.col(key).alias("_key"))
+        gone = gone.agg(F.max("_version").alias("_gone"))
+        rows = rows.join(gone, F.col(key).eqNullSafe(F.col("_key")), "left")
+        rows = rows.where("_gone is null or _version >= _gone").drop("_key", "_gone")
+    rows = rows.drop("_version")
     if not folders[UPDATES]:
         return rows
-    updates = None
-    for part in folders[UPDATES]:
-        one = wh.read(part.folder).withColumn("_version", F.lit(part.version))
-        updates = one if updates is None else updates.unionByName(one)
+    updates = _together(wh, folders[UPDATES])
     if len(folders[UPDATES]) > 1:
         values = [c for c in updates.columns if c not in (key, "_version")]
         latest = updates.groupBy(key).agg(F.max_by(F.struct(*values), "_version").alias("_latest"))
@@ -64,17 +70,38 @@ def read_parts(wh: Warehouse, parts: list[Part], key: str | None = None) -> Data
     return apply_updates(rows, updates.drop("_version"), key)
 
 
+def _together(wh: Warehouse, parts: list[Part]) -> DataFrame:
+    """The rows of some parts, with the ``_version`` each came with."""
+    frames = [wh.read(p.folder).withColumn("_version", F.lit(p.version)) for p in parts]
+    out = frames[0]
+    for rows in frames[1:]:
+        out = out.unionByName(rows.select(*out.columns))
+    return out
+
+
 class ChangingTable:
-    """A versioned clean table to which merges add small changes."""
+    """A versioned table that is changed without being written anew.
+
+    Changes are inserts with ``UPDATES``, for clean tables, or with ``REPLACED`` keys,
+    for tables derived from them.
+    """
 
-    def __init__(self, wh: Warehouse, feed: str, key: str, compact_after: int = COMPACT_AFTER):
-        self.wh, self.feed, self.key, self.compact_after = wh, feed, key, compact_after
-        self.base = f"clean/{feed}"
-        self.changes = {role: f"changes/{feed}/{role}" for role in (INSERTS, UPDATES)}
+    def __init__(
+        self,
+        wh: Warehouse,
+        name: str,
+        key: str,
+        compact_after: int = COMPACT_AFTER,
+        layer: str = "clean",
+        change: str = UPDATES,
+    ):
+        self.wh, self.name, self.key, self.compact_after = wh, name, key, compact_after
+        self.base, self.change = f"{layer}/{name}", change
+        self.changes = {role: f"changes/{name}/{role}" for role in (INSERTS, change)}
 
     def version(self, below: int | None = None) -> int | None:
         """The newest version, of those below a given one."""
-        found = [self.wh.latest_version(t, below) for t in (self.base, self.changes[UPDATES])]
+        found = [self.wh.latest_version(t, below) for t in (self.base, self.changes[self.change])]
         return max((v for v in found if v is not None), default=None)
 
     def parts(self, version: int | None = None, base_below: int | None = None) -> list[Part]:
@@ -90,12 +117,24 @@ class ChangingTable:
             parts += [Part(role, f"{table}/version={v}", v) for v in later]
         for onto, run in self._replays():
             if base <= onto <= version:
-                parts.append(Part(INSERTS, f"replays/{self.feed}/onto={onto}/run={run}", onto))
+                parts.append(Part(INSERTS, f"replays/{self.name}/onto={onto}/run={run}", onto))
         return parts
 
+    def changed_since(self, before: list[Part]) -> list[Part]:
+        """The changes that are newer than the given parts of this table."""
+        last, known = max(p.version for p in before), {p.folder for p in before}
+        parts = [
+            Part(role, f"{table}/version={v}", v)
+            for role, table in self.changes.items()
+            for v in self.wh.versions(table)
+            if v > last
+        ]
+        replays = [p for p in self.parts() if p.folder.startswith("replays/")]
+        return parts + [p for p in replays if p.folder not in known]
+
     def _replays(self) -> list[tuple[int, str]]:
         try:
-            files = self.wh.read("replays", self.feed).inputFiles()
+            files = self.wh.read("replays", self.name).inputFiles()
         except AnalysisException:  # nothing was replayed
             return []
         return sorted({(int(a), b) for a, b in re.findall(r"/onto=(\d+)/run=([^/]+)/", "\n".join(files))})
@@ -108,10 +147,11 @@ class ChangingTable:
         parts = [p for p in self.parts(version) if p.role != UPDATES]
         return read_parts(self.wh, parts)
 
-    def write_changes(self, updates: DataFrame, inserts: DataFrame, version: int) -> None:
-        """Store a merge as ``version``; a retried merge replaces its own folders."""
+    def write_changes(self, changed: DataFrame, inserts: DataFrame, version: int) -> None:
+        """Store updates, or replaced keys, and new rows as ``version``; a retry replaces
+        its own folders."""
         self.wh.write_version(inserts, self.changes[INSERTS], version)
-        self.wh.write_version(updates, self.changes[UPDATES], version)
+        self.wh.write_version(changed, self.changes[self.change], version)
         base = self.wh.latest_version(self.base, version)
         if version - base >= self.compact_after:
             whole = read_parts(self.wh, self.parts(version, base_below=version), self.key)
@@ -119,17 +159,25 @@ class ChangingTable:
 
 
 class Release:
-    """Published tables of one load. They stay as they are while later loads are published."""
-
-    def __init__(self, wh: Warehouse, number: int, tables: dict[str, list[Part]], keys: dict[str, str]):
-        self.wh, self.number, self.tables, self.keys = wh, number, tables, keys
+    """Published tables of one load, made ``as_of`` a day. They stay as they are while
+    later loads are published."""
+
+    def __init__(
+        self,
+        wh: Warehouse,
+        number: int,
+        as_of: dt.date | None,
+        tables: dict[str, list[Part]],
+        keys: dict[str, str],
+    ):
+        self.wh, self.number, self.as_of, self.tables, self.keys = wh, number, as_of, tables, keys
 
     def table(self, name: str) -> DataFrame:
         return read_parts(self.wh, self.tables[name], self.keys.get(name))
 
 
 class Releases:
-    """The releases of a warehouse; ``keys`` names the key of tables that have updates."""
+    """The releases of a warehouse; ``keys`` names the key of tables that have changes."""
 
     def __init__(self, wh: Warehouse, keys: dict[str, str]):
         self.wh, self.keys = wh, keys
@@ -139,18 +187,21 @@ class Releases:
         if number is None:
             return None
         tables: dict[str, list[Part]] = {}
-        for r in self.wh.read_version("gold/releases", number).collect():  # a row per folder
+        rows = self.wh.read_version("gold/releases", number).collect()  # a row per folder
+        for r in rows:
             tables.setdefault(r.table_name, []).append(Part(r.role, r.folder, r.version))
-        return Release(self.wh, number, tables, self.keys)
+        return Release(self.wh, number, rows[0].as_of, tables, self.keys)
 
-    def publish(self, tables: dict[str, list[Part]], keep: dt.timedelta) -> None:
+    def publish(
+        self, tables: dict[str, list[Part]], keep: dt.timedelta, as_of: dt.date | None = None
+    ) -> None:
         """Make these the tables that readers see.
 
         Folders of the release before are removed once they have been replaced for
         as long as ``keep``, if this process wrote them.
         """
         before = self.latest()
-        rows = [(t, p.role, p.folder, p.version) for t, parts in tables.items() for p in parts]
+        rows = [(t, p.role, p.folder, p.version, as_of) for t, parts in tables.items() for p in parts]
         listed = self.wh.spark.createDataFrame(rows, _RELEASE).coalesce(1)
         self.wh.write_version(listed, "gold/releases", before.number + 1 if before else 0)
         used = {p.folder for parts in tables.values() for p in parts}

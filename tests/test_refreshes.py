@@ -5,7 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from dockflow.operators import anomalies
+from dockflow.operators.lifecycle import order_lifecycle
 from dockflow.plans import refreshes
+from dockflow.plans.loads import midnight
 from tests.compare import diff, duckdb_rows, same
 
 
@@ -29,6 +32,20 @@ def test_reports_match_their_statements(refreshed):
     check(refreshes.orders_by_version(pipe), folder, refreshes.ORDER_CUSTOMER_HISTORY_SQL)
 
 
+def test_upkeep_equals_a_rebuild(refreshed):
+    _, pipe = refreshed
+    orders, events = pipe.published("fact_orders"), pipe.published("fact_events")
+    lifecycle = order_lifecycle(orders, events)
+    at = midnight(refreshes.SECOND_REFRESH_DATE)
+    found = anomalies.all_anomalies(lifecycle, events, pipe.published("dim_inventory"), at)
+    for table, whole in (("order_lifecycle", lifecycle), ("anomalies", found)):
+        kept, whole = pipe.published(table).collect(), whole.collect()
+        assert same(kept, whole), diff(kept, whole)
+    # Only orders that the second refresh touched were judged again.
+    touched = pipe.wh.read_version("gold/touched_orders")
+    assert 0 < touched.count() < orders.select("order_id").distinct().count() / 2
+
+
 def test_kpis_come_from_the_published_tables(refreshed):
     _, pipe = refreshed
     found = pipe.store_kpis(refreshes.SECOND_REFRESH_DATE)
