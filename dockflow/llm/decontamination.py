@@ -9,6 +9,7 @@ whole window within the text (the length bound), and then all words are compared
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -199,32 +200,47 @@ def find_passages(
     Returns the id, ``n_words``, ``spans`` (word positions [from, to) inside
     any window) and ``items`` (their ids as strings, sorted). Texts that are
     null or have no words hold nothing, and such items are held by nothing.
-    A benchmark of more than ``BLOCK_WORDS`` words is searched block by block;
-    documents that share an id then share one row.
+    Every row has its own result, also where ids or whole rows repeat. A benchmark of more than
+    ``BLOCK_WORDS`` words is searched block by block, and only one block is held at a time.
     """
-    parts = []
-    for found in _blocks_of(items, item_id_col, item_text_col):
+    kinds = "n_words long, spans array<struct<from: long, to: long>>, items array<string>"
+
+    def search(found: Windows, digests: bool) -> DataFrame:
         prefixes = _prefixes(found, _frequencies(docs, text_col, found)) if found.items else []
-        parts.append(
-            frames.describe(
-                docs,
-                id_col,
-                text_col,
-                lambda block, found=found, prefixes=prefixes: _match(block, found, prefixes),
-                "n_words long, spans array<struct<from: long, to: long>>, items array<string>",
-                **HOW,
-            )
+
+        def match(block: text.Block) -> dict[str, object]:
+            out = _match(block, found, prefixes)
+            return out | {"digest": _digests(block)} if digests else out
+
+        return frames.describe(
+            docs, id_col, text_col, match, f"{kinds}, digest binary" if digests else kinds, **HOW
         )
-    if len(parts) == 1:
-        return parts[0]
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionAll(part.where(F.size("items") > 0))
-    return every.groupBy(id_col).agg(
+
+    blocks = _blocks_of(items, item_id_col, item_text_col)
+    found = next(blocks)
+    following = next(blocks, None)
+    if following is None:
+        return search(found, False)
+    stored = frames.Stored(docs.sparkSession)
+    every = stored.write(search(found, True)).withColumn("rows", F.lit(1))
+    while following is not None:
+        part = stored.write(search(following, True).where(F.size("items") > 0))
+        every = every.unionAll(part.withColumn("rows", F.lit(0)))
+        following = next(blocks, None)
+    # Rows that agree in id and text have the same result, once for each of them.
+    merged = every.groupBy(id_col, "digest").agg(
         F.max("n_words").alias("n_words"),
-        _merged(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans"),
+        _merged(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans"))))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.sum("rows").alias("rows"),
     )
+    repeated = merged.select("*", F.explode(F.sequence(F.lit(1), "rows")))
+    return repeated.select(id_col, "n_words", "spans", "items")
+
+
+def _digests(block: text.Block) -> list[bytes]:
+    data, bounds = block.data, block.bounds.tolist()
+    return [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(bounds, bounds[1:])]
 
 
 def _merged(spans):

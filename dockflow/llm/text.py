@@ -60,9 +60,12 @@ class Block:
     """Some neighbouring texts of a column: their bytes, words and hashes.
 
     ``bounds[i]:bounds[i + 1]`` are the bytes of text i, ``first[i]:first[i + 1]``
-    its words; ``start``, ``end`` and ``hash`` describe each word.
+    its words; ``start``, ``end`` and ``hash`` describe each word. ``original``
+    are the bytes before letters were made lower-case.
     """
 
+    original: np.ndarray
+
     def __init__(self, data: np.ndarray, bounds: np.ndarray, separators: np.ndarray):
         self.data, self.bounds = data, bounds
         n = len(data)
@@ -137,5 +140,7 @@ def blocks(
         hi = int(np.searchsorted(bounds, bounds[lo] + BLOCK_BYTES, "right")) - 1
         hi = min(max(hi, lo + 1), len(texts))
         part = data[bounds[lo] : bounds[hi]]
-        yield Block((_LOWER if lower else _AS_IS)[part], bounds[lo : hi + 1] - bounds[lo], separators)
+        block = Block((_LOWER if lower else _AS_IS)[part], bounds[lo : hi + 1] - bounds[lo], separators)
+        block.original = part
+        yield block
         lo = hi

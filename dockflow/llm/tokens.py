@@ -23,14 +23,15 @@ class WordTokenizer:
 
     This gives the ids that the tokenizer itself gives for the whole text, as
     long as white space and a change from letters to signs separate its units,
-    and white space takes no id of its own.
+    and white space takes no id of its own. Texts that hold one of its special
+    tokens are few, and it encodes them whole.
     """
 
     _loaded: dict[str, WordTokenizer] = {}
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
     @classmethod
@@ -82,4 +83,21 @@ class WordTokenizer:
         at, size = self.start[row], self.start[row + 1] - self.start[row]
         total = np.r_[0, size.cumsum()]
         ids = self.ids[np.repeat(at - total[:-1], size) + np.arange(total[-1])]
-        return ids, total[np.searchsorted(start, block.bounds)]
+        first_id = total[np.searchsorted(start, block.bounds)]
+        if special := self._with_special(block):
+            parts = np.split(ids, first_id[1:-1])
+            for k in special:
+                content = block.original[block.bounds[k] : block.bounds[k + 1]].tobytes().decode()
+                parts[k] = np.array(self.tokenizer.encode(content, add_special_tokens=False).ids, np.uint32)
+            ids, first_id = np.concatenate(parts), np.r_[0, np.cumsum([len(p) for p in parts])]
+        return ids, first_id
+
+    def _with_special(self, block: text.Block) -> set[int]:
+        """The texts of a block that hold a special token."""
+        data, found = block.original.tobytes(), set()
+        for token in self.special:
+            at = data.find(token)
+            while at >= 0:
+                found.add(int(np.searchsorted(block.bounds, at, "right")) - 1)
+                at = data.find(token, at + 1)
+        return found

@@ -66,6 +66,7 @@ def tokenizer(tmp_path_factory):
     made = Tokenizer(models.BPE({c: k + 2 for k, c in enumerate(signs)}, []))
     made.normalizer = normalizers.Lowercase()
     made.pre_tokenizer = pre_tokenizers.Whitespace()
+    made.add_special_tokens(["<|end|>"])
     path = str(tmp_path_factory.mktemp("tokenizer") / "letters.json")
     made.save(path)
     return path
@@ -284,6 +285,28 @@ def test_token_pieces_and_windows(docs, texts, tokenizer):
     assert [[i for _, part in sorted(back[k].items()) for i in part] for k in range(len(texts))] == want
 
 
+def test_special_tokens_of_a_text(spark, tokenizer):
+    texts = ["a b", "a <|end|> b", "a<|end|><|end|>b", "A<|END|>b", None, "<|end|>", "c"]
+    plain = Tokenizer.from_file(tokenizer)
+    want = [plain.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
+    docs = spark.createDataFrame(rows_of(texts), SCHEMA)
+    placed = packing.pack_documents(docs, tokenizer).collect()
+    assert {r.doc_id: r.ids_crc32 for r in placed} == {
+        k: zlib.crc32(np.array(ids, "<u4").tobytes()) for k, ids in enumerate(want)
+    }
+
+
+@pytest.mark.parametrize("block", [1_000_000, 3])
+def test_benchmark_passages_in_repeated_rows(spark, block, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, "d"), (None, "b")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b c"), (2, "b"), (3, "d")], "item_id long, text string")
+    found = decontamination.find_passages(docs, items).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.items) for r in found) == [
+        (0, 1, ["2"]), (1, 1, ["3"]), (1, 2, ["2"]), (1, 2, ["2"])
+    ]
+
+
 def test_best_fit_decreasing_equals_a_plain_search():
     lengths = np.random.default_rng(4).integers(1, 65, 300)
     free, want = [], []
