@@ -351,7 +351,9 @@ class Pipeline:
             touched = self.wh.read_version("gold/touched_orders", version)
             mine = touched.withColumnRenamed("order_id", "_touched")
             same = F.col("order_id").eqNullSafe(F.col("_touched"))
-            orders, events = orders.join(mine, same, "left_semi"), events.join(mine, same, "left_semi")
+            # Found once; the rules below read them several times.
+            orders = orders.join(mine, same, "left_semi").checkpoint()
+            events = events.join(mine, same, "left_semi").checkpoint()
 
         def derive(table: str, rows: DataFrame, replaced: DataFrame | None) -> None:
             if replaced is None:
