@@ -84,23 +84,23 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 def ratio_2dp(num: Column | str, den: Column | str) -> Column:
     """num / den rounded half away from zero to 2 decimals, as double.
 
-    Computed in integer arithmetic, floor((200|n| + |d|) / (2|d|)), so the
-    result is exact for any 64-bit inputs of moderate size; a decimal or
-    double quotient could round twice. NULL when den is 0 or NULL.
+    Computed in whole numbers, floor((200|n| + |d|) / (2|d|)), so the result is
+    exact; a quotient could round twice. They are decimals of 24 digits, as sums of
+    64-bit numbers outgrow 64 bits here. NULL when den is 0 or NULL.
     """
-    n = col(num).cast("long")
-    d = col(den).cast("long")
+    n = col(num).cast("decimal(24,0)")
+    d = col(den).cast("decimal(24,0)")
     an, ad = F.abs(n), F.abs(d)
     a = an * 200 + ad
     b = ad * 2
     q = (a - F.pmod(a, b)) / b  # exact: a - pmod(a, b) is a multiple of b
     sign = F.when((n < 0) != (d < 0), F.lit(-1.0)).otherwise(F.lit(1.0))
-    return F.when(d != 0, sign * q / F.lit(100.0))
+    return F.when(d != 0, sign * q.cast("double") / F.lit(100.0))
 
 
 def percent_2dp(part: Column | str, whole: Column | str) -> Column:
     """100 * part / whole, rounded half up to 2 decimals, as double."""
-    return ratio_2dp(col(part).cast("long") * 100, whole)
+    return ratio_2dp(col(part).cast("decimal(20,0)") * 100, whole)
 
 
 def id_text(c: Column | str) -> Column:

@@ -5,7 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.operators import anomalies, kpis, lifecycle, reports
+from dockflow.operators import (
+    anomalies,
+    cleansing,
+    delays,
+    kpis,
+    lifecycle,
+    reports,
+    transfers,
+    upserts,
+)
 from dockflow.plans.loads import FirstLoad, RefreshedLoad, first_load_sql, percent_sql, refreshed_sql
 from dockflow.plans.pipeline import Pipeline
 from dockflow.sources.feeds import feed_path, read_feed
@@ -141,6 +150,24 @@ def kpi_cards_refreshed(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.kpi_cards(state.lifecycle, state.orders, state.inventory, state.anomalies)
 
 
+def late_order_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stage that held up every late order most, against orders shipped on time."""
+    return delays.late_causes(FirstLoad(spark, folder, materialize=True).lifecycle)
+
+
+def stage_queue_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders waiting for each stage at the end of every working hour."""
+    load = FirstLoad(spark, folder, materialize=True)
+    return delays.stage_queues(load.lifecycle, load.events)
+
+
+def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which warehouses send spare units of an article to which others, from current stock."""
+    changes = read_feed(spark, feed_path(folder, "inventory_inc"), "inventory")
+    stock = cleansing.clean_inventory(read_feed(spark, feed_path(folder, "inventory_master"), "inventory"))
+    return transfers.transfer_plan(upserts.merge_inventory(stock, changes)[0])
+
+
 # Dashboard datasets.
 
 
@@ -203,6 +230,43 @@ _ON_TIME = "ship_time IS NOT NULL AND ship_time <= CAST(promised_ship_date AS TI
 
 _HOURS = "epoch_us({b} - {a}) / 3600000000.0"
 
+_WAITS = """
+SELECT *, ship_time > CAST(promised_ship_date AS TIMESTAMP) AS late,
+  epoch_us(pick_time) - epoch_us(CAST(order_date AS TIMESTAMP)) AS w0,
+  epoch_us(pack_time) - epoch_us(coalesce(pick_time, CAST(order_date AS TIMESTAMP))) AS w1,
+  epoch_us(qc_time) - epoch_us(coalesce(pack_time, pick_time, CAST(order_date AS TIMESTAMP))) AS w2,
+  epoch_us(ship_time)
+    - epoch_us(coalesce(qc_time, pack_time, pick_time, CAST(order_date AS TIMESTAMP))) AS w3
+FROM order_lifecycle WHERE ship_time IS NOT NULL
+"""
+
+LATE_ORDER_CAUSES_SQL = first_load_sql(
+    f"""
+SELECT order_id, customer_id, order_date, promised_ship_date,
+  (epoch_us(ship_time) - epoch_us(CAST(promised_ship_date AS TIMESTAMP))) / 3.6e9 AS hours_late,
+  CASE WHEN e IS NULL THEN NULL WHEN e = w0 - m0 THEN 'pick' WHEN e = w1 - m1 THEN 'pack'
+       WHEN e = w2 - m2 THEN 'qc' ELSE 'ship' END AS cause,
+  e / 3.6e9 AS excess_hours
+FROM (SELECT *, greatest(w0 - m0, w1 - m1, w2 - m2, w3 - m3) AS e FROM ({_WAITS}) w, (
+  SELECT median(w0) AS m0, median(w1) AS m1, median(w2) AS m2, median(w3) AS m3
+  FROM ({_WAITS}) t WHERE NOT late) m WHERE late) x
+""",
+    lifecycle=True,
+)
+
+STAGE_QUEUE_BY_HOUR_SQL = first_load_sql(
+    """
+SELECT h AS hour, stage, (SELECT count(*) FROM order_lifecycle
+  WHERE CAST(order_date AS TIMESTAMP) <= h + INTERVAL 1 HOUR AND stage = CASE
+    WHEN ship_time < h + INTERVAL 1 HOUR THEN NULL WHEN qc_time < h + INTERVAL 1 HOUR THEN 'ship'
+    WHEN pack_time < h + INTERVAL 1 HOUR THEN 'qc' WHEN pick_time < h + INTERVAL 1 HOUR THEN 'pack'
+    ELSE 'pick' END) AS waiting
+FROM (SELECT DISTINCT date_trunc('hour', event_time) AS h FROM clean_events),
+     (SELECT unnest(['pick', 'pack', 'qc', 'ship']) AS stage)
+""",
+    lifecycle=True,
+)
+
 ORDER_LIFECYCLE_SQL = first_load_sql("SELECT * FROM order_lifecycle", lifecycle=True)
 
 ORDER_CYCLE_TIMES_SQL = first_load_sql(

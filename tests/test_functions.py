@@ -57,3 +57,10 @@ def test_durations_ignore_daylight_saving_gaps(spark):
         assert (row.h, row.k) == (1.5, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_ratio_of_sums_near_64_bits(spark):
+    from dockflow.functions.columns import percent_2dp
+
+    row = spark.range(1).select(percent_2dp(F.lit(9 * 10**18 - 1), F.lit(9 * 10**18)).alias("p")).first()
+    assert row.p == 100.0
