@@ -32,7 +32,13 @@ from dockflow.functions.columns import date_lit, id_text, ntz
 from dockflow.operators import anomalies, cleansing, kpis, scd2, upserts
 from dockflow.operators.lifecycle import order_lifecycle
 from dockflow.plans.loads import FIRST_RUN_DATE, REFRESH_RUN_DATE, midnight
-from dockflow.sources.feeds import feed_path, stream_feed
+from dockflow.sources.feeds import (
+    FeedSchemaError,
+    feed_path,
+    file_problem,
+    read_files,
+    stream_feed,
+)
 from dockflow.sources.releases import (
     BASE,
     REPLACED,
@@ -136,16 +142,38 @@ class Pipeline:
     def land(self, feed: str, load: str) -> None:
         """Land the files of ``<feed>_<load>`` unchanged; each file is loaded once.
 
+        A record of every file is kept. One that lacks a column adds no row; the
+        others are loaded all the same, and then the load fails, naming file and column.
+
         A landing batch that is retried replaces its own folder. Merges start
         only after the landing has ended, so they never see a replaced file.
         """
-        table = f"raw/{feed}_master" if load == "master" else f"raw/{feed}_inc"
+        name = f"{feed}_master" if load == "master" else f"{feed}_inc"
+        problems: list[FeedSchemaError] = []
 
         def on_batch(batch: DataFrame, epoch: int) -> None:
-            self.wh.write_partition(batch, table, **{LANDING: f"{load}-{epoch}"})
+            landing = {LANDING: f"{load}-{epoch}"}
+            wrong: dict[str, FeedSchemaError] = {}
+            if self.fmt == "parquet":
+                files = [r[0] for r in batch.select(LOAD_ID).distinct().collect()]  # a row per file
+                found = {file: file_problem(self.spark, file, feed) for file in files}
+                wrong = {file: problem for file, problem in found.items() if problem}
+                sound = [file for file in files if file not in wrong]
+                if wrong:
+                    batch = read_files(self.spark, sound, feed) if sound else batch.limit(0)
+            self.wh.write_partition(batch, f"raw/{name}", **landing)
+            stored = self.wh.read("raw", name, f"{LANDING}={load}-{epoch}").groupBy(LOAD_ID)
+            record = stored.agg(F.count(F.lit(1)).alias("rows")).select(
+                LOAD_ID, "rows", *[F.lit(None).cast("string").alias(c) for c in ("problem", "missing_column")]
+            )
+            failed = [(file, 0, str(p), p.missing) for file, p in wrong.items()]
+            if failed:
+                record = record.unionByName(self.spark.createDataFrame(failed, record.schema))
+            self.wh.write_partition(record, f"loads/{name}", **landing)
+            problems.extend(wrong.values())
 
         source = stream_feed(
-            self.spark, feed_path(self.folder, f"{feed}_{load}", self.fmt), feed, self.fmt
+            self.spark, feed_path(self.folder, f"{feed}_{load}", self.fmt), feed, self.fmt, check=False
         )
         query = (
             source.writeStream.foreachBatch(on_batch)
@@ -154,6 +182,13 @@ class Pipeline:
             .start()
         )
         query.awaitTermination()
+        if problems:
+            raise FeedSchemaError("; ".join(map(str, problems)), problems[0].missing)
+
+    def loads(self, feed: str, load: str = "inc") -> DataFrame:
+        """The record of landed files: ``load_id``, ``rows``, the ``problem`` and
+        ``missing_column`` of those that failed, and the ``landing`` they came with."""
+        return self.wh.read("loads", f"{feed}_master" if load == "master" else f"{feed}_inc")
 
     def land_master(self, feed: str) -> None:
         self.land(feed, "master")

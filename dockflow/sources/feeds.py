@@ -8,6 +8,7 @@ its column fails the load instead of turning into NULL.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,11 @@ _FIELD = r"(?s),([^,\\]*+(?:\\.[^,\\]*+)*+)"
 
 
 class FeedSchemaError(ValueError):
-    """A feed's stored columns do not fit the declared schema."""
+    """A feed's stored columns do not fit the declared schema; ``missing`` names one it lacks."""
+
+    def __init__(self, message: str, missing: str | None = None):
+        super().__init__(message)
+        self.missing = missing
 
 
 def feed_path(folder: str, table: str, fmt: str = "parquet") -> str:
@@ -43,7 +48,7 @@ def _check_parquet_columns(stored: T.StructType, declared: T.StructType, path: s
     have = {f.name: f.dataType for f in stored.fields}
     for field in declared.fields:
         if field.name not in have:
-            raise FeedSchemaError(f"{path}: column {field.name} is missing")
+            raise FeedSchemaError(f"{path}: column {field.name} is missing", field.name)
         got = have[field.name]
         if got != field.dataType and not _widens(got, field.dataType):
             raise FeedSchemaError(
@@ -116,13 +121,34 @@ def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") -
     raise ValueError(f"unsupported feed format {fmt!r}")
 
 
-def stream_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") -> DataFrame:
-    """Read one feed as a stream, checked like ``read_feed``, with the file each
-    row came from as ``load_id``."""
+def file_problem(spark: SparkSession, file: str, feed: str) -> FeedSchemaError | None:
+    """What keeps a Parquet file, named as in ``load_id``, from being read as the feed."""
+    path = unquote(file)
+    try:
+        _check_parquet_columns(spark.read.parquet(path).schema, schemas.FEEDS[feed][0], path)
+    except FeedSchemaError as problem:
+        return problem
+    return None
+
+
+def read_files(spark: SparkSession, files: list[str], feed: str) -> DataFrame:
+    """The rows of some Parquet files, as ``stream_feed`` gives them."""
+    rows = spark.read.schema(schemas.FEEDS[feed][0]).parquet(*map(unquote, files))
+    return rows.select("*", F.col("_metadata.file_path").alias("load_id"))
+
+
+def stream_feed(
+    spark: SparkSession, path: str, feed: str, fmt: str = "parquet", check: bool = True
+) -> DataFrame:
+    """Read one feed as a stream, with the file each row came from as ``load_id``.
+
+    It is checked like ``read_feed``, unless the caller checks every file by itself.
+    """
     declared = schemas.FEEDS[feed][0]
     source = F.col("_metadata.file_path").alias("load_id")
-    if fmt == "parquet":
+    if fmt == "parquet" and check:
         _check_parquet_columns(spark.read.parquet(path).schema, declared, path)
+    if fmt == "parquet":
         return spark.readStream.schema(declared).parquet(stream_path(path)).select("*", source)
     if fmt == "csv":
         lines = spark.readStream.text(stream_path(path), lineSep="\n").select("value", source)

@@ -2,6 +2,7 @@
 
     <root>/raw/<feed>_master      landed rows and their source file (load_id),
     <root>/raw/<feed>_inc         partitioned by landing batch
+    <root>/loads/<feed>_inc       what became of every landed file
     <root>/clean/<feed>           partitioned by version
     <root>/changes/<feed>         changes since a clean version (see ``releases``)
     <root>/gold/<table>           dimensions, lifecycle and findings by version
