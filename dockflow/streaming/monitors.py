@@ -10,6 +10,8 @@ sink, whose commit log makes them exactly-once. De-duplication "however
 far apart the copies arrive" needs every distinct row in state, so it uses
 ``dropDuplicates`` without a watermark; on a cluster, run it with the
 RocksDB state store provider so the state can exceed executor memory.
+
+A monitor that is given the ``root`` of an earlier run goes on where that one stopped.
 """
 
 from __future__ import annotations
@@ -20,13 +22,13 @@ from pyspark.sql import functions as F
 from dockflow import schemas
 from dockflow.functions.columns import STAGES, day_start, hour_start, lower_contains
 from dockflow.plans.loads import RefreshedLoad, refreshed_sql
-from dockflow.sources.feeds import feed_path, stream_path
+from dockflow.sources.feeds import feed_path, stream_feed
 from dockflow.sources.warehouse import Warehouse, ensure_checkpoint_dir, new_root
 
 
 def scan_stream(spark: SparkSession, folder: str, table: str = "events_inc") -> DataFrame:
-    """The increment scan feed read as a stream with its declared schema."""
-    return spark.readStream.schema(schemas.EVENTS).parquet(stream_path(feed_path(folder, table)))
+    """The increment scan feed as a stream, checked against its declared schema."""
+    return stream_feed(spark, feed_path(folder, table), "events").drop("load_id")
 
 
 def run_partials(stream: DataFrame, wh: Warehouse, name: str, reduce) -> None:
@@ -52,9 +54,11 @@ def _partials(wh: Warehouse, name: str, empty: DataFrame) -> DataFrame:
     return empty
 
 
-def _workspace(spark: SparkSession, name: str) -> Warehouse:
+def _workspace(spark: SparkSession, name: str, root: str | None) -> Warehouse:
+    """Where a monitor keeps its results and its place in the stream: ``root``, to go on
+    from an earlier run, or a new folder."""
     ensure_checkpoint_dir(spark)
-    return Warehouse(spark, new_root(spark, name))
+    return Warehouse(spark, root or new_root(spark, name))
 
 
 def hourly_counts(batch: DataFrame) -> DataFrame:
@@ -64,9 +68,9 @@ def hourly_counts(batch: DataFrame) -> DataFrame:
     )
 
 
-def stream_throughput(spark: SparkSession, folder: str) -> DataFrame:
+def stream_throughput(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Valid scans per clock hour; a late scan counts in its own hour."""
-    wh = _workspace(spark, "stream_throughput")
+    wh = _workspace(spark, "stream_throughput", root)
     run_partials(scan_stream(spark, folder), wh, "throughput", hourly_counts)
     empty = hourly_counts(spark.createDataFrame([], schemas.EVENTS))
     return (
@@ -76,9 +80,9 @@ def stream_throughput(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_mispick_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_mispick_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Failing qc scans as received, copies included, delivered once each."""
-    wh = _workspace(spark, "stream_mispick_alerts")
+    wh = _workspace(spark, "stream_mispick_alerts", root)
     alerts = (
         scan_stream(spark, folder)
         .where((F.col("event_type") == "qc") & lower_contains("remarks", "fail"))
@@ -94,9 +98,9 @@ def stream_mispick_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("alerts", "mispick")
 
 
-def stream_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_event_dedup(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each distinct increment scan emitted once, however far apart its copies."""
-    wh = _workspace(spark, "stream_event_dedup")
+    wh = _workspace(spark, "stream_event_dedup", root)
     unique = scan_stream(spark, folder).dropDuplicates()
     query = (
         unique.writeStream.format("parquet")
@@ -113,9 +117,9 @@ def first_ship_times(batch: DataFrame) -> DataFrame:
     return ships.groupBy("order_id").agg(F.min("event_time").alias("first_ship_time"))
 
 
-def stream_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sla_breaches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Orders of the merged order table whose first streamed ship scan is late."""
-    wh = _workspace(spark, "stream_sla_breaches")
+    wh = _workspace(spark, "stream_sla_breaches", root)
     wh.write(RefreshedLoad(spark, folder).orders, "clean", "orders")
     run_partials(scan_stream(spark, folder), wh, "first_ship", first_ship_times)
     empty = first_ship_times(spark.createDataFrame([], schemas.EVENTS))

@@ -77,3 +77,31 @@ def test_monitor_rerun_counts_nothing_twice(spark, small):
     once = sorted(wh.read("partials", "throughput").drop("batch").collect())
     monitors.run_partials(monitors.scan_stream(spark, small), wh, "throughput", monitors.hourly_counts)
     assert sorted(wh.read("partials", "throughput").drop("batch").collect()) == once
+
+
+def test_monitors_go_on_after_a_restart(spark, small, tmp_path):
+    scans = spark.read.parquet(os.path.join(small, "events_inc.parquet"))
+    early = F.coalesce(F.col("event_id") % 2 == 0, F.lit(True))
+    runs = {
+        monitors.stream_throughput: monitors.hourly_counts(scans),
+        monitors.stream_event_dedup: scans.distinct(),
+        monitors.stream_mispick_alerts: scans.where("event_type = 'qc' and lower(remarks) like '%fail%'"),
+    }
+    for part in (scans.where(early), scans.where(~early)):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/events_inc.parquet")
+        for monitor in runs:
+            found = monitor(spark, str(tmp_path), new_root_of(spark, monitor))
+            assert found.count() > 0
+    for monitor, whole in runs.items():
+        again = monitor(spark, str(tmp_path), new_root_of(spark, monitor))
+        assert sorted(map(repr, again.collect())) == sorted(map(repr, whole.select(*again.columns).collect()))
+
+
+def new_root_of(spark, monitor, made={}):
+    return made.setdefault(monitor, new_root(spark, monitor.__name__))
+
+
+def test_late_shipments_are_the_same_after_a_restart(spark, small):
+    root = new_root(spark, "test_late_shipments")
+    first = sorted(monitors.stream_sla_breaches(spark, small, root).collect())
+    assert first == sorted(monitors.stream_sla_breaches(spark, small, root).collect()) != []
