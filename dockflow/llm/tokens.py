@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -43,14 +44,16 @@ class WordTokenizer:
         return cls._loaded[path]
 
     def _clear(self) -> None:
-        self.row: dict[int, int] = {}
+        self.known = np.empty(0, np.uint64)  # the words' hashes in order
+        self.row = np.empty(0, np.int64)  # where each of them has its ids
         self.ids = np.empty(1 << 16, np.uint32)
         self.start = np.zeros(1 << 16, np.int64)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Keep the ids of new words; returns the rows that they get."""
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         new = [x.ids for x in found]
-        flat = np.fromiter((i for ids in new for i in ids), np.uint32)
+        flat = np.fromiter(chain.from_iterable(new), np.uint32)
         n, used = len(self.row), int(self.start[len(self.row)])
         while len(self.start) < n + len(new) + 1:
             self.start = np.concatenate([self.start, np.zeros_like(self.start)])
@@ -58,7 +61,7 @@ class WordTokenizer:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[used : used + len(flat)] = flat
         self.start[n + 1 : n + len(new) + 1] = used + np.cumsum([len(x) for x in new])
-        self.row.update(zip(hashes, range(n, n + len(new))))
+        return np.arange(n, n + len(new))
 
     def encode(self, block: text.Block) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, one after the other, and the first id of each text."""
@@ -71,14 +74,17 @@ class WordTokenizer:
         start, end = np.flatnonzero(starts), np.flatnonzero(ends)
         hashes = block.spans(start, end)
         words, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = words.tolist()
-        rows = np.array([self.row.get(k, -1) for k in keys], np.int64)
-        missing = np.flatnonzero(rows < 0)
-        if len(missing):
-            data, new = block.data.tobytes(), first[missing]
-            new = [data[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())]
-            self._learn([keys[k] for k in missing], new)
-            rows[missing] = np.arange(len(self.row) - len(missing), len(self.row))
+        at = np.searchsorted(self.known, words)
+        new = np.append(self.known, np.uint64(0))[at] != words
+        new |= at == len(self.known)
+        if new.any():
+            data, one = block.data.tobytes(), first[new]
+            spans = zip(start[one].tolist(), end[one].tolist())
+            rows = self._learn([data[a:b].decode() for a, b in spans])
+            self.known = np.insert(self.known, at[new], words[new])
+            self.row = np.insert(self.row, at[new], rows)
+            at = np.searchsorted(self.known, words)
+        rows = self.row[at]
         row = rows[place]
         at, size = self.start[row], self.start[row + 1] - self.start[row]
         total = np.r_[0, size.cumsum()]
