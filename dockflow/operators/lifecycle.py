@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import (
@@ -75,39 +75,55 @@ def path_counts(events: DataFrame) -> DataFrame:
     return stage_paths(events).groupBy("path").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def sequence_violations(events: DataFrame) -> DataFrame:
-    """order_id of every order whose scan path does not match
-    ``pick%pack%qc%ship%``.
+def _advance(scans: Column, start: Column) -> Column:
+    """How many of pack, qc and ship an order has passed in turn after more scans."""
+    after_pick = F.array(*[F.lit(s) for s in STAGES[1:]])
+    return F.aggregate(
+        scans,
+        start,
+        lambda done, scan: F.when(scan["s"] == F.get(after_pick, done), done + 1).otherwise(done),
+    )
 
-    The path matches exactly when its first scan is a pick and some qc scan
-    lies strictly between the first pack and the last ship. That is decided
-    with two aggregations instead of building the path, so the work stays
-    distributed however many scans one order has.
+
+def path_slices(events: DataFrame) -> DataFrame:
+    """Every order's scans in order, cut where one range-partitioned sort cuts them.
+
+    Each slice has its place, its first stage, and what it makes of an order that has passed
+    none, one or two of pack, qc and ship before. An order with a few scans is one slice; one
+    with millions has a slice in each of its partitions.
     """
     k = stage_order_key()
-    per_order = events.groupBy("order_id").agg(
-        F.min(F.struct(k.alias("k"), F.col("event_type").alias("s"))).alias("_first"),
-        F.min(F.when(F.col("event_type") == "pack", k)).alias("_first_pack"),
-        F.max(F.when(F.col("event_type") == "ship", k)).alias("_last_ship"),
-    )
-    qc = events.where(F.col("event_type") == "qc").select(
-        F.col("order_id").alias("_qoid"), k.alias("_qk")
+    ranged = events.select("order_id", k.alias("_k")).repartitionByRange("order_id", "_k")
+    slices = ranged.groupBy("order_id", F.spark_partition_id().alias("place")).agg(
+        F.array_sort(F.collect_list("_k")).alias("_scans")
     )
-    bracketed = (
-        per_order.where(F.col("_first_pack").isNotNull() & F.col("_last_ship").isNotNull())
-        .join(qc, F.col("order_id") == F.col("_qoid"))
-        .where((F.col("_qk") > F.col("_first_pack")) & (F.col("_qk") < F.col("_last_ship")))
-        .select(F.col("order_id").alias("_ok_id"))
-        .distinct()
+    return slices.select(
+        "order_id",
+        "place",
+        F.get("_scans", F.lit(0))["s"].alias("first"),
+        F.array(*[_advance(F.col("_scans"), F.lit(done)) for done in range(3)]).alias("after"),
     )
-    good_start = per_order.where(F.col("_first")["s"] == "pick")
-    well_formed = good_start.join(
-        bracketed, good_start["order_id"].eqNullSafe(bracketed["_ok_id"]), "left_semi"
+
+
+def sequence_violations(events: DataFrame) -> DataFrame:
+    """order_id of every order whose scan path does not match
+    ``pick%pack%qc%ship%``: the first scan must be a pick, and pack, qc and
+    ship must follow in turn.
+
+    What an order has passed is carried from slice to slice, so no path is
+    built and no task needs all scans of an order.
+    """
+    slices = F.array_sort(F.collect_list(F.struct("place", "first", "after")))
+    passed = F.aggregate(
+        "_slices", F.lit(0), lambda done, x: F.coalesce(F.get(x["after"], done), F.lit(3))
     )
-    return per_order.select("order_id").join(
-        well_formed.select(F.col("order_id").alias("_wid")),
-        F.col("order_id").eqNullSafe(F.col("_wid")),
-        "left_anti",
+    well_formed = (F.get("_slices", F.lit(0))["first"] == "pick") & (passed == 3)
+    return (
+        path_slices(events)
+        .groupBy("order_id")
+        .agg(slices.alias("_slices"))
+        .where(~F.coalesce(well_formed, F.lit(False)))
+        .select("order_id")
     )
 
 

@@ -546,7 +546,7 @@ def late_shipment_risk(spark: SparkSession, folder: str) -> DataFrame:
     from dockflow.operators import risk
 
     load = FirstLoad(spark, folder, materialize=True)
-    return risk.late_shipment_risk(load.orders, load.lifecycle, load.run_date)
+    return risk.late_shipment_risk(load.orders, load.lifecycle, load.events, load.run_date)
 
 
 def post_ship_scans(spark: SparkSession, folder: str) -> DataFrame:

@@ -271,6 +271,22 @@ def test_sequence_rule_matches_path_pattern(spark, stages, bad):
     assert path == "->".join(stages)
 
 
+def test_scans_of_one_order_are_judged_in_several_tasks(spark):
+    ev = spark.range(12000).selectExpr(
+        "id as event_id",
+        "1L as order_id",
+        "array('pick', 'pack', 'qc', 'ship')[int(id / 3000)] as event_type",
+        "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) as event_time",
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert lifecycle.path_slices(ev).count() > 4
+        assert lifecycle.sequence_violations(ev).count() == 0
+        assert lifecycle.sequence_violations(ev.where("event_type != 'qc'")).count() == 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_throughput_hours(spark):
     ev = events(
         spark,
