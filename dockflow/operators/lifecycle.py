@@ -23,6 +23,8 @@ from dockflow.functions.columns import (
 ORDER_KEYS = ["order_id", "customer_id", "order_date", "promised_ship_date"]
 STAGE_TIMES = [f"{s}_time" for s in STAGES]
 TRANSITIONS = ["pick_to_pack", "pack_to_qc", "qc_to_ship", "order_to_ship"]
+#: Orders with more scans are judged in several tasks.
+LONG_ORDER = 10_000
 
 
 def stage_firsts(events: DataFrame) -> DataFrame:
@@ -110,9 +112,27 @@ def sequence_violations(events: DataFrame) -> DataFrame:
     ``pick%pack%qc%ship%``: the first scan must be a pick, and pack, qc and
     ship must follow in turn.
 
-    What an order has passed is carried from slice to slice, so no path is
-    built and no task needs all scans of an order.
+    The few scans of most orders are gathered in one shuffle. Those of a long order
+    stay in several tasks: what it has passed is carried from slice to slice.
     """
+    counts = events.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per LONG_ORDER scans at most.
+    long = F.broadcast(counts.where(F.col("_n") > LONG_ORDER).select(F.struct("order_id").alias("_long")))
+    same = F.col("order_id").eqNullSafe(F.col("_long.order_id"))
+    gathered = (
+        events.join(long, same, "left_anti")
+        .select("order_id", stage_order_key().alias("_k"))
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_list("_k")).alias("_scans"))
+    )
+    first = F.get("_scans", F.lit(0))["s"]
+    well_formed = (first == "pick") & (_advance(F.col("_scans"), F.lit(0)) == 3)
+    short = gathered.where(~F.coalesce(well_formed, F.lit(False))).select("order_id")
+    return short.unionByName(_long_violations(events.join(long, same, "left_semi")))
+
+
+def _long_violations(events: DataFrame) -> DataFrame:
+    """``sequence_violations`` for orders with so many scans that several tasks share them."""
     slices = F.array_sort(F.collect_list(F.struct("place", "first", "after")))
     passed = F.aggregate(
         "_slices", F.lit(0), lambda done, x: F.coalesce(F.get(x["after"], done), F.lit(3))

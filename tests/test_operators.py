@@ -1,6 +1,8 @@
 """Edge cases of the operators on small inputs built here."""
 
 import datetime as dt
+import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -403,3 +405,29 @@ def test_hot_buyers_are_split_in_the_join_that_cleans_orders(spark, small, tmp_p
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_long_and_short_orders_are_judged_alike(spark, monkeypatch):
+    """Made-up scans: whatever counts as a long order, the same orders break the sequence."""
+    rng = random.Random(5)
+    scans = [
+        (i, rng.choice([None, *range(40)]), rng.choice([*lifecycle.STAGES, None]), rng.choice([None, *range(50)]))
+        for i in range(400)
+    ]
+    scans += [(1000 + 4 * o + i, 100 + o, stage, i) for o in range(9) for i, stage in enumerate(lifecycle.STAGES)]
+    ev = spark.createDataFrame(scans, "event_id long, order_id long, event_type string, t long").selectExpr(
+        "event_id", "order_id", "event_type", "cast(timestamp_seconds(t) as timestamp_ntz) as event_time"
+    )
+    paths = lifecycle.stage_paths(ev).collect()
+    bad = {r.order_id for r in paths if not re.fullmatch("pick.*pack.*qc.*ship.*", r.path)}
+    for most in (0, 9, 10_000):
+        monkeypatch.setattr(lifecycle, "LONG_ORDER", most)
+        found = [r.order_id for r in lifecycle.sequence_violations(ev).collect()]
+        assert len(found) == len(bad) and set(found) == bad
+    # Short orders are gathered by one shuffle of their scans, without a sort in ranges.
+    assert "rangepartitioning" not in plan_that_ran(lifecycle.sequence_violations(ev))
+
+
+def plan_that_ran(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
