@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import STAGES
+from dockflow.sources.warehouse import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -31,15 +32,22 @@ class RowRule:
 
 @dataclass(frozen=True)
 class ParentRule:
-    """Rows pass when ``column`` equals some non-NULL ``parent_column`` of ``parents``."""
+    """Rows pass when ``column`` equals some non-NULL ``parent_column`` of ``parents``.
+
+    Where there are ``many`` parents, the keys without one are looked for first: they are
+    mostly few, and then the rows needn't be shuffled to meet their parents.
+    """
 
     reason: str
     column: str
     parents: DataFrame
     parent_column: str
+    many: bool = False
 
 
 Rule = RowRule | ParentRule
+#: Keys without a parent that are sent to all executors; with more, rows and parents are shuffled.
+MOST_ORPHANS = 4_000_000
 
 
 def dedup(df: DataFrame) -> DataFrame:
@@ -58,6 +66,17 @@ def _parent_keys(rule: ParentRule, alias: str) -> DataFrame:
     return rule.parents.where(key.isNotNull()).select(F.struct(key.alias("key")).alias(alias)).distinct()
 
 
+def _orphans(df: DataFrame, rule: Rule) -> DataFrame | None:
+    """The keys of a rule with ``many`` parents that have none (``_orphan``), found now; None if they are many too."""
+    if isinstance(rule, RowRule) or not rule.many:
+        return None
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = df.select(F.col(rule.column).alias("_orphan")).where("_orphan is not null").distinct()
+    parents = rule.parents.select(F.col(rule.parent_column).alias("_parent"))
+    found = keys.join(parents, F.col("_orphan") == F.col("_parent"), "left_anti").checkpoint()
+    return F.broadcast(found) if found.count() <= MOST_ORPHANS else None
+
+
 def accepted(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Distinct rows passing every rule.
 
@@ -69,21 +88,39 @@ def accepted(df: DataFrame, rules: list[Rule]) -> DataFrame:
     for rule in rules:
         if isinstance(rule, RowRule):
             out = out.where(rule.passes)
+    parent_rules = [rule for rule in rules if isinstance(rule, ParentRule)]
+    orphans = [_orphans(out, rule) for rule in parent_rules]
     out = dedup(out)
-    for i, rule in enumerate(r for r in rules if isinstance(r, ParentRule)):
+    for i, rule in enumerate(parent_rules):
+        if orphans[i] is not None:
+            out = out.where(F.col(rule.column).isNotNull())
+            out = out.join(orphans[i], F.col(rule.column) == F.col("_orphan"), "left_anti")
+            continue
         keys = rule.parents.select(F.col(rule.parent_column).alias(f"_parent_{i}"))
         out = out.join(keys, out[rule.column] == keys[f"_parent_{i}"], "left_semi")
     return out
 
 
-def classify(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Distinct rows with ``reason``: the first rule they fail, NULL if none."""
-    base = dedup(df)
-    cols = base.columns
+def classify(df: DataFrame, rules: list[Rule], together: str | None = None) -> DataFrame:
+    """Distinct rows with ``reason``: the first rule they fail, NULL if none.
+
+    Rows with the same value of ``together`` come to lie together, so that later steps can
+    sum them up before they shuffle. All columns break ties: many such rows span several tasks.
+    """
+    cols = df.columns
+    if together:
+        base = dedup(df.repartitionByRange(together, *[c for c in cols if c != together]))
+    else:
+        base = dedup(df)
     checks: list[tuple[str, Column]] = []
     for i, rule in enumerate(rules):
         if isinstance(rule, RowRule):
             checks.append((rule.reason, F.coalesce(rule.passes, F.lit(False))))
+        elif (orphans := _orphans(df, rule)) is not None:
+            orphans = orphans.toDF(f"_orphan_{i}")
+            base = base.join(F.broadcast(orphans), F.col(rule.column) == F.col(f"_orphan_{i}"), "left")
+            known = F.col(rule.column).isNotNull() & F.col(f"_orphan_{i}").isNull()
+            checks.append((rule.reason, known))
         else:
             alias, flag = f"_parent_{i}", f"_found_{i}"
             keys = _parent_keys(rule, alias)
@@ -107,7 +144,7 @@ def rejected(df: DataFrame, rules: list[Rule]) -> DataFrame:
 def order_rules(customers: DataFrame) -> list[Rule]:
     return [
         RowRule("order_id_null", F.col("order_id").isNotNull()),
-        ParentRule("customer_unknown", "customer_id", customers, "customer_id"),
+        ParentRule("customer_unknown", "customer_id", customers, "customer_id", many=True),
         RowRule("order_value_invalid", F.col("order_value") >= 0),
         RowRule("item_count_invalid", F.col("item_count") >= 1),
         RowRule("promise_date_invalid", F.col("order_date") <= F.col("promised_ship_date")),
@@ -131,12 +168,12 @@ def inventory_rules() -> list[Rule]:
     ]
 
 
-def event_rules(orders: DataFrame, employees: DataFrame, check_time: bool = True) -> list[Rule]:
+def event_rules(orders: DataFrame, employees: DataFrame, first: bool = True) -> list[Rule]:
     rules: list[Rule] = [RowRule("event_type_invalid", F.col("event_type").isin(*STAGES))]
-    if check_time:
+    if first:
         rules.append(RowRule("event_time_null", F.col("event_time").isNotNull()))
     rules += [
-        ParentRule("order_unknown", "order_id", orders, "order_id"),
+        ParentRule("order_unknown", "order_id", orders, "order_id", many=first),
         ParentRule("employee_unknown", "employee_id", employees, "employee_id"),
     ]
     return rules
@@ -156,7 +193,7 @@ def order_change_rules(customers: DataFrame) -> list[Rule]:
 
 
 def event_change_rules(orders: DataFrame, employees: DataFrame) -> list[Rule]:
-    return event_rules(orders, employees, check_time=False)
+    return event_rules(orders, employees, first=False)
 
 
 # Ready-made operators of the first load.

@@ -431,3 +431,28 @@ def test_long_and_short_orders_are_judged_alike(spark, monkeypatch):
 def plan_that_ran(df):
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_rows_are_not_shuffled_to_meet_many_parents(spark, tmp_path, monkeypatch):
+    settings = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k in settings:
+            spark.conf.set(k, "-1")
+        rows = spark.range(3000).selectExpr("id % 2900 as id", "if(id % 7 = 0, null, id % 500) as parent")
+        rows.write.parquet(f"{tmp_path}/rows")
+        rows = spark.read.parquet(f"{tmp_path}/rows")
+        parents = spark.range(480).selectExpr("if(id = 3, null, id) as parent")
+        plain, many = [cleansing.ParentRule("unknown", "parent", parents, "parent", many=m) for m in (False, True)]
+        content = lambda df: sorted(map(repr, df.collect()))
+        whole, ok = content(cleansing.classify(rows, [plain])), content(cleansing.accepted(rows, [plain]))
+        for most in (cleansing.MOST_ORPHANS, 5):
+            monkeypatch.setattr(cleansing, "MOST_ORPHANS", most)
+            judged = [cleansing.classify(rows, [many]), cleansing.classify(rows, [many], "parent")]
+            kept = cleansing.accepted(rows, [many])
+            assert [content(df) for df in judged] == [whole, whole] and content(kept) == ok
+            for df in (*judged, kept):
+                assert ("SortMergeJoin" in plan_that_ran(df)) == (most == 5)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
