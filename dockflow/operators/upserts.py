@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.operators import cleansing
+from dockflow.sources.warehouse import ensure_checkpoint_dir
 
 
 class MergeConflictError(RuntimeError):
@@ -48,7 +49,10 @@ def find_changes(
     known key with the new values. Change rows for one known key that disagree in
     ``update_cols`` are all conflicting. Change rows with other keys are
     inserts, all of them, even when several share a key.
+
+    The table's keys are read once, now, for all three.
     """
+    ensure_checkpoint_dir(changes.sparkSession)
     values = F.struct(*update_cols)
     per_key = (
         changes.where(F.col(key).isNotNull())
@@ -57,7 +61,7 @@ def find_changes(
     )
     known = per_key.join(keys.toDF("_tk"), F.col("_ck") == F.col("_tk"), "left_semi").select(
         "_ck", "_new", (F.col("_new") == F.col("_last")).alias("_agreed")
-    )
+    ).checkpoint()
     updates = known.where("_agreed").select(F.col("_ck").alias(key), "_new.*")
     judged = changes.join(known.drop("_new"), changes[key] == known["_ck"], "left")
     inserts = judged.where(F.col("_ck").isNull()).select(*changes.columns)
@@ -106,6 +110,14 @@ def replace_by_key(target: DataFrame, changes: DataFrame, key: str) -> DataFrame
 # Entity merges: (next clean table, rejected change rows with reason).
 
 
+def _judged(changes: DataFrame, rules: list[cleansing.Rule]) -> tuple[DataFrame, DataFrame]:
+    """Accepted change rows, and rejected ones with their reason. Both are read several
+    times, so the parents are looked up once, now."""
+    ensure_checkpoint_dir(changes.sparkSession)
+    judged = cleansing.classify(changes, rules).checkpoint()
+    return judged.where("reason is null").drop("reason"), judged.where("reason is not null")
+
+
 def _conflicting(changes: DataFrame) -> DataFrame:
     return changes.withColumn("reason", F.lit("conflicting_change"))
 
@@ -141,10 +153,9 @@ def order_changes(
     Change rows need a customer present in ``customers`` (the merged clean
     customers), a value >= 0 and at least one item; nothing else is checked.
     """
-    rules = cleansing.order_change_rules(customers)
-    ok = cleansing.accepted(changes, rules)
+    ok, rejected = _judged(changes, cleansing.order_change_rules(customers))
     updates, inserts, clash = find_changes(keys, ok, "order_id", ORDER_UPDATES)
-    return updates, inserts, cleansing.rejected(changes, rules).unionByName(_conflicting(clash))
+    return updates, inserts, rejected.unionByName(_conflicting(clash))
 
 
 def event_changes(
@@ -156,10 +167,9 @@ def event_changes(
     Change rows need a valid stage, an order in ``orders`` and an employee in
     ``employees`` (the merged clean tables); a NULL time passes.
     """
-    rules = cleansing.event_change_rules(orders, employees)
-    ok = cleansing.accepted(changes, rules)
+    ok, rejected = _judged(changes, cleansing.event_change_rules(orders, employees))
     updates, inserts, clash = find_changes(keys, ok, "event_id", EVENT_UPDATES)
-    return updates, inserts, cleansing.rejected(changes, rules).unionByName(_conflicting(clash))
+    return updates, inserts, rejected.unionByName(_conflicting(clash))
 
 
 def merge_orders(
