@@ -66,6 +66,11 @@ def failed_qc(events: DataFrame) -> DataFrame:
     return events.where((F.col("event_type") == "qc") & lower_contains("remarks", "fail"))
 
 
+def failure() -> Column:
+    """The remarks that ``failed_qc`` looks for; NULL in place of any others."""
+    return F.when(lower_contains("remarks", "fail"), F.col("remarks")).alias("remarks")
+
+
 def mispicks(events: DataFrame, detected_at: str | dt.datetime) -> DataFrame:
     """One finding per failing qc scan, so an order can repeat."""
     return findings(failed_qc(events), "order_id", MIS_PICK, detected_at)

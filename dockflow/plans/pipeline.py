@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql import types as T
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from dockflow import schemas
 from dockflow.functions.columns import date_lit, id_text, ntz
 from dockflow.operators import anomalies, cleansing, kpis, scd2, upserts
-from dockflow.operators.lifecycle import order_lifecycle
+from dockflow.operators.lifecycle import ORDER_KEYS, order_lifecycle
 from dockflow.plans.loads import FIRST_RUN_DATE, REFRESH_RUN_DATE, midnight
 from dockflow.sources.feeds import (
     FeedSchemaError,
@@ -298,7 +298,8 @@ class Pipeline:
 
         def clean_one(feed: str) -> None:
             # One pass decides every row; both outputs are written from it.
-            judged = cleansing.classify(raw(feed), rules[feed]()).persist()
+            together = "order_id" if feed in CHANGING else None
+            judged = cleansing.classify(raw(feed), rules[feed](), together).persist()
             try:
                 ok = judged.where(F.col("reason").isNull()).drop("reason")
                 self.wh.write_version(ok, f"clean/{feed}", 0)
@@ -363,9 +364,9 @@ class Pipeline:
             previous = self.dimension(
                 name, self.wh.latest_version(f"gold/{name}", below=source_version)
             )
-            nxt = scd2.scd2_apply(
-                previous, self.clean(feed, source_version).distinct(), key, tracked, sk, run_date
-            )
+            # Clean rows are distinct.
+            source = self.clean(feed, source_version)
+            nxt = scd2.scd2_apply(previous, source, key, tracked, sk, run_date)
             self.wh.write_version(nxt, f"gold/{name}", source_version)
 
         run_together([lambda n=name: version(n) for name in names or list(DIMENSIONS)])
@@ -380,15 +381,21 @@ class Pipeline:
         last, at = self.releases.latest(), midnight(run_date)
         version = last.number + 1 if last else 0
         orders, events = self.clean("orders"), self.clean("events")
-        touched = None
+        touched = names = None
         if last and "order_lifecycle" in last.tables:
             self.wh.write_version(self._touched_orders(last), "gold/touched_orders", version)
             touched = self.wh.read_version("gold/touched_orders", version)
             mine = touched.withColumnRenamed("order_id", "_touched")
             same = F.col("order_id").eqNullSafe(F.col("_touched"))
-            # Found once; the rules below read them several times.
-            orders = orders.join(mine, same, "left_semi").checkpoint()
-            events = events.join(mine, same, "left_semi").checkpoint()
+            names = touched.select(id_text("order_id").alias("id"))
+
+            def judged(feed: str, *columns: str | Column) -> DataFrame:
+                """What the rules below read of touched orders; found once, as they read it several times."""
+                only = lambda rows: rows.select(*columns).join(mine, same, "left_semi")
+                return self.changing[feed].read(only=only).checkpoint()
+
+            orders = judged("orders", *ORDER_KEYS)
+            events = judged("events", "event_id", "order_id", "event_type", "event_time", anomalies.failure())
 
         def derive(table: str, rows: DataFrame, replaced: DataFrame | None) -> None:
             if replaced is None:
@@ -396,14 +403,15 @@ class Pipeline:
             else:
                 self.derived[table].write_changes(replaced, rows, version)
 
-        lifecycle = order_lifecycle(orders, events)
-        found = anomalies.order_findings(lifecycle, events, at).drop("detected_at")
-        names = None if touched is None else touched.select(id_text("order_id").alias("id"))
+        def judge_orders() -> None:
+            derive("order_lifecycle", order_lifecycle(orders, events), touched)
+            lifecycle = self.derived["order_lifecycle"].added(version)
+            derive("order_findings", anomalies.order_findings(lifecycle, events, at).drop("detected_at"), names)
+
         others = anomalies.other_findings(self.changing["events"].rows(), self.clean("inventory"), at)
         run_together(
             [
-                lambda: derive("order_lifecycle", lifecycle, touched),
-                lambda: derive("order_findings", found, names),
+                judge_orders,
                 lambda: self.wh.write_version(others.drop("detected_at"), "gold/other_findings", version),
             ]
         )
@@ -594,8 +602,15 @@ class Pipeline:
         tables are resolved concurrently before the single counting job.
         """
 
+        def rows_of(n: str) -> DataFrame:
+            # New values of known rows don't change how many there are.
+            feed = n.removesuffix("_clean")
+            if feed != n and feed in self.changing:
+                return self.changing[feed].rows()
+            return self.release().rows(n) if PUBLISHED.get(n) in self.changing else self.table(n)
+
         def count_of(n: str) -> DataFrame:
-            return self.table(n).agg(F.count(F.lit(1)).alias("rows")).select(
+            return rows_of(n).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(n).alias("table_name"), "rows"
             )
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -44,9 +45,17 @@ class Part:
     version: int
 
 
-def read_parts(wh: Warehouse, parts: list[Part], key: str | None = None) -> DataFrame:
+def read_parts(
+    wh: Warehouse,
+    parts: list[Part],
+    key: str | None = None,
+    only: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """A table from its parts. Of several new values for one key the latest counts.
 
+    ``only`` takes what is wanted of the rows, by columns that don't change, before
+    new values are joined to them.
+
     A key's rows all come from one version, and updates only exist for keys that were
     known by then, so an update belongs to every row with its key.
     """
@@ -60,6 +69,7 @@ def read_parts(wh: Warehouse, parts: list[Part], key: str | None = None) -> Data
         rows = rows.join(gone, F.col(key).eqNullSafe(F.col("_key")), "left")
         rows = rows.where("_gone is null or _version >= _gone").drop("_key", "_gone")
     rows = rows.drop("_version")
+    rows = only(rows) if only else rows
     if not folders[UPDATES]:
         return rows
     updates = _together(wh, folders[UPDATES])
@@ -139,8 +149,17 @@ class ChangingTable:
             return []
         return sorted({(int(a), b) for a, b in re.findall(r"/onto=(\d+)/run=([^/]+)/", "\n".join(files))})
 
-    def read(self, version: int | None = None) -> DataFrame:
-        return read_parts(self.wh, self.parts(version), self.key)
+    def read(
+        self, version: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table as of a version, or what ``only`` takes of it (see ``read_parts``)."""
+        return read_parts(self.wh, self.parts(version), self.key, only)
+
+    def added(self, version: int) -> DataFrame:
+        """The rows that a version added: all of them, if it is the first."""
+        inserts = self.changes[INSERTS]
+        table = inserts if version in self.wh.versions(inserts) else self.base
+        return self.wh.read_version(table, version)
 
     def rows(self, version: int | None = None) -> DataFrame:
         """As ``read``, but columns that merges change hold old values: for reading keys only."""
@@ -175,6 +194,11 @@ class Release:
     def table(self, name: str) -> DataFrame:
         return read_parts(self.wh, self.tables[name], self.keys.get(name))
 
+    def rows(self, name: str) -> DataFrame:
+        """As ``table``, but columns that merges change hold old values: for counting only."""
+        parts = [p for p in self.tables[name] if p.role != UPDATES]
+        return read_parts(self.wh, parts, self.keys.get(name))
+
 
 class Releases:
     """The releases of a warehouse; ``keys`` names the key of tables that have changes."""

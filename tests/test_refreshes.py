@@ -46,6 +46,14 @@ def test_upkeep_equals_a_rebuild(refreshed):
     assert 0 < touched.count() < orders.select("order_id").distinct().count() / 2
 
 
+def test_new_values_are_not_joined_to_count_rows(refreshed):
+    _, pipe = refreshed
+    names = ["orders_clean", "events_clean", "fact_orders", "fact_events"]
+    counts = pipe.table_counts(names)
+    assert {r.table_name: r.rows for r in counts.collect()} == {n: pipe.table(n).count() for n in names}
+    assert "Join" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_kpis_come_from_the_published_tables(refreshed):
     _, pipe = refreshed
     found = pipe.store_kpis(refreshes.SECOND_REFRESH_DATE)

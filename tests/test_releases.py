@@ -41,6 +41,10 @@ def test_changes_give_the_same_table_as_whole_merges(spark):
             table.write_changes(updates, inserts, version)
         assert content(table.read()) == content(expected)
         assert updates.count() + inserts.count() <= 12
+        # The keys have been read already, and what isn't wanted meets no new values.
+        assert not updates.inputFiles() and not inserts.inputFiles()
+        few = lambda df: df.select("id", "a").where("id < 9")
+        assert content(table.read(only=few)) == content(few(expected))
     assert wh.versions(table.base) == [0, 3]
     restarted = ChangingTable(Warehouse(spark, wh.root), "orders", "id")
     assert content(restarted.read()) == content(expected)
