@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from dockflow.operators.lookups import split_among
 from dockflow.operators.upserts import apply_updates
 from dockflow.sources.warehouse import Warehouse
 
@@ -58,6 +59,8 @@ def read_parts(
 
     A key's rows all come from one version, and updates only exist for keys that were
     known by then, so an update belongs to every row with its key.
+
+    Only rows that may have changed are joined to changes; the others aren't shuffled.
     """
     folders = {
         role: [p for p in parts if p.role == role] for role in (BASE, INSERTS, UPDATES, REPLACED)
@@ -66,8 +69,10 @@ def read_parts(
     if folders[REPLACED]:
         gone = _together(wh, folders[REPLACED]).groupBy(F.col(key).alias("_key"))
         gone = gone.agg(F.max("_version").alias("_gone"))
-        rows = rows.join(gone, F.col(key).eqNullSafe(F.col("_key")), "left")
-        rows = rows.where("_gone is null or _version >= _gone").drop("_key", "_gone")
+        near, others = split_among(rows, key, _together(wh, folders[REPLACED]).select(key))
+        near = near.join(gone, F.col(key).eqNullSafe(F.col("_key")), "left")
+        near = near.where("_gone is null or _version >= _gone").drop("_key", "_gone")
+        rows = near.unionByName(others)
     rows = rows.drop("_version")
     rows = only(rows) if only else rows
     if not folders[UPDATES]:
@@ -77,7 +82,11 @@ def read_parts(
         values = [c for c in updates.columns if c not in (key, "_version")]
         latest = updates.groupBy(key).agg(F.max_by(F.struct(*values), "_version").alias("_latest"))
         updates = latest.select(key, "_latest.*")
-    return apply_updates(rows, updates.drop("_version"), key)
+    updates = updates.drop("_version")
+    if only:  # few rows are left
+        return apply_updates(rows, updates, key)
+    near, others = split_among(rows, key, _together(wh, folders[UPDATES]).select(key))
+    return apply_updates(near, updates, key).unionByName(others)
 
 
 def _together(wh: Warehouse, parts: list[Part]) -> DataFrame:
