@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.operators import cleansing
+from dockflow.operators.lookups import maybe_among, split_among
 from dockflow.sources.warehouse import ensure_checkpoint_dir
 
 
@@ -50,7 +51,7 @@ def find_changes(
     ``update_cols`` are all conflicting. Change rows with other keys are
     inserts, all of them, even when several share a key.
 
-    The table's keys are read once, now, for all three.
+    The table's keys are read once, now, for all three, and mostly stay where they are read.
     """
     ensure_checkpoint_dir(changes.sparkSession)
     values = F.struct(*update_cols)
@@ -59,7 +60,8 @@ def find_changes(
         .groupBy(F.col(key).alias("_ck"))
         .agg(F.min(values).alias("_new"), F.max(values).alias("_last"))
     )
-    known = per_key.join(keys.toDF("_tk"), F.col("_ck") == F.col("_tk"), "left_semi").select(
+    near = maybe_among(keys.toDF("_tk"), "_tk", changes.select(key))
+    known = per_key.join(near, F.col("_ck") == F.col("_tk"), "left_semi").select(
         "_ck", "_new", (F.col("_new") == F.col("_last")).alias("_agreed")
     ).checkpoint()
     updates = known.where("_agreed").select(F.col("_ck").alias(key), "_new.*")

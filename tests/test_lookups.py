@@ -37,3 +37,18 @@ def test_reading_joins_changes_to_few_rows(spark, monkeypatch):
     table.write_changes(numbered(spark, 5, stage="pack"), numbered(spark, 0, stage="qc"), 1)
     assert {r.stage: r["count"] for r in table.read().groupBy("stage").count().collect()} == {"pick": 19_995, "pack": 5}
     assert 5 <= joined[0] < 20
+
+
+def test_change_keys_meet_few_keys_of_a_table(spark, monkeypatch):
+    seen = []
+
+    def counted(*lookup):
+        found = split_among(*lookup)[0]
+        seen.append(found.count())
+        return found
+
+    monkeypatch.setattr(upserts, "maybe_among", counted)
+    changes = spark.range(19_990, 20_010).withColumn("city", F.lit("Goa"))
+    updates, inserts, clash = upserts.find_changes(spark.range(20_000), changes, "id", ["city"])
+    assert (updates.count(), inserts.count(), clash.count()) == (10, 10, 0)
+    assert 10 <= seen[0] < 30
