@@ -31,6 +31,7 @@ from dockflow import schemas
 from dockflow.functions.columns import date_lit, id_text, ntz
 from dockflow.operators import anomalies, cleansing, kpis, scd2, upserts
 from dockflow.operators.lifecycle import ORDER_KEYS, order_lifecycle
+from dockflow.operators.lookups import maybe_among
 from dockflow.plans.loads import FIRST_RUN_DATE, REFRESH_RUN_DATE, midnight
 from dockflow.sources.feeds import (
     FeedSchemaError,
@@ -391,7 +392,8 @@ class Pipeline:
 
             def judged(feed: str, *columns: str | Column) -> DataFrame:
                 """What the rules below read of touched orders; found once, as they read it several times."""
-                only = lambda rows: rows.select(*columns).join(mine, same, "left_semi")
+                near = lambda rows: maybe_among(rows.select(*columns), "order_id", touched)
+                only = lambda rows: near(rows).join(mine, same, "left_semi")
                 return self.changing[feed].read(only=only).checkpoint()
 
             orders = judged("orders", *ORDER_KEYS)
@@ -429,7 +431,7 @@ class Pipeline:
                 rows = self.wh.read(part.folder)
                 if part.role == UPDATES and feed == "events":  # these name scans only
                     ids = rows.select(F.col("event_id").alias("_changed"))
-                    scans = self.changing["events"].rows()
+                    scans = maybe_among(self.changing["events"].rows(), "event_id", ids)
                     rows = scans.join(ids, F.col("event_id") == F.col("_changed"), "left_semi")
                 touched = touched.unionByName(rows.select("order_id"))
         return touched.distinct()
