@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.columns import date_lit
 from dockflow.operators.keys import assign_keys
+from dockflow.operators.lookups import maybe_among, split_among
 
 
 def _signature(tracked: list[str], prefix: str = "") -> Column:
@@ -59,12 +60,19 @@ def scd2_apply(
     whose key then has no active version gets a new version with a key above
     every existing one, effective ``as_of``. Untracked changes open nothing,
     keys missing from the source stay active and history is kept.
+
+    Keys and tracked columns alone tell which keys need that; only their rows are paired.
     """
     entity_cols = source.columns
     dim_cols = dim.columns
     active_flag = F.coalesce(F.col("is_active"), F.lit(False))
     history = dim.where(~active_flag)
     active = dim.where(active_flag)
+    unsettled = _unsettled(active, source, key, tracked).checkpoint()
+    active, settled = split_among(active, key, unsettled)
+    source = maybe_among(source, key, unsettled).join(
+        unsettled, F.col(key).eqNullSafe(F.col("_unsettled")), "left_semi"
+    )
 
     src_sig = (
         source.where(F.col(key).isNotNull())
@@ -91,9 +99,22 @@ def scd2_apply(
     opening = source.join(still_active, source[key] == still_active["_ak"], "left_anti")
     start = max_key(dim, sk_name)
     new_versions = scd2_initial(opening.select(*entity_cols), key, sk_name, as_of, start=start)
+    kept = settled.unionByName(kept)
     return history.unionByName(kept).unionByName(closed).unionByName(new_versions)
 
 
+def _unsettled(active: DataFrame, source: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+    """The keys of source rows (``_unsettled``), but for those whose rows and active versions all agree."""
+    both = [
+        rows.select(F.col(key).alias("_unsettled"), _signature(tracked).alias("_s"), F.lit(given).alias("_given"))
+        for rows, given in ((source, True), (active, False))
+    ]
+    found = both[0].unionByName(both[1]).groupBy("_unsettled").agg(
+        F.min("_s").alias("_lo"), F.max("_s").alias("_hi"), F.max("_given").alias("_new"), F.min("_given").alias("_only")
+    )
+    return found.where("_new and (_only or _lo <> _hi or _unsettled is null)").select("_unsettled")
+
+
 def versions_as_of(dim: DataFrame, day: str | dt.date) -> DataFrame:
     """Versions valid on ``day``; intervals are half-open [effective, end)."""
     d = date_lit(day)

@@ -52,3 +52,11 @@ def test_change_keys_meet_few_keys_of_a_table(spark, monkeypatch):
     updates, inserts, clash = upserts.find_changes(spark.range(20_000), changes, "id", ["city"])
     assert (updates.count(), inserts.count(), clash.count()) == (10, 10, 0)
     assert 10 <= seen[0] < 30
+
+
+def test_only_keys_with_another_value_need_new_versions(spark):
+    schema = "id long, city string"
+    active = spark.createDataFrame([(1, None), (2, "Goa"), (3, "Goa"), (3, "Pune"), (4, "Goa"), (None, "Goa")], schema)
+    source = spark.createDataFrame([(1, ""), (2, "Pune"), (3, "Goa"), (5, "Goa"), (None, "Goa")], schema)
+    found = scd2._unsettled(active, source, "id", ["city"]).collect()
+    assert {r[0] for r in found} == {2, 3, 5, None} and len(found) == 4
