@@ -60,3 +60,27 @@ def test_only_keys_with_another_value_need_new_versions(spark):
     source = spark.createDataFrame([(1, ""), (2, "Pune"), (3, "Goa"), (5, "Goa"), (None, "Goa")], schema)
     found = scd2._unsettled(active, source, "id", ["city"]).collect()
     assert {r[0] for r in found} == {2, 3, 5, None} and len(found) == 4
+
+
+def test_stage_times_decide_most_sequences(spark, monkeypatch):
+    looked_at = []
+    by_path = lifecycle._path_violations
+
+    def counted(scans):
+        looked_at.append({r.order_id for r in scans.select("order_id").distinct().collect()})
+        return by_path(scans)
+
+    monkeypatch.setattr(lifecycle, "_path_violations", counted)
+    paths = {
+        1: "pick1 pack2 qc3 ship4",
+        2: "pack1 pick2 pack3 qc4 ship5",  # begins with another stage
+        3: "pick1 pack2 ship3 qc4",
+        4: "pick1 qc2 pack3 qc4 ship5",  # in turn, but only all scans show it
+        5: "pick1 pack1 qc2 ship3",  # the ids decide
+        6: "pick1 pack2 qc3",
+    }
+    made = [(o, i, s[:-1], int(s[-1])) for o, path in paths.items() for i, s in enumerate(path.split())]
+    scans = spark.createDataFrame(made, "order_id long, event_id long, event_type string, hour int")
+    scans = scans.withColumn("event_time", F.expr("make_timestamp_ntz(2024, 1, 1, hour, 0, 0)"))
+    assert {r.order_id for r in lifecycle.sequence_violations(scans).collect()} == {2, 3, 6}
+    assert looked_at == [{4, 5}]
