@@ -155,16 +155,18 @@ class Pipeline:
         def on_batch(batch: DataFrame, epoch: int) -> None:
             landing = {LANDING: f"{load}-{epoch}"}
             wrong: dict[str, FeedSchemaError] = {}
+            self.wh.write_partition(batch, f"raw/{name}", **landing)
+            stored = lambda: self.wh.read("raw", name, f"{LANDING}={load}-{epoch}")
             if self.fmt == "parquet":
-                files = [r[0] for r in batch.select(LOAD_ID).distinct().collect()]  # a row per file
+                # Their names are read from what was written, which needs no other column.
+                files = [r[0] for r in stored().select(LOAD_ID).distinct().collect()]  # a row per file
                 found = {file: file_problem(self.spark, file, feed) for file in files}
                 wrong = {file: problem for file, problem in found.items() if problem}
                 sound = [file for file in files if file not in wrong]
                 if wrong:
                     batch = read_files(self.spark, sound, feed) if sound else batch.limit(0)
-            self.wh.write_partition(batch, f"raw/{name}", **landing)
-            stored = self.wh.read("raw", name, f"{LANDING}={load}-{epoch}").groupBy(LOAD_ID)
-            record = stored.agg(F.count(F.lit(1)).alias("rows")).select(
+                    self.wh.write_partition(batch, f"raw/{name}", **landing)
+            record = stored().groupBy(LOAD_ID).agg(F.count(F.lit(1)).alias("rows")).select(
                 LOAD_ID, "rows", *[F.lit(None).cast("string").alias(c) for c in ("problem", "missing_column")]
             )
             failed = [(file, 0, str(p), p.missing) for file, p in wrong.items()]

@@ -84,3 +84,20 @@ def test_stage_times_decide_most_sequences(spark, monkeypatch):
     scans = scans.withColumn("event_time", F.expr("make_timestamp_ntz(2024, 1, 1, hour, 0, 0)"))
     assert {r.order_id for r in lifecycle.sequence_violations(scans).collect()} == {2, 3, 6}
     assert looked_at == [{4, 5}]
+
+
+def test_landing_reads_a_feed_once(spark, small, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        read.add(1)
+        return name
+
+    stream = pipeline.stream_feed
+    named = F.udf(counted)
+    monkeypatch.setattr(
+        pipeline, "stream_feed", lambda *a, **k: stream(*a, **k).withColumn("load_id", named("load_id"))
+    )
+    pipe = pipeline.Pipeline(spark, small, new_root(spark, "test_landing"))
+    pipe.land_master("employees")
+    assert read.value == pipe.raw_master("employees").count() > 0
