@@ -99,14 +99,15 @@ def replace_by_key(target: DataFrame, changes: DataFrame, key: str) -> DataFrame
     """Replace every target row whose key occurs among the change rows by
     those change rows, add change rows with new keys, keep the rest.
 
-    Output rows are distinct. Change rows with a NULL key are added and
-    replace nothing.
+    Output rows are distinct, as the target's rows are. Change rows with a NULL key are added
+    and replace nothing. Only target rows with a key like theirs are shuffled.
     """
     cols = target.columns
     changes = changes.select(*cols)
     ck = changes.select(F.col(key).alias("_ck")).where(F.col("_ck").isNotNull()).distinct()
-    kept = target.join(ck, target[key] == ck["_ck"], "left_anti")
-    return cleansing.dedup(kept.unionByName(changes))
+    near, others = split_among(target, key, changes.select(key))
+    kept = near.join(ck, F.col(key) == F.col("_ck"), "left_anti")
+    return cleansing.dedup(kept.unionByName(changes)).unionByName(others)
 
 
 # Entity merges: (next clean table, rejected change rows with reason).

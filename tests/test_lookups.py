@@ -39,6 +39,16 @@ def test_reading_joins_changes_to_few_rows(spark, monkeypatch):
     assert 5 <= joined[0] < 20
 
 
+def test_merges_look_at_few_rows_of_a_table(spark, monkeypatch):
+    seen = []
+    dedup = cleansing.dedup
+    monkeypatch.setattr(cleansing, "dedup", lambda rows: seen.append(rows.count()) or dedup(rows))
+    table, changes = numbered(spark, 20_000, city="Pune"), numbered(spark, 5, city="Goa")
+    merged = upserts.replace_by_key(table, changes, "id")
+    assert {r.city: r["count"] for r in merged.groupBy("city").count().collect()} == {"Pune": 19_995, "Goa": 5}
+    assert 5 <= seen[0] < 20
+
+
 def test_change_keys_meet_few_keys_of_a_table(spark, monkeypatch):
     seen = []
 
