@@ -84,24 +84,69 @@ def _shared_marks(docs: DataFrame, id_col: str, text_col: str) -> np.ndarray:
     return out
 
 
+def _together(block: text.Block, shared: np.ndarray) -> tuple[np.ndarray, dict[str, object]]:
+    """Neighbouring windows with one shared mark as one row: the mark, the first one's place, and all hashes."""
+    owner, at, whole, mark = windows(block)
+    place = mark & ((1 << SET_BITS) - 1)
+    hit = np.flatnonzero((shared[place >> 6] >> (place & 63)) & 1 == 1)
+    owner, at, whole, mark = owner[hit], at[hit], whole[hit], mark[hit]
+    new = np.ones(len(hit), bool)
+    new[1:] = (mark[1:] != mark[:-1]) | (hit[1:] != hit[:-1] + 1) | (owner[1:] != owner[:-1])
+    begin = np.flatnonzero(new)
+    hashes = pa.ListArray.from_arrays(pa.array(np.r_[begin, len(hit)].astype(np.int32)), pa.array(whole))
+    return owner[begin], {"mark": mark[begin], "at": at[begin].astype(np.int32), "hashes": hashes}
+
+
+def _sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows [low, high] that stand in an earlier document too, from rows sorted by mark, document and place.
+
+    Only the first place of each of a mark's windows is kept in memory, however many documents have it.
+    """
+    now, first = None, {}
+    for batch in batches:
+        out = []
+        rows = zip(*(batch[name].to_pylist() for name in ("mark", "_id", "at")))
+        for (mark, own, at), hashes in zip(rows, batch["hashes"]):
+            if mark != now:
+                now, first = mark, {}
+            last = None
+            for place, window in enumerate(hashes.values.to_numpy().tolist(), at):
+                source, there = first.setdefault(window, (own, place))
+                if source == own:
+                    if place < there:  # rows may share an id
+                        first[window] = own, place
+                    last = None
+                elif last and last[1] == source and last[2] == there - place:
+                    last[4] = place
+                else:
+                    last = [own, source, there - place, place, place]
+                    out.append(last)
+        if out:
+            names = ("_id", "source", "ahead", "low", "high")
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Overlapping windows that a document and its source share as runs of words [from, to)."""
     for batch in batches:
-        starts = batch["starts"]
-        values = starts.flatten().to_numpy()
-        row = np.repeat(np.arange(len(batch)), starts.value_lengths().to_numpy())
-        order = np.lexsort((values, row))
-        values, row = values[order].astype(np.int64), row[order]
+        parts = batch["parts"]
+        low, high = (x.to_numpy().astype(np.int64) for x in parts.flatten().flatten())
+        row = np.repeat(np.arange(len(batch)), parts.value_lengths().to_numpy())
+        order = np.lexsort((low, row))
+        low, high, row = low[order], high[order], row[order]
+        base = row << 32  # places of later rows are beyond all earlier ones
+        reach = np.maximum.accumulate(base + high)
         new = np.ones(len(row) + 1, bool)
-        new[1:-1] = (row[1:] != row[:-1]) | (values[1:] > values[:-1] + MIN_WORDS)
+        new[1:-1] = base[1:] + low[1:] > reach[:-1] + MIN_WORDS
         begin, end = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
         owner = pa.array(row[begin])
         yield pa.RecordBatch.from_pydict(
             {
                 "_id": batch["_id"].take(owner),
                 "source": batch["source"].take(owner),
-                "from": values[begin],
-                "to": values[end] + MIN_WORDS,
+                "from": low[begin],
+                "to": (reach - base)[end] + MIN_WORDS,
                 "ahead": batch["ahead"].take(owner),
             }
         )
@@ -116,21 +161,12 @@ def find_shared(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     docs = docs.where(F.col(id_col).isNotNull())
     shared = docs.sparkSession.sparkContext.broadcast(_shared_marks(docs, id_col, text_col))
 
-    def candidates(block: text.Block) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        owner, at, whole, mark = windows(block)
-        place = mark & ((1 << SET_BITS) - 1)
-        hit = (shared.value[place >> 6] >> (place & 63)) & 1 == 1
-        return owner[hit], {"hash": whole[hit], "at": at[hit].astype(np.int32)}
-
-    places = frames.spread(docs, id_col, text_col, candidates, "hash long, at int")
-    places = places.withColumnRenamed(id_col, "_id")
-    first = places.groupBy("hash").agg(F.min(F.struct("_id", "at")).alias("first"), F.max("_id").alias("last"))
-    first = first.where("first._id < last").select(
-        "hash", F.col("first._id").alias("source"), F.col("first.at").alias("there")
+    places = frames.spread(
+        docs, id_col, text_col, lambda block: _together(block, shared.value), "mark long, at int, hashes array<long>"
     )
-    found = places.join(frames.small(first.checkpoint()), "hash").where("source < _id")
-    found = found.withColumn("ahead", F.col("there") - F.col("at"))
-    found = found.groupBy("_id", "source", "ahead").agg(F.collect_list("at").alias("starts"))
+    places = places.withColumnRenamed(id_col, "_id").repartition("mark").sortWithinPartitions("mark", "_id", "at")
+    found = places.mapInArrow(_sources, "_id long, source long, ahead int, low int, high int")
+    found = found.groupBy("_id", "source", "ahead").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
     kinds = "_id long, source long, from long, to long, ahead int"
     runs = found.mapInArrow(_runs, kinds).checkpoint()
     shared.destroy()

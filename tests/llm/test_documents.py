@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockflow.llm import (
     decontamination,
+    frames,
     language_id,
     line_chunks,
     near_duplicates,
@@ -238,6 +239,25 @@ def test_passages_of_long_words(spark):
     assert [x.split() for x in new[40:]] == [f"{a} {b}".split() for a, b in around[40:]]
 
 
+def test_neighbouring_windows_are_compared_together(spark, texts, monkeypatch):
+    counts, spread = [], frames.spread
+
+    def counted(*args, **how):
+        rows = spread(*args, **how)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(frames, "spread", counted)
+    passage = " ".join(" ".join(texts[k] for k in range(30, 40)).split()[:400])
+    made = [f"{texts[k]}\n{passage}\n{texts[k + 1]}" for k in (12, 14, 16)]
+    found = line_chunks.find_shared(spark.createDataFrame(rows_of(made), SCHEMA)).collect()
+    begin = [len(texts[k].split()) for k in (12, 14, 16)]
+    assert {(r._id, r.source, r["from"], r.to, r.ahead) for r in found} == {
+        (k, 0, begin[k], begin[k] + 400, begin[0] - begin[k]) for k in (1, 2)
+    }
+    assert counts[-1] < 3 * 351 / 4  # a passage of 400 words has 351 windows
+
+
 def test_language(spark, texts):
     german = "der die und das nicht ein auch von mit sich den werden einer über".split()
     english = "the and that with from have this which would there their about".split()
