@@ -45,12 +45,12 @@ def _rolled(words: np.ndarray, size: int) -> np.ndarray:
     return both[:-1] * np.uint64(_BASE) + words[size - 1 :] if size % 2 else both
 
 
-def windows(block: text.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first word within the text, hash and mark of every window of MIN_WORDS words."""
+def windows(block: text.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word within the block and mark of every window of MIN_WORDS words."""
     n = len(block.hash) - MIN_WORDS + 1
     if n <= 0:
         none = np.empty(0, np.int64)
-        return none, none, none, none
+        return none, none, none
     shingles = text.mix(_rolled(block.hash, MARK_WORDS))
     least, width, span = shingles, MIN_WORDS - MARK_WORDS + 1, 1
     while 2 * span <= width:
@@ -58,14 +58,12 @@ def windows(block: text.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     least = np.minimum(least[:n], least[width - span :][:n])
     owner = block.owner(block.first)[:n]
     at = np.flatnonzero(np.arange(n) + MIN_WORDS <= block.first[owner + 1])
-    owner = owner[at]
-    whole = text.mix(_rolled(block.hash, MIN_WORDS))[at]
-    return owner, at - block.first[owner], whole.view(np.int64), text.mix(least[at]).view(np.int64)
+    return owner[at], at, text.mix(least[at]).view(np.int64)
 
 
 def _marks(block: text.Block) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Each mark once for neighbouring windows."""
-    owner, _, _, mark = windows(block)
+    owner, _, mark = windows(block)
     new = np.ones(len(mark), bool)
     new[1:] = (mark[1:] != mark[:-1]) | (owner[1:] != owner[:-1])
     return owner[new], {"mark": mark[new]}
@@ -86,15 +84,17 @@ def _shared_marks(docs: DataFrame, id_col: str, text_col: str) -> np.ndarray:
 
 def _together(block: text.Block, shared: np.ndarray) -> tuple[np.ndarray, dict[str, object]]:
     """Neighbouring windows with one shared mark as one row: the mark, the first one's place, and all hashes."""
-    owner, at, whole, mark = windows(block)
+    owner, at, mark = windows(block)
     place = mark & ((1 << SET_BITS) - 1)
     hit = np.flatnonzero((shared[place >> 6] >> (place & 63)) & 1 == 1)
-    owner, at, whole, mark = owner[hit], at[hit], whole[hit], mark[hit]
+    owner, at, mark = owner[hit], at[hit], mark[hit]
+    whole = text.mix(_rolled(block.hash, MIN_WORDS)[at]).view(np.int64) if len(at) else at
     new = np.ones(len(hit), bool)
-    new[1:] = (mark[1:] != mark[:-1]) | (hit[1:] != hit[:-1] + 1) | (owner[1:] != owner[:-1])
+    new[1:] = (mark[1:] != mark[:-1]) | (at[1:] != at[:-1] + 1) | (owner[1:] != owner[:-1])
     begin = np.flatnonzero(new)
     hashes = pa.ListArray.from_arrays(pa.array(np.r_[begin, len(hit)].astype(np.int32)), pa.array(whole))
-    return owner[begin], {"mark": mark[begin], "at": at[begin].astype(np.int32), "hashes": hashes}
+    first = at[begin] - block.first[owner[begin]]
+    return owner[begin], {"mark": mark[begin], "at": first.astype(np.int32), "hashes": hashes}
 
 
 def _sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,6 +173,15 @@ def find_shared(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return runs
 
 
+def _words(texts: pa.Array) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """The bytes of each text, and where its words start and end; many texts are split at once."""
+    for block in text.blocks(texts):
+        for k in range(len(block)):
+            begin, words = block.bounds[k], slice(block.first[k], block.first[k + 1])
+            content = block.original[begin : block.bounds[k + 1]].tobytes()
+            yield content, block.start[words] - begin, block.end[words] - begin
+
+
 def _digest(content: bytes, start: np.ndarray, end: np.ndarray, a: int, b: int) -> bytes:
     """Digest of the bytes of words [a, b); what white space separates them doesn't count."""
     words = b" ".join(content[x:y] for x, y in zip(start[a:b].tolist(), end[a:b].tolist()))
@@ -188,12 +197,9 @@ def _with_digests(docs: DataFrame, runs: DataFrame) -> DataFrame:
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for row in range(len(batch)):
-                content = (batch["_text"][row].as_py() or "").encode()
-                block = next(text.blocks(pa.array([content])))
-                for x in batch["spans"][row].as_py():
-                    digest = _digest(content, block.start, block.end, x["a"], x["b"])
-                    out.append((batch["source"][row].as_py(), x["a"], x["b"], digest))
+            rows = zip(batch["source"].to_pylist(), batch["spans"].to_pylist(), _words(batch["_text"]))
+            for source, spans, (content, start, end) in rows:
+                out += [(source, x["a"], x["b"], _digest(content, start, end, x["a"], x["b"])) for x in spans]
             if out:
                 yield pa.RecordBatch.from_pydict(dict(zip(("source", "a", "b", "digest"), map(list, zip(*out)))))
 
@@ -205,17 +211,16 @@ def _with_digests(docs: DataFrame, runs: DataFrame) -> DataFrame:
     return joined.select("_id", "from", "to", "digest")
 
 
-def _without(content: bytes, runs: list[dict]) -> bytes:
+def _without(content: bytes, start: np.ndarray, end: np.ndarray, runs: list[dict]) -> bytes:
     """The text without runs of words whose bytes have the given digests."""
-    block = next(text.blocks(pa.array([content])))
     kept, at = [], 0
     for run in sorted(runs, key=lambda r: r["from"]):
         a, b = run["from"], run["to"]
-        if b > len(block.start) or _digest(content, block.start, block.end, a, b) != run["digest"]:
+        if b > len(start) or _digest(content, start, end, a, b) != run["digest"]:
             continue
-        if block.end[b - 1] > at:
-            kept.append(content[at : max(at, block.start[a])].rstrip(b" "))
-            at = int(block.end[b - 1])
+        if end[b - 1] > at:
+            kept.append(content[at : max(at, start[a])].rstrip(b" "))
+            at = int(end[b - 1])
     return b"".join([*kept, content[at:]])
 
 
@@ -234,8 +239,12 @@ def _cut(docs: DataFrame, runs: DataFrame, id_col: str, text_col: str) -> DataFr
         for batch in batches:
             columns, marked = batch.columns[:-1], batch.columns[-1]
             if marked.null_count < len(batch):
-                texts = columns[place].cast(pa.binary()).to_pylist()
-                new = [_without(t, r) if t and r else t for t, r in zip(texts, marked.to_pylist())]
+                new = columns[place].cast(pa.binary()).to_pylist()
+                rows = np.flatnonzero(marked.is_valid().to_numpy(zero_copy_only=False))
+                found = zip(rows, marked.take(pa.array(rows)).to_pylist(), _words(columns[place].take(pa.array(rows))))
+                for row, runs, words in found:
+                    if new[row]:
+                        new[row] = _without(*words, runs)
                 columns[place] = pa.array(new, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
