@@ -124,7 +124,8 @@ def _frequencies(docs: DataFrame, text_col: str, found: Windows) -> dict[int, in
                 {"shingle": u[some].view(np.int64), "n": total[size][some]}
             )
 
-    rows = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "shingle long, n long")
+    texts = docs.select(F.col(text_col).cast("string"))
+    rows = frames.map_batches(texts, count, "shingle long, n long")
     # One row per shingle of a bounded block of the benchmark.
     table = rows.groupBy("shingle").agg(F.sum("n").alias("n")).toPandas()
     return dict(zip(table["shingle"].to_numpy(np.int64).view(np.uint64).tolist(), table["n"].tolist()))

@@ -15,6 +15,10 @@ from pyspark.sql.types import DataType
 from dockflow.llm import text
 from dockflow.sources.warehouse import shared_folder
 
+#: Bytes that a task passes to Python at once; a longer row goes alone.
+BATCH_BYTES = 1 << 22
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Stored:
     """Tables in a new folder of the cluster's shared checkpoint folder.
@@ -44,6 +48,19 @@ class Stored:
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema
+) -> DataFrame:
+    """``mapInArrow`` with batches of at most ``BATCH_BYTES``, unless the session has its own limit.
+
+    By default Spark limits only a batch's rows, and holds it several times outside the heap
+    while it is passed on. The memory of a task would then grow with the length of the texts.
+    """
+    conf = rows.sparkSession.conf
+    conf.set(_BATCH_BYTES, conf.get(_BATCH_BYTES, str(BATCH_BYTES)))
+    return rows.mapInArrow(function, schema)
+
+
 def describe(
     docs: DataFrame,
     id_col: str,
@@ -69,7 +86,7 @@ def describe(
                 yield pa.RecordBatch.from_pydict({"id": batch["id"].slice(at, len(block)), **found})
                 at += len(block)
 
-    return rows.mapInArrow(run, f"id {kind}, {schema}").withColumnRenamed("id", id_col)
+    return map_batches(rows, run, f"id {kind}, {schema}").withColumnRenamed("id", id_col)
 
 
 def keep_rows(
@@ -84,7 +101,7 @@ def keep_rows(
             if marks:
                 yield batch.filter(pa.array(np.concatenate(marks)))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
 
 
 def unused(docs: DataFrame, name: str) -> str:
@@ -131,4 +148,4 @@ def spread(
                 yield pa.RecordBatch.from_pydict({"id": batch["id"].take(pa.array(at + owner)), **found})
                 at += len(block)
 
-    return rows.mapInArrow(run, f"id {kind}, {schema}").withColumnRenamed("id", id_col)
+    return map_batches(rows, run, f"id {kind}, {schema}").withColumnRenamed("id", id_col)

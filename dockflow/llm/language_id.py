@@ -81,7 +81,7 @@ def fit(docs: DataFrame, text_col: str = "text", language_col: str = "lang") ->
     known = docs.select(
         F.col(language_col).cast("string").alias("language"), F.col(text_col).cast("string").alias("text")
     ).dropna()
-    counts = known.mapInArrow(_count, "language string, gram long, n long")
+    counts = frames.map_batches(known, _count, "language string, gram long, n long")
     counts = counts.groupBy("language", "gram").agg(F.sum("n").alias("n")).checkpoint()
     totals = dict(map(tuple, counts.groupBy("language").agg(F.sum("n")).collect()))
     languages = sorted(totals, key=lambda x: (-totals[x], x))

@@ -165,10 +165,10 @@ def find_shared(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         docs, id_col, text_col, lambda block: _together(block, shared.value), "mark long, at int, hashes array<long>"
     )
     places = places.withColumnRenamed(id_col, "_id").repartition("mark").sortWithinPartitions("mark", "_id", "at")
-    found = places.mapInArrow(_sources, "_id long, source long, ahead int, low int, high int")
+    found = frames.map_batches(places, _sources, "_id long, source long, ahead int, low int, high int")
     found = found.groupBy("_id", "source", "ahead").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
     kinds = "_id long, source long, from long, to long, ahead int"
-    runs = found.mapInArrow(_runs, kinds).checkpoint()
+    runs = frames.map_batches(found, _runs, kinds).checkpoint()
     shared.destroy()
     return runs
 
@@ -203,7 +203,7 @@ def _with_digests(docs: DataFrame, runs: DataFrame) -> DataFrame:
             if out:
                 yield pa.RecordBatch.from_pydict(dict(zip(("source", "a", "b", "digest"), map(list, zip(*out)))))
 
-    found = rows.mapInArrow(digests, "source long, a long, b long, digest binary").checkpoint()
+    found = frames.map_batches(rows, digests, "source long, a long, b long, digest binary").checkpoint()
     same = (F.col("a") == F.col("from") + F.col("ahead")) & (F.col("b") == F.col("to") + F.col("ahead"))
     joined = runs.withColumnRenamed("source", "_source").join(
         frames.small(found), (F.col("_source") == F.col("source")) & same
@@ -248,7 +248,7 @@ def _cut(docs: DataFrame, runs: DataFrame, id_col: str, text_col: str) -> DataFr
                 columns[place] = pa.array(new, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return joined.mapInArrow(clean, docs.schema)
+    return frames.map_batches(joined, clean, docs.schema)
 
 
 def _copies(texts: DataFrame) -> DataFrame:

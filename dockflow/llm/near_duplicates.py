@@ -199,7 +199,7 @@ def find_groups(
         .repartition("component", "i", "j")
         .sortWithinPartitions("component", "i", "j")
     )
-    links = met.mapInArrow(lambda batches: _solve(batches, percent), "a long, b long").checkpoint()
+    links = frames.map_batches(met, lambda batches: _solve(batches, percent), "a long, b long").checkpoint()
     found = components(links) if split else links.toDF("node", "component")
     known = classes.join(found, "node", "left").select(
         "key", F.coalesce("component", "node").alias("component_id")

@@ -146,7 +146,7 @@ def pack(pieces: DataFrame, length_col: str = "length", window: int = WINDOW) ->
 
     schema = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
     names = schema.names
-    return ranked.mapInArrow(place, schema)
+    return frames.map_batches(ranked, place, schema)
 
 
 def token_pieces(

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.llm import frames
+
 #: A run has at least so many words, and its period at least so many times.
 MIN_WORDS = 6
 MIN_TIMES = 4
@@ -120,5 +122,5 @@ def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 yield pa.RecordBatch.from_pydict({"id": part["id"], "runs": runs, "text": texts})
 
     kind = rows.schema["id"].dataType.simpleString()
-    out = rows.mapInArrow(run, f"id {kind}, runs {RUNS}, text string")
+    out = frames.map_batches(rows, run, f"id {kind}, runs {RUNS}, text string")
     return out.withColumnRenamed("id", id_col)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from dockflow.llm import frames
+
 SPACE = "▁"
 #: Words kept with their ids by each worker; beyond that it starts anew. Longer words aren't kept.
 MOST_WORDS = 500_000
@@ -150,7 +152,7 @@ def encode_texts(
                 yield pa.RecordBatch.from_pydict({"id": part["id"], "ids": pa.array(ids, pa.binary())})
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, ids binary").withColumnRenamed("id", id_col)
+    return frames.map_batches(rows, run, f"id {kind}, ids binary").withColumnRenamed("id", id_col)
 
 
 def decode_ids(rows: DataFrame, model: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -166,4 +168,4 @@ def decode_ids(rows: DataFrame, model: str, ids_col: str = "ids", text_col: str
                     [*part.columns, pa.array(texts, pa.string())], [*part.schema.names, text_col]
                 )
 
-    return rows.mapInArrow(run, schema)
+    return frames.map_batches(rows, run, schema)

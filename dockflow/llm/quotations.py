@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.llm import frames
 from dockflow.llm.components import components
 from dockflow.operators.keys import assign_keys
 
@@ -84,7 +85,7 @@ def _sources(messages: DataFrame) -> DataFrame:
     One sort brings quotes and writers together, so a passage in many messages needs no pairs.
     """
     spark = messages.sparkSession
-    found = messages.select("id", "text").mapInArrow(_split, "id long, level long, passage string")
+    found = frames.map_batches(messages.select("id", "text"), _split, "id long, level long, passage string")
     found = found.withColumn("passage", F.lower("passage"))
     found = found.select("id", "level", F.length("passage").alias("size"), F.xxhash64("passage").alias("hash"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm import text
+from dockflow.llm import frames, text
 from dockflow.llm.tokens import WordTokenizer
 
 #: Ids that a task packs together; more give fuller windows and take more memory.
@@ -129,7 +129,7 @@ def pack_sequences(
         if ids:
             yield packed()
 
-    return rows.mapInArrow(pack, schema)
+    return frames.map_batches(rows, pack, schema)
 
 
 def write_sequences(docs: DataFrame, path: str, tokenizer: str, **how) -> None:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 from pyspark.sql import functions as F
@@ -389,3 +390,17 @@ def test_empty_tables(spark, empty, tokenizer):
         sharding.assign_shards(empty),
     ):
         assert found.collect() == []
+
+
+def test_long_texts_come_in_small_batches(spark):
+    """A task's memory must not grow with the length of the texts."""
+    docs = spark.range(0, 3000, 1, 1).select("id", F.repeat(F.lit("word "), 4000).alias("text"))
+    kept = frames.keep_rows(docs, "text", lambda block: np.diff(block.first) == 4000)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    found = kept.mapInArrow(sizes, "rows long, size long").collect()
+    assert sum(r.rows for r in found) == 3000
+    assert max(r.size for r in found) <= 2 * frames.BATCH_BYTES
